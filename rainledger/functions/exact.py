@@ -46,6 +46,12 @@ def exact_sum(value: Column) -> Column:
     return (F.sum(_millionths(value)) + F.sum(_rest(value)) / _REST_PER_MILLIONTH) / _MILLION
 
 
+def exact_sum_order(value: Column) -> Column:
+    """Aggregate: a sort key for `exact_sum` that also tells apart sums too close for one double."""
+    rest = F.sum(_rest(value))
+    return F.array(F.sum(_millionths(value)) + F.floor(rest / _REST_PER_MILLIONTH), F.pmod(rest, _REST_PER_MILLIONTH))
+
+
 def rounded_share(value: Column, divisor: Column) -> Column:
     """Aggregate: the exact sum of `value` over the whole number `divisor`, to one decimal, ties to even."""
     rest = F.sum(_rest(value)) / _REST_PER_MILLIONTH

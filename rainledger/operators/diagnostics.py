@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.dates import season_of
-from rainledger.functions.exact import exact_squared_difference, exact_sum
+from rainledger.functions.exact import exact_squared_difference, exact_sum, exact_sum_order
 from rainledger.functions.statistics import mean_absolute, ratio, root_mean_square, total
 from rainledger.functions.weather import RAIN_DAY_MM, is_rain
 from rainledger.operators.metrics import confusion_counts, error, error_metrics, held_out
@@ -38,13 +38,13 @@ def worst_stations(scored: DataFrame, top: int = 20) -> DataFrame:
 
     Spark applies the rank limit in every task before the shuffle, so a model's stations are never gathered.
     """
-    squared_error = exact_sum(exact_squared_difference(F.col("prediction"), F.col("rainfall")))
-    rows = held_out(scored)
+    square = F.col("square")
+    rows = held_out(scored).withColumn("square", exact_squared_difference(F.col("prediction"), F.col("rainfall")))
     stations = rows.groupBy("model_name", "station_name").agg(
-        F.count("*").alias("n_rows"), squared_error.alias("squared_error")
+        F.count("*").alias("n_rows"), exact_sum(square).alias("squared_error"), exact_sum_order(square).alias("size")
     )
-    totals = rows.groupBy("model_name").agg(squared_error.alias("model_error"))
-    worst_first = Window.partitionBy("model_name").orderBy(F.desc("squared_error"), "station_name")
+    totals = rows.groupBy("model_name").agg(exact_sum(square).alias("model_error"))
+    worst_first = Window.partitionBy("model_name").orderBy(F.desc("size"), "station_name")
     return (
         stations.withColumn("error_rank", F.row_number().over(worst_first))
         .where(F.col("error_rank") <= top)

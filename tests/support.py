@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,9 +15,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rainledger.operators.catalog import Mappings
+from rainledger.schemas import TEXT, struct_of
+from rainledger.session import build_session
 from rainledger.sources.dataset import STANDARD_TABLES
 
 
+def local_session() -> SparkSession:
+    """A small session. Its time zone has daylight saving, which must never touch a station's local times."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("rainledger tests", "local[*]", settings)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def as_on_a_cluster(spark: SparkSession):
+    """Stops Spark from folding small data into one partition or a broadcast."""
+    return session_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+
+
 def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -30,6 +64,12 @@ def frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType) -
     return spark.createDataFrame(arrow_table(records, schema), schema)
 
 
+def mappings(spark: SparkSession, *stations: str) -> Mappings:
+    """Mappings that accept these stations and the state S1."""
+    labels = (frame(spark, [{"label": name} for name in names], struct_of(label=TEXT)) for names in (stations, ["S1"]))
+    return Mappings(*labels)
+
+
 def write_dataset(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all standard tables; those that are not given are empty."""
     for name, schema in STANDARD_TABLES.items():
@@ -40,7 +80,8 @@ def write_dataset(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in STANDARD_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+            # Parquet statistics ignore NaN, and DuckDB trusts them unless it is told otherwise.
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet', can_have_nan=true)")
         return connection.sql(sql).to_arrow_table()
 
 
