@@ -56,7 +56,11 @@ def _call(function: Callable, spark: SparkSession, options: argparse.Namespace):
         if name in OPTION_GROUPS:
             return _call(OPTION_GROUPS[name], spark, options)
         given = getattr(options, name)
-        return Table(spark, given, TABLE_OPTIONS[name]) if name in TABLE_OPTIONS and given is not None else given
+        if name not in TABLE_OPTIONS or given is None:
+            return given
+        table = Table(spark, given, TABLE_OPTIONS[name])
+        table.check_columns()
+        return table
 
     return function(*map(value, inspect.signature(function).parameters))
 

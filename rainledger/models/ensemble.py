@@ -25,6 +25,7 @@ TreeModel = RandomForestRegressionModel | GBTRegressionModel
 _COLUMNS = {"featuresCol": "feature_vector", "labelCol": "rainfall"}
 # Spark ML seeds a partition's bootstrap with the seed plus the partition number, so seeds must lie far apart.
 _SEED_STRIDE = 2**32
+_PASSES_PER_CHECKPOINT = 20
 
 
 class NoTrainingRows(ValueError):
@@ -70,6 +71,7 @@ class Forest:
                 maxBins=self.max_bins,
                 seed=self.seed + grove * _SEED_STRIDE,
                 cacheNodeIds=True,
+                checkpointInterval=_PASSES_PER_CHECKPOINT,
             )
             for grove in range(n_groves)
         ]
@@ -129,8 +131,16 @@ class Ensemble:
         return dict(sorted(shares, key=lambda entry: (-entry[1], entry[0])))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, in millimetres within the range seen in training. Needs no shuffle."""
-        scored = _assembled(rows, self.features)
+        """Add `prediction`, in millimetres within the range seen in training; works on streams too.
+
+        Walking the trees costs a row about a hundred times more than shuffling it. Partitions that suit a
+        scan are therefore far too coarse, and the rows are first spread evenly over the cluster. Numbered
+        rows are dealt by `row_no`, so that every report adds them up in the same order.
+        """
+        spark = rows.sparkSession
+        n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        dealt = rows.repartition(n_tasks, "row_no") if "row_no" in rows.columns else rows.repartition(n_tasks)
+        scored = _assembled(dealt, self.features)
         votes = []
         for number, member in enumerate(self.members):
             scored = member.transform(scored).withColumnRenamed("prediction", f"vote_{number}")

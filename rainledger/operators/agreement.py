@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.dates import hour_number, local_date
 from rainledger.functions.exact import exact_difference, exact_sum
-from rainledger.operators.rows import dedupe_first, row_per_entry
+from rainledger.operators.rows import dedupe_first, lookup, row_per_entry
 from rainledger.schemas import DAY_KEY, LIVE_READINGS, POLL_KEY, WEATHER_MEASURES
 from rainledger.sources.live import FLAT
 
@@ -72,7 +72,7 @@ def train_serve_skew(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
         F.hour("observed_at").alias("hour_of_day"),
         F.struct(*INSTANT_READINGS).alias("candidate"),
     )
-    pairs = instants.join(daily.select(*DAY_KEY, F.struct(*INSTANT_READINGS).alias("standard")), DAY_KEY)
+    pairs = lookup(instants, daily.select(*DAY_KEY, F.struct(*INSTANT_READINGS).alias("standard")), DAY_KEY)
     summary = summarise_differences(pairs, "hour_of_day", INSTANT_READINGS)
     return summary.select("measure_name", "hour_of_day", "n_pairs", "mean_diff", "mean_abs_diff")
 

@@ -74,15 +74,20 @@ def yearly_quantiles(
 
 def feature_correlations(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's range, mean, spread and correlation with rainfall, from one pass."""
-
-    def profile(feature: Column) -> dict[str, Column]:
-        return {
-            "n_rows": F.count("*"),
-            "min_value": F.min(feature),
-            "max_value": F.max(feature),
-            "mean_value": F.avg(feature),
-            "std_value": F.stddev_pop(feature) * varies(feature).cast("int"),
-            "correlation": correlation(feature, F.col("rainfall")),
-        }
-
-    return matrix.select(row_per_entry("feature", {name: profile(F.col(name).cast("double")) for name in features}))
+    value = F.col("value")
+    values = row_per_entry("feature", {name: {"value": F.col(name).cast("double")} for name in features})
+    # Aggregates skip this row of nulls, but it gives every feature a result even without data.
+    blank = matrix.sparkSession.range(1, numPartitions=1).select()
+    return (
+        matrix.unionByName(blank, allowMissingColumns=True)
+        .select(values, "rainfall")
+        .groupBy("feature")
+        .agg(
+            F.count(value).alias("n_rows"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
+            (F.stddev_pop(value) * varies(value).cast("int")).alias("std_value"),
+            correlation(value, F.col("rainfall")).alias("correlation"),
+        )
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.operators.rows import lookup
 from rainledger.sources.storage import checkpointed
 
 
@@ -36,11 +37,11 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     least = _both_ways(edges).groupBy("centre").agg(F.least("centre", F.min("neighbour")).alias("root"))
-    return edges.toDF("node", "centre").join(least, "centre").select("node", "root")
+    return lookup(edges.toDF("node", "centre"), least, ["centre"]).select("node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("root"))
     moved = F.when(F.col("neighbour") == F.col("root"), F.col("centre")).otherwise(F.col("neighbour"))
-    return edges.toDF("centre", "neighbour").join(least, "centre").select(moved.alias("node"), "root")
+    return lookup(edges.toDF("centre", "neighbour"), least, ["centre"]).select(moved.alias("node"), "root")

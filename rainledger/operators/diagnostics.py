@@ -9,26 +9,46 @@ from rainledger.functions.dates import season_of
 from rainledger.functions.exact import exact_squared_difference, exact_sum, exact_sum_order
 from rainledger.functions.statistics import mean_absolute, ratio, root_mean_square, total
 from rainledger.functions.weather import RAIN_DAY_MM, is_rain
-from rainledger.operators.metrics import confusion_counts, error, error_metrics, held_out
-from rainledger.operators.rows import dedupe_first, named, row_per_entry
+from rainledger.operators.metrics import confusion_counts, error, held_out
+from rainledger.operators.rows import dedupe_first, lookup, named, row_per_entry
 from rainledger.operators.series import daily_rainfall
 from rainledger.schemas import DAY_KEY
 
 
 def error_by_state_season(scored: DataFrame, catalog: DataFrame, threshold: float = RAIN_DAY_MM) -> DataFrame:
-    """Each model's test errors, false alarms and misses by state and season. Unknown states form a group."""
+    """Each model's test errors, false alarms and misses by state and season. Unknown states form a group.
+
+    The log is totalled per station before it meets the catalog, so only those totals are shuffled.
+    """
     cells = confusion_counts(threshold)
+    sums = {
+        "n_rows": F.count("*"),
+        "absolute_error": F.sum(F.abs(error())),
+        "squared_error": F.sum(error() * error()),
+        "rainfall": F.sum("rainfall"),
+        "prediction": F.sum("prediction"),
+        "false_alarms": cells["fp"],
+        "misses": cells["fn"],
+    }
+    n_rows = F.col("n_rows")
     return (
         held_out(scored)
+        .groupBy("model_name", "station_name", season_of("date_of_record").alias("season"))
+        .agg(*named(sums))
         .join(catalog.select("station_name", "state"), "station_name", "left")
-        .groupBy("model_name", "state", season_of("date_of_record").alias("season"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            *named(error_metrics()),
-            F.avg("rainfall").alias("mean_rainfall"),
-            F.avg("prediction").alias("mean_prediction"),
-            cells["fp"].alias("false_alarms"),
-            cells["fn"].alias("misses"),
+        .groupBy("model_name", "state", "season")
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .select(
+            "model_name",
+            "state",
+            "season",
+            n_rows,
+            (F.col("absolute_error") / n_rows).alias("mae"),
+            F.sqrt(F.col("squared_error") / n_rows).alias("rmse"),
+            (F.col("rainfall") / n_rows).alias("mean_rainfall"),
+            (F.col("prediction") / n_rows).alias("mean_prediction"),
+            "false_alarms",
+            "misses",
         )
     )
 
@@ -113,12 +133,9 @@ def naive_baselines(rows: DataFrame) -> DataFrame:
     yesterdays = daily_rainfall(rows).select(
         "station_name", F.date_add("date_of_record", 1).alias("date_of_record"), F.col("rainfall").alias("yesterday")
     )
-    estimated = (
-        rows.where("is_test")
-        .withColumn("global_mean", train.agg(F.avg("rainfall")).scalar())
-        .join(month_means, ["station_name", "month_num"], "left")
-        .join(yesterdays, DAY_KEY, "left")
-    )
+    estimated = rows.where("is_test").withColumn("global_mean", train.agg(F.avg("rainfall")).scalar())
+    estimated = lookup(estimated, month_means, ["station_name", "month_num"], "left")
+    estimated = lookup(estimated, yesterdays, DAY_KEY, "left")
 
     def figures(baseline: str) -> dict[str, Column]:
         miss = F.coalesce(baseline, "global_mean") - F.col("rainfall")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.statistics import total
 from rainledger.operators.catalog import pending_stations, station_spans
 from rainledger.operators.ranking import number_rows
-from rainledger.operators.rows import dedupe_first, union_batches
+from rainledger.operators.rows import dedupe_first, lookup, union_batches
 from rainledger.schemas import DAY_KEY, MOISTURE_MEASURES
 
 
@@ -26,7 +26,7 @@ def days_within_spans(days: DataFrame, spans: DataFrame) -> DataFrame:
 def join_moisture(base: DataFrame, cache: DataFrame) -> DataFrame:
     """Every base row, once, with the values of the first cache row of its station-day, or nulls."""
     first_rows = dedupe_first(cache, DAY_KEY).select(*DAY_KEY, *MOISTURE_MEASURES)
-    return base.join(first_rows, DAY_KEY, "left").select(*base.columns, *MOISTURE_MEASURES)
+    return lookup(base, first_rows, DAY_KEY, "left").select(*base.columns, *MOISTURE_MEASURES)
 
 
 def missing_stations(base: DataFrame, cache: DataFrame) -> DataFrame:

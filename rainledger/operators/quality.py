@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.dates import local_date, month_name, season_of
 from rainledger.functions.statistics import total
-from rainledger.operators.rows import row_per_entry, stack
+from rainledger.operators.rows import lookup, row_per_entry, stack
 from rainledger.schemas import DAY_KEY
 
 
@@ -87,7 +87,7 @@ def broken_rules(daily: DataFrame) -> DataFrame:
         .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
-    repeats = daily.join(repeated_days, DAY_KEY).where(F.col("row_no") > F.col("first_row_no"))
+    repeats = lookup(daily, repeated_days, DAY_KEY).where(F.col("row_no") > F.col("first_row_no"))
     return alone.unionByName(repeats.select("row_no", F.lit("repeated_day").alias("rule_name")))
 
 

@@ -57,6 +57,16 @@ def _one_per_key(
     return winners.select(*rows.columns)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key to an aggregate that has one row per key.
+
+    Adaptive execution splits a hot partition only when both sides come straight from a shuffle, but an
+    aggregate that is grouped by the join keys skips that shuffle. Joining on the keys' hash too restores it.
+    """
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match none of the distinct rows of `keys`.
 
@@ -67,6 +77,15 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return flagged.where(F.isnull("is_listed")).select(*rows.columns)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to all cores if it has fewer partitions than that; a large scan is left alone.
+
+    Spark sizes scan partitions by compressed bytes, which says little about the work of parsing JSON.
+    """
+    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(n_cores) if scanned.rdd.getNumPartitions() < n_cores else scanned
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)

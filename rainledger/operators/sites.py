@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.geo import AXES, bounding_box, box_gap, chord, chord_of, grid_cell, on_globe, sphere_point
 from rainledger.operators.components import connected_components
-from rainledger.operators.rows import stack
+from rainledger.operators.rows import lookup, stack
 from rainledger.sources.storage import checkpointed
 
 SITE_RADIUS_KM = 0.5
@@ -38,9 +38,9 @@ def colocated_stations(catalog: DataFrame, radius_km: float = SITE_RADIUS_KM) ->
         .withColumn("cube", grid_cell(F.col("point"), edge))
     )
     roots = connected_components(_linked_cubes(stations, edge, reach)).toDF("cube", "root")
-    members = stations.join(roots, "cube", "left").select("station_name", F.coalesce("root", "cube").alias("site"))
+    members = lookup(stations, roots, ["cube"], "left").select("station_name", F.coalesce("root", "cube").alias("site"))
     sites = members.groupBy("site").agg(F.min("station_name").alias("site_name"), F.count("*").alias("site_size"))
-    return members.join(sites, "site").drop("site")
+    return lookup(members, sites, ["site"]).drop("site")
 
 
 def _linked_cubes(stations: DataFrame, edge: float, reach: float) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rainledger.operators.ranking import number_rows
 from rainledger.operators.rollup import first_answers, payload_days
+from rainledger.operators.rows import spread
 from rainledger.plans.result import JobResult
 from rainledger.schemas import DAY_KEY
 from rainledger.sources.archive import distinct_payloads, flatten_hourly, parse_archive, payload_statuses, unsound
@@ -35,7 +36,7 @@ class Archive:
     @contextmanager
     def days(self, kind: str, stations: DataFrame | None = None) -> Iterator[DataFrame]:
         """The first answer for each station-day, from a single parse. Only the given stations are parsed."""
-        payloads = self.payloads
+        payloads = spread(self.payloads)
         if stations is not None:
             payloads = payloads.join(stations.select("station_name"), "station_name", "left_semi")
         with cached(payload_days(payloads, kind)) as days:
@@ -91,7 +92,7 @@ def append_stations(
 
 def validate_payloads(archive: Archive) -> JobResult:
     """Give every payload its status, quarantine the unsound ones, and report the number per status."""
-    statuses = staged(payload_statuses(archive.payloads))
+    statuses = staged(payload_statuses(spread(archive.payloads)))
     archive.set_aside(statuses)
     rows = statuses.select("payload_id", "station_name", "kind", "status", "n_landed", "n_hours")
     return JobResult(rows, lambda: rows.groupBy("kind", "status").count())

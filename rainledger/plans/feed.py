@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.operators.catalog import Mappings, eligible_stations, left_out_stations, station_catalog
 from rainledger.operators.merging import changed_rows, upsert_outcomes
 from rainledger.operators.rollup import attach_station, daily_readings, with_day
+from rainledger.operators.rows import lookup
 from rainledger.plans.result import JobResult
 from rainledger.schemas import DATE, DAY_KEY, DOUBLE, LONG, MOISTURE_MEASURES, TEXT, WEATHER_MEASURES, struct_of
 from rainledger.sources.tables import KeyedTable, Table
@@ -42,7 +43,7 @@ def refresh_days(rollup: KeyedTable, readings: DataFrame, arrivals: DataFrame) -
         return
     since, until = F.lit(first_day), F.date_add(F.lit(last_day), 1)
     in_span = (F.col("local_time") >= since.cast("timestamp_ntz")) & (F.col("local_time") < until.cast("timestamp_ntz"))
-    affected = with_day(readings.where(in_span)).join(touched.distinct(), DAY_KEY, "left_semi")
+    affected = lookup(with_day(readings.where(in_span)), touched.distinct(), DAY_KEY, "left_semi")
     stored = rollup.read().where((F.col("date_of_record") >= since) & (F.col("date_of_record") < until))
     rollup.upsert(changed_rows(daily_readings(affected).select(*stored.columns), stored, DAY_KEY))
 

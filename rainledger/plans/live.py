@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.weather import VERDICT_MM
 from rainledger.models.rainfall import RainfallModel
+from rainledger.operators.rows import spread
 from rainledger.plans.result import JobResult
 from rainledger.schemas import LIVE_ESTIMATES, LIVE_REJECTS
 from rainledger.sources.live import (
@@ -30,9 +31,16 @@ def set_aside(rows: DataFrame, rejects: Table) -> DataFrame:
     return rows.where(F.isnull("reason")).drop("reason")
 
 
+def summarise_rejects(rejects: DataFrame) -> DataFrame:
+    """The number and the latest time of the rejects, per place and reason."""
+    return rejects.groupBy("station_name", "reason").agg(
+        F.count("*").alias("n_rejects"), F.max("observed_at").alias("last_observed_at")
+    )
+
+
 def extract_snapshots(payloads: Table, rejects: Table, providers: Sequence[str] = PROVIDERS) -> DataFrame:
     """The seven readings of every poll. Unusable payloads and halves without a partner are set aside."""
-    parsed = staged(parse_live(payloads.read(), providers))
+    parsed = staged(parse_live(spread(payloads.read()), providers))
     polls = assemble_polls(parsed)
     set_aside(unusable_payloads(parsed).unionByName(lone_halves(polls)), rejects)
     return whole_snapshots(polls)

@@ -12,6 +12,7 @@ from rainledger.sources.tables import Table
 
 def copy_table(source: Table, target: Table, append: bool = False) -> JobResult:
     """Replace the target with the source's rows, or add them to it. Each path's suffix decides its format."""
+    source.check_columns()
     if append:
         target.append(source.read().drop("row_no"))
     else:
@@ -24,9 +25,10 @@ def import_files(path: str, target: Table) -> JobResult:
 
     Rows are numbered by file name and then by their place in the file, which makes "first" well defined.
     """
-    unnumbered = StructType([field for field in target.schema if field.name != "row_no"])
+    source = Table(target.spark, path, StructType([field for field in target.schema if field.name != "row_no"]))
+    source.check_columns()
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = staged(Table(target.spark, path, unnumbered).read().withColumn("place", place))
+    placed = staged(source.read().withColumn("place", place))
     target.publish(placed.orderBy("place"))
     return _whole(target)
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators import agreement, features
 from rainledger.operators.rollup import daily_readings
+from rainledger.operators.rows import spread
 from rainledger.plans import live
 from rainledger.queries.features import fit_encoders
 from rainledger.queries.models import saved_model_path
 from rainledger.schemas import LIVE_ESTIMATES, LIVE_READINGS, POLL_KEY
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.live import FLAT, NESTED, live_snapshots
+from rainledger.sources.tables import Table
 
 
 def _snapshots(data: Dataset, provider: str) -> DataFrame:
@@ -31,23 +33,34 @@ def nested_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How far the two providers disagree on the readings that they feed to the same model."""
-    return agreement.provider_agreement(live_snapshots(Dataset(spark, folder).read("live_payloads")))
+    return agreement.provider_agreement(live_snapshots(spread(Dataset(spark, folder).read("live_payloads"))))
 
 
 def train_serve_skew(spark: SparkSession, folder: str) -> DataFrame:
     """By hour of day, how far instant readings lie from the daily means that the model was trained on."""
     data = Dataset(spark, folder)
-    snapshots = live_snapshots(data.read("live_payloads"), [FLAT])
+    snapshots = live_snapshots(spread(data.read("live_payloads")), [FLAT])
     return agreement.train_serve_skew(snapshots, daily_readings(data.read("hourly_readings")))
 
 
+def _featured(data: Dataset, rejects: Table) -> DataFrame:
+    snapshots = live.extract_snapshots(data.table("live_payloads"), rejects)
+    codes = fit_encoders(data.spark, data.folder)
+    return live.set_aside(features.live_features(snapshots, data.read("live_locations"), codes), rejects)
+
+
 def live_features(spark: SparkSession, folder: str) -> DataFrame:
     """The model's 17 features for the live snapshots of both providers."""
     data = Dataset(spark, folder)
+    return _featured(data, data.rejects()).select("provider", *POLL_KEY, *features.FULL_FEATURES)
+
+
+def live_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place and reason, how many live responses gave no estimate, and when that last happened."""
+    data = Dataset(spark, folder)
     rejects = data.rejects()
-    snapshots = live.extract_snapshots(data.table("live_payloads"), rejects)
-    featured = features.live_features(snapshots, data.read("live_locations"), fit_encoders(spark, folder))
-    return live.set_aside(featured, rejects).select("provider", *POLL_KEY, *features.FULL_FEATURES)
+    _featured(data, rejects)
+    return live.summarise_rejects(rejects.read())
 
 
 def _estimates(data: Dataset, provider: str) -> DataFrame:

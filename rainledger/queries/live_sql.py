@@ -13,39 +13,45 @@ from rainledger.queries.shared_sql import (
 )
 
 
-def _first_usable(kind: str, **paths: str) -> str:
+def _parsed(kind: str, **paths: str) -> str:
     numbers = ", ".join(
         f"""CASE WHEN json_type(document, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN json_extract_string(document, '$.{path}')::DOUBLE END AS {name}"""
         for name, path in paths.items()
     )
-    parsed = f"""(SELECT payload_id, station_name, observed_at, {numbers}
+    return f"""(SELECT payload_id, station_name, observed_at, {numbers}
         FROM (SELECT *, {JSON_BODY} AS document FROM live_payloads WHERE kind = '{kind}'))"""
+
+
+def _first_usable(parsed: str) -> str:
     return f"""(SELECT * EXCLUDE (payload_id) FROM {complete(parsed)}
         QUALIFY row_number() OVER (PARTITION BY station_name, observed_at ORDER BY payload_id) = 1)"""
 
 
-_FLAT = _first_usable(
-    "flat",
-    avg_temp="current.temperature_2m",
-    min_temp="daily.temperature_2m_min[0]",
-    max_temp="daily.temperature_2m_max[0]",
-    humidity="current.relative_humidity_2m",
-    dew_point="current.dew_point_2m",
-    wind_speed="current.wind_speed_10m",
-    air_pressure="current.pressure_msl",
-)
-CURRENT_HALVES = _first_usable(
-    "current",
-    avg_temp="temperature.degrees",
-    humidity="relativeHumidity",
-    dew_point="dewPoint.degrees",
-    wind_speed="wind.speed.value",
-    air_pressure="airPressure.meanSeaLevelMillibars",
-)
-FORECAST_HALVES = _first_usable(
-    "forecast", min_temp="forecastDays[0].minTemperature.degrees", max_temp="forecastDays[0].maxTemperature.degrees"
-)
+_PARSED = [
+    _parsed(
+        "flat",
+        avg_temp="current.temperature_2m",
+        min_temp="daily.temperature_2m_min[0]",
+        max_temp="daily.temperature_2m_max[0]",
+        humidity="current.relative_humidity_2m",
+        dew_point="current.dew_point_2m",
+        wind_speed="current.wind_speed_10m",
+        air_pressure="current.pressure_msl",
+    ),
+    _parsed(
+        "current",
+        avg_temp="temperature.degrees",
+        humidity="relativeHumidity",
+        dew_point="dewPoint.degrees",
+        wind_speed="wind.speed.value",
+        air_pressure="airPressure.meanSeaLevelMillibars",
+    ),
+    _parsed(
+        "forecast", min_temp="forecastDays[0].minTemperature.degrees", max_temp="forecastDays[0].maxTemperature.degrees"
+    ),
+]
+_FLAT, CURRENT_HALVES, FORECAST_HALVES = map(_first_usable, _PARSED)
 
 FLAT_SNAPSHOTS = f"SELECT * FROM {_FLAT}"
 
@@ -68,10 +74,31 @@ _SKEW = differences(
 
 TRAIN_SERVE_SKEW = f"SELECT measure_name, hour_of_day, n_pairs, mean_diff, mean_abs_diff FROM {_SKEW}"
 
+_SNAPSHOTS = f"(SELECT 'flat' AS provider, * FROM {_FLAT} UNION ALL SELECT 'nested', * FROM ({NESTED_SNAPSHOTS}))"
 _PLACED = f"""(SELECT * REPLACE (coalesce(season, {season("observed_at")}) AS season),
         observed_at::DATE AS date_of_record
-    FROM (SELECT 'flat' AS provider, * FROM {_FLAT} UNION ALL SELECT 'nested', * FROM ({NESTED_SNAPSHOTS}))
-    JOIN {LOCATIONS} USING (station_name))"""
+    FROM {_SNAPSHOTS} JOIN {LOCATIONS} USING (station_name))"""
 
 LIVE_FEATURES = f"""
 SELECT provider, station_name, observed_at, {", ".join(FULL_FEATURES)} FROM {complete(featured(_PLACED))}"""
+
+
+def _incomplete(rows: str) -> str:
+    return f"(SELECT * FROM {rows} EXCEPT SELECT * FROM {complete(rows)})"
+
+
+_REJECTS = " UNION ALL ".join(
+    f"SELECT station_name, observed_at, '{reason}' AS reason FROM {rows}"
+    for reason, rows in [
+        *[("unusable_payload", _incomplete(parsed)) for parsed in _PARSED],
+        ("no_forecast", f"{CURRENT_HALVES} ANTI JOIN {FORECAST_HALVES} USING (station_name, observed_at)"),
+        ("no_current", f"{FORECAST_HALVES} ANTI JOIN {CURRENT_HALVES} USING (station_name, observed_at)"),
+        ("unknown_place", f"{_SNAPSHOTS} ANTI JOIN live_locations USING (station_name)"),
+        ("missing_attribute", _incomplete(_PLACED)),
+        ("unseen_label", _incomplete(featured(complete(_PLACED)))),
+    ]
+)
+
+LIVE_REJECTS = f"""
+SELECT station_name, reason, count(*) AS n_rejects, max(observed_at) AS last_observed_at
+FROM ({_REJECTS}) GROUP BY station_name, reason"""

@@ -19,20 +19,20 @@ from rainledger.queries import AS_OF
 from rainledger.queries.building import landed_archive
 from rainledger.schemas import DAILY_ENRICHED, SCORED_DAYS
 from rainledger.sources.dataset import Dataset
-from rainledger.sources.storage import application_folder
+from rainledger.sources.storage import scratch_folder
 
 _ERRORS = ("mae", "rmse", "train_r2", "test_r2", "gap")
 
 
 def _model_path(data: Dataset) -> str:
-    """Where this application keeps the model of the dataset's training table, as that table now stands."""
+    """Where this session keeps the model of the dataset's training table, as that table now stands."""
     table = data.table("daily_enriched")
     identity = hashlib.sha256(repr((table.path, table.location.stamp())).encode()).hexdigest()
-    return (application_folder(data.spark) / f"model-{identity[:32]}").path
+    return (scratch_folder(data.spark) / f"model-{identity[:32]}").path
 
 
 def saved_model_path(data: Dataset) -> str:
-    """The model that `train_model` saved in this application. If it has not run yet, the model is trained now."""
+    """The model that `train_model` saved in this session. If it has not run yet, the model is trained now."""
     path = _model_path(data)
     if not is_saved(data.spark, path):
         modelling.train_model(data.read("daily_enriched"), path)
@@ -82,6 +82,12 @@ def evaluate_rain_days(spark: SparkSession, folder: str, threshold: float = RAIN
     return report.select(*counts, *report.drop(*counts).columns)
 
 
+def evaluate_model(spark: SparkSession, folder: str, threshold: float = RAIN_DAY_MM) -> DataFrame:
+    """The saved model's amount and rain-day metrics together, from a single scoring pass."""
+    data = Dataset(spark, folder)
+    return modelling.evaluate_model(data.read("daily_enriched"), saved_model_path(data), threshold)
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features that the saved forest relies on, largest first."""
     return RainfallModel.load(spark, saved_model_path(Dataset(spark, folder))).feature_importance()

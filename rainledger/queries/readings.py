@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators import quality, rollup
+from rainledger.operators.rows import spread
 from rainledger.plans import archive
 from rainledger.queries.building import landed_archive
 from rainledger.schemas import ARCHIVE_HOURS
@@ -25,7 +26,8 @@ def flatten_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Where the archive answered more than once for a station-day, and what keeping the first answer hides."""
-    return rollup.archive_revisions(rollup.payload_days(Dataset(spark, folder).read("archive_payloads"), WEATHER))
+    payloads = spread(Dataset(spark, folder).read("archive_payloads"))
+    return rollup.archive_revisions(rollup.payload_days(payloads, WEATHER))
 
 
 def daily_weather(spark: SparkSession, folder: str) -> DataFrame:

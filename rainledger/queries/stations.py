@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators import catalog, nearest, sites
-from rainledger.operators.downloads import record_gaps
+from rainledger.operators.series import record_gaps
 from rainledger.plans import downloads
 from rainledger.queries import AS_OF
 from rainledger.schemas import ARCHIVE_REQUESTS

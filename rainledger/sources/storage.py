@@ -1,4 +1,4 @@
-"""Folders on the cluster's shared file system. Nothing in this library deletes from it."""
+"""Folders on the cluster's shared file system, and intermediate results that are kept there."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,14 @@ class Location:
         finally:
             stream.close()
 
+    def new_temporary_folder(self, prefix: str) -> Location:
+        """Make a folder with a random name inside this one, to be removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        file_system, path = folder._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return folder
+
     def versions(self) -> Iterator[Location]:
         """The published version folders inside this one, newest first."""
         folders = (self._version(number) for number in sorted(self._version_numbers(), reverse=True))
@@ -111,14 +120,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def application_folder(spark: SparkSession) -> Location:
-    """This Spark application's own part of the shared folder."""
-    return Location(spark, shared_folder(spark)) / "rainledger" / spark.sparkContext.applicationId
+@cache
+def scratch_folder(spark: SparkSession) -> Location:
+    """This session's own part of the shared folder. It is the only thing that the library ever removes."""
+    return Location(spark, shared_folder(spark)).new_temporary_folder("rainledger")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return (application_folder(spark) / f"{uuid.uuid4().hex}-{name}").path
+    return (scratch_folder(spark) / f"{uuid.uuid4().hex}-{name}").path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,21 +42,16 @@ _WRITE_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
 class Table:
     """A stored table. A path that ends in `.csv` holds CSV; any other holds Parquet."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    @property
-    def format(self) -> str:
-        return "csv" if self.path.rstrip("/").lower().endswith(".csv") else "parquet"
-
-    @property
-    def location(self) -> Location:
-        return Location(self.spark, self.path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.format = "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
+        self.location = Location(spark, path)
+        self._row_no_seen: int | None = None
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -66,6 +60,14 @@ class Table:
         """Where the current rows lie, for tools that read plain files; None for an absent table."""
         return next(self._generations(), None)
 
+    def check_columns(self) -> None:
+        """Fail if stored Parquet lacks a declared column, which Spark would silently read as null."""
+        if self.format == "parquet" and self.exists():
+            stored = {name.lower() for name in self.spark.read.parquet(self.current_path()).columns}
+            absent = [name for name in self.schema.names if name not in stored]
+            if absent:
+                raise ValueError(f"{self.path} lacks the column(s) {', '.join(absent)}")
+
     def read(self) -> DataFrame:
         """The current rows, with NaN turned into null."""
         path = self.current_path()
@@ -128,13 +130,25 @@ class Table:
         The last key should grow over time, like a date or an id: files outside the rows' range of it are skipped.
         """
         if self.exists():
-            nearby = self.read().where(within_span_of(rows, keys[-1])).select(*keys).distinct()
-            rows = without_keys(rows, nearby)
+            in_span = within_span_of(rows, keys[-1])
+            if in_span is None:
+                return
+            rows = without_keys(rows, self.read().where(in_span).select(*keys).distinct())
         self.append(rows)
 
     def last_row_no(self) -> int:
-        """The highest stored `row_no`; rows added later get higher ones."""
-        return (self.read().agg(F.max("row_no")).first()[0] or 0) if self.exists() else 0
+        """The highest stored `row_no`; rows added later get higher ones.
+
+        A stream asks for every batch, so the last answer is kept as a filter that skips the older files.
+        """
+        if not self.exists():
+            return 0
+        rows, highest = self.read(), F.max("row_no")
+        if self._row_no_seen is not None:
+            self._row_no_seen = rows.where(F.col("row_no") >= self._row_no_seen).agg(highest).first()[0]
+        if self._row_no_seen is None:
+            self._row_no_seen = rows.agg(highest).first()[0]
+        return self._row_no_seen or 0
 
     def _generations(self) -> Iterator[str]:
         """The published versions, newest first, and then any files from before the first of them."""
@@ -182,8 +196,8 @@ class KeyedTable:
         self.log.append(rows)
 
     def compact(self) -> None:
-        """Publish a version without the superseded rows."""
-        self.log.publish(self._current())
+        """Publish a version without the superseded rows, ordered by the last key so that scans can skip files."""
+        self.log.publish(self._current().orderBy(*reversed(self.keys)))
 
     def _current(self) -> DataFrame:
         return dedupe_last(self.log.read_or_empty(), self.keys)
@@ -194,9 +208,11 @@ def row_no_after(last_row_no: int) -> Column:
     return F.monotonically_increasing_id() + F.lit(last_row_no + 1)
 
 
-def within_span_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the range that `rows` cover in `column`, which lets a scan skip files outside it."""
+def within_span_of(rows: DataFrame, column: str) -> Column | None:
+    """A filter for the range that `rows` cover in `column`, which lets a scan skip files; None without rows."""
     least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    if least is None:
+        return None
     data_type = rows.schema[column].dataType
     return F.col(column).between(F.lit(least).cast(data_type), F.lit(greatest).cast(data_type))
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.functions.weather import VERDICT_MM
 from rainledger.models.rainfall import RainfallModel
+from rainledger.operators.rows import spread
 from rainledger.plans.live import set_aside
 from rainledger.schemas import LIVE_ESTIMATES, LIVE_READINGS, LOCAL_TIME, LONG, POLL_KEY, TEXT, doubles, struct_of
 from rainledger.sources.live import FLAT, NESTED, UNUSABLE, assemble_polls, parse_live, unusable_payloads
@@ -39,16 +40,15 @@ def nested_snapshot_stream(payloads: Table, polls: KeyedTable, rejects: Table, r
     """Pair current and forecast documents as they arrive. A half shows at once and is completed later."""
 
     def pair(batch: DataFrame) -> None:
-        with cached(batch) as parsed:
+        with cached(parse_live(spread(batch), [NESTED])) as parsed:
             set_aside(unusable_payloads(parsed), rejects)
             parts = parsed.where("usable")
-            if polls.log.exists():
-                nearby = polls.read().where(within_span_of(parts, "observed_at"))
-                earlier = nearby.join(parts.select(*POLL_KEY).distinct(), POLL_KEY)
-                parts = parts.unionByName(earlier, allowMissingColumns=True)
-            polls.upsert(assemble_polls(parts))
+            in_span = within_span_of(parts, "observed_at")
+            if in_span is not None:
+                earlier = polls.read().where(in_span).join(parts.select(*POLL_KEY).distinct(), POLL_KEY)
+                polls.upsert(assemble_polls(parts.unionByName(earlier, allowMissingColumns=True)))
 
-    return run.start(parse_live(run.read(payloads), [NESTED]), pair, compacting=polls)
+    return run.start(run.read(payloads), pair, compacting=polls)
 
 
 def score_stream(

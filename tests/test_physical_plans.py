@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether a job survives large and skewed data."""
 
 import re
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from rainledger.operators import moisture, rollup
+from rainledger.operators.rows import spread
 from rainledger.queries.directory import all_queries
 from rainledger.sources import archive, live
-from rainledger.sources.dataset import Dataset
-from tests.support import as_on_a_cluster
+from rainledger.sources.dataset import STANDARD_TABLES, Dataset
+from tests.records import daily_row, numbered
+from tests.support import arrow_table, as_on_a_cluster, session_settings, write_dataset
 
 LAZY_QUERIES = """archive_revisions daily_weather daily_moisture station_catalog validate_catalog pending_stations
     station_status catalog_audit catalog_conflicts plan_gap_refetch join_moisture dedupe_daily merge_audit
@@ -23,7 +27,8 @@ def plan_of(rows) -> str:
 
 @pytest.fixture
 def plan(spark, awkward):
-    with as_on_a_cluster(spark):
+    """A query's plan for tables whose scans have many partitions."""
+    with as_on_a_cluster(spark), session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
         yield lambda name: plan_of(all_queries()[name](spark, awkward))
 
 
@@ -57,6 +62,12 @@ def test_rows_are_aggregated_before_their_first_shuffle(plan, name, column):
     assert steps_above_scan(plan(name), column)[1] in ("HashAggregate", "SortAggregate")
 
 
+def test_a_narrow_scan_is_spread_over_the_cores_before_parsing(spark, awkward):
+    scanned = Dataset(spark, awkward).read("archive_payloads")
+    assert scanned.rdd.getNumPartitions() == 1
+    assert spread(scanned).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_finding_uncached_stations_shuffles_stations_rather_than_days(spark, awkward):
     data = Dataset(spark, awkward)
     with as_on_a_cluster(spark):
@@ -64,6 +75,24 @@ def test_finding_uncached_stations_shuffles_stations_rather_than_days(spark, awk
     assert steps_above_scan(uncached, "date_of_record")[1] == "HashAggregate"
 
 
+@pytest.mark.parametrize("name", ["join_moisture", "daily_quality_checks", "naive_baselines"])
+def test_a_join_splits_a_station_day_that_holds_most_rows(spark, tmp_path, name):
+    day = date(2024, 1, 3)
+    rows = [daily_row("ST_A", day)] * 6000 + [daily_row(f"Gauge {number}", day) for number in range(100)]
+    folder = write_dataset(tmp_path, {"moisture_cache": numbered(rows[-101:])})
+    for table in ("daily_history", "daily_fetched", "daily_enriched"):
+        pq.write_table(arrow_table(numbered(rows), STANDARD_TABLES[table]), f"{folder}/{table}.parquet", 500)
+    scaled_down = {
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with as_on_a_cluster(spark), session_settings(spark, scaled_down):
+        result = all_queries()[name](spark, folder)
+        result.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
 def test_scans_read_only_what_is_needed(plan):
     assert "temperature_2m" not in plan("daily_moisture")
     assert "rainfall" not in plan("station_catalog")

@@ -105,6 +105,21 @@ def test_an_absent_table_has_no_finished_stations_but_cannot_be_read(table, tmp_
         absent.read()
 
 
+def test_parquet_without_a_declared_column_is_refused(table):
+    table("notes", struct_of(station_name=TEXT), [{"station_name": "A"}])
+    with pytest.raises(ValueError, match="row_no, rainfall"):
+        table("notes", NOTES).check_columns()
+
+
+def test_the_last_row_number_follows_appends_and_replacements(spark, table):
+    stored = table("notes", NOTES, [{"row_no": 50}])
+    assert stored.last_row_no() == 50
+    stored.append(frame(spark, [{"row_no": 70}], NOTES))
+    assert stored.last_row_no() == 70
+    stored.publish(frame(spark, [{"row_no": 3}], NOTES))
+    assert stored.last_row_no() == 3
+
+
 def test_append_new_can_be_repeated(spark, table):
     stored = table("notes", NOTES)
     for batch in (["B", "D"], ["B", "D"], ["A", "B", "C"], []):
