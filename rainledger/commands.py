@@ -179,8 +179,7 @@ def feed_to_enriched(readings: Table, history: Table, mappings: Mappings, enrich
 @command
 def upsert_days(spark: SparkSession, rollup: str, readings: Table, arrivals: Table):
     """Update the days of a stored rollup that new arrivals touch, given the earlier readings."""
-    new = arrivals.read()
-    return feed.upsert_days(feed.rollup_table(spark, rollup), readings.read_or_empty().unionByName(new), new)
+    return feed.upsert_days(feed.rollup_table(spark, rollup), readings.read_or_empty(), arrivals.read())
 
 
 @command

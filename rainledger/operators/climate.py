@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.statistics import correlation, varies
 from rainledger.functions.weather import RAIN_DAY_MM, is_rain
-from rainledger.operators.rows import named, row_per_entry
+from rainledger.operators.rows import named, row_per_entry, with_blank_row
 from rainledger.operators.series import measured_days
 from rainledger.schemas import LIVE_READINGS
 
@@ -75,11 +75,9 @@ def yearly_quantiles(
 def feature_correlations(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's range, mean, spread and correlation with rainfall, from one pass."""
     value = F.col("value")
-    values = row_per_entry("feature", {name: {"value": F.col(name).cast("double")} for name in features})
-    # Aggregates skip this row of nulls, but it gives every feature a result even without data.
-    blank = matrix.sparkSession.range(1, numPartitions=1).select()
+    values = F.posexplode(F.array(*[F.col(name).cast("double") for name in features])).alias("feature", "value")
     return (
-        matrix.unionByName(blank, allowMissingColumns=True)
+        with_blank_row(matrix)
         .select(values, "rainfall")
         .groupBy("feature")
         .agg(
@@ -90,4 +88,5 @@ def feature_correlations(matrix: DataFrame, features: Sequence[str]) -> DataFram
             (F.stddev_pop(value) * varies(value).cast("int")).alias("std_value"),
             correlation(value, F.col("rainfall")).alias("correlation"),
         )
+        .withColumn("feature", F.get(F.lit(list(features)), "feature"))
     )

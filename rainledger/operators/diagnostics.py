@@ -125,7 +125,8 @@ def naive_baselines(rows: DataFrame) -> DataFrame:
     """The test errors of three model-free estimates, from complete daily rows with `is_test`.
 
     They are the mean training rainfall, the same per station and calendar month, and yesterday's rainfall.
-    The last two fall back on the first where they have no value.
+    The last two fall back on the first where they have no value. The rows are read four times, so stage
+    them first if they are costly to compute.
     """
     rows = rows.withColumn("month_num", F.month("date_of_record"))
     train = rows.where(~F.col("is_test"))

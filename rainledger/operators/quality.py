@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.dates import local_date, month_name, season_of
 from rainledger.functions.statistics import total
-from rainledger.operators.rows import lookup, row_per_entry, stack
+from rainledger.operators.rows import lookup, row_per_entry, stack, with_blank_row
 from rainledger.schemas import DAY_KEY
 
 
@@ -91,17 +91,25 @@ def broken_rules(daily: DataFrame) -> DataFrame:
     return alone.unionByName(repeats.select("row_no", F.lit("repeated_day").alias("rule_name")))
 
 
-def feed_coverage(readings: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def feed_coverage(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct stations and station-days of the feed, per month and for `all` of it.
 
-    Only fixed-size HyperLogLog sketches are shuffled, one per task and month.
+    Only theta sketches of `2 ** sketch_bits` hashes are shuffled. They are exact up to that many values, err by
+    about 0.8% beyond the default, and depend neither on row order nor on repeats.
     """
-    days = readings.select("station_name", local_date("local_time").alias("day"))
-    coverage = [
+    day = local_date("local_time")
+    counted = {"approx_stations": F.xxhash64("station_name"), "approx_station_days": F.xxhash64("station_name", day)}
+    months = readings.groupBy(F.trunc(day, "month").alias("month")).agg(
         F.count("*").alias("n_rows"),
-        F.approx_count_distinct("station_name", relative_error).alias("approx_stations"),
-        F.approx_count_distinct(F.xxhash64("station_name", "day"), relative_error).alias("approx_station_days"),
-    ]
-    months = days.groupBy(F.trunc("day", "month").alias("period_name")).agg(*coverage)
-    overall = days.agg(F.lit("all").alias("period_name"), *coverage)
-    return months.withColumn("period_name", F.date_format("period_name", "yyyy-MM")).unionByName(overall)
+        *[F.theta_sketch_agg(value, sketch_bits).alias(name) for name, value in counted.items()],
+    )
+    periods = F.explode(F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
+    return (
+        with_blank_row(months)
+        .withColumn("period_name", periods)
+        .groupBy("period_name")
+        .agg(
+            total("n_rows").alias("n_rows"),
+            *[F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)).alias(name) for name in counted],
+        )
+    )

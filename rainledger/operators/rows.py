@@ -91,6 +91,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. Aggregates skip it, but it keeps a report's fixed rows when there is no data."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Stack batches, repeats included; `source_rank` is 0 for the first batch, which has precedence."""
     return stack(batch.withColumn("source_rank", F.lit(rank)) for rank, batch in enumerate(batches))

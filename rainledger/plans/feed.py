@@ -31,8 +31,8 @@ def feed_to_enriched(feed: Table, history: Table, mappings: Mappings, enriched:
     return JobResult(rows, lambda: left_out_stations(readings, station_catalog(catalog_rows), mappings))
 
 
-def refresh_days(rollup: KeyedTable, readings: DataFrame, arrivals: DataFrame) -> None:
-    """Recompute the station-days that `arrivals` touch from `readings`, which must include the arrivals.
+def refresh_days(rollup: KeyedTable, earlier: DataFrame, arrivals: DataFrame) -> None:
+    """Recompute the station-days that `arrivals` touch, from them and the earlier readings of those days.
 
     A day is recomputed rather than added to, so applying the same arrivals twice never doubles rainfall.
     Only files that overlap the arrivals' dates are read, and only days that change are written.
@@ -43,14 +43,15 @@ def refresh_days(rollup: KeyedTable, readings: DataFrame, arrivals: DataFrame) -
         return
     since, until = F.lit(first_day), F.date_add(F.lit(last_day), 1)
     in_span = (F.col("local_time") >= since.cast("timestamp_ntz")) & (F.col("local_time") < until.cast("timestamp_ntz"))
-    affected = lookup(with_day(readings.where(in_span)), touched.distinct(), DAY_KEY, "left_semi")
+    same_days = lookup(with_day(earlier.where(in_span)), touched.distinct(), DAY_KEY, "left_semi")
+    affected = arrivals.unionByName(same_days.drop("date_of_record"))
     stored = rollup.read().where((F.col("date_of_record") >= since) & (F.col("date_of_record") < until))
     rollup.upsert(changed_rows(daily_readings(affected).select(*stored.columns), stored, DAY_KEY))
 
 
-def upsert_days(rollup: KeyedTable, readings: DataFrame, arrivals: DataFrame) -> JobResult:
+def upsert_days(rollup: KeyedTable, earlier: DataFrame, arrivals: DataFrame) -> JobResult:
     """`refresh_days` as a batch job: the result is the whole table, with each day's `outcome`."""
     last_old_row_no = rollup.log.last_row_no()
-    refresh_days(rollup, readings, arrivals)
+    refresh_days(rollup, earlier, arrivals)
     rows = upsert_outcomes(rollup.log.read_or_empty(), DAY_KEY, last_old_row_no)
     return JobResult(rows, lambda: rows.groupBy("outcome").count())

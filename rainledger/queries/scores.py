@@ -8,7 +8,9 @@ from rainledger.operators import diagnostics, metrics, thresholds
 from rainledger.operators.catalog import station_catalog
 from rainledger.operators.features import assign_split
 from rainledger.operators.rows import drop_incomplete
+from rainledger.schemas import DAY_KEY
 from rainledger.sources.dataset import Dataset
+from rainledger.sources.storage import staged
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,4 +66,5 @@ def worst_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def naive_baselines(spark: SparkSession, folder: str) -> DataFrame:
     """The test errors of three model-free estimates: the bar that any trained model has to clear."""
-    return diagnostics.naive_baselines(assign_split(drop_incomplete(Dataset(spark, folder).read("daily_enriched"))))
+    rows = assign_split(drop_incomplete(Dataset(spark, folder).read("daily_enriched")))
+    return diagnostics.naive_baselines(staged(rows.select("row_no", *DAY_KEY, "rainfall", "is_test")))

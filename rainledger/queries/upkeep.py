@@ -78,4 +78,4 @@ def upsert_corrected_days(spark: SparkSession, folder: str, second_load_from: da
     is_early = F.col("received_at") < F.lit(second_load_from).cast("timestamp_ntz")
     rollup = feed.rollup_table(spark, data.scratch("rollup"), WEATHER_MEASURES)
     rollup.upsert(daily_weather(readings.where(is_early)))
-    return feed.upsert_days(rollup, readings, readings.where(~is_early)).rows
+    return feed.upsert_days(rollup, readings.where(is_early), readings.where(~is_early)).rows

@@ -41,8 +41,8 @@ def daily_rollup_stream(
     def roll_up(batch: DataFrame) -> None:
         too_late.append_new(batch.where(~in_time).distinct(), ["reading_id"])
         arrivals = batch.where(in_time)
+        refresh_days(rollup, accepted.read_or_empty(), arrivals)
         accepted.append(arrivals)
-        refresh_days(rollup, accepted.read(), arrivals)
 
     return run.start(run.read(feed), roll_up, compacting=rollup)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from rainledger.queries.directory import all_queries, sql_of
-from tests.support import assert_same_rows, run_sql, sample_folder
+from tests.support import assert_same_rows, run_sql, sample_folder, write_dataset
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
@@ -16,3 +16,12 @@ def test_query_matches_its_sql(spark, awkward, name, dataset):
     expected = run_sql(sql_of(query), folder)
     assert expected.num_rows > 0 or dataset == "sample", "the awkward data should exercise every query"
     assert_same_rows(query(spark, folder), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["catalog_audit", "dataset_summary", "feature_correlations", "merge_audit", "naive_baselines", "top_up_weekly"],
+)
+def test_reports_keep_their_fixed_rows_without_any_data(spark, tmp_path, name):
+    folder, query = write_dataset(tmp_path, {}), EXACT_QUERIES[name]
+    assert_same_rows(query(spark, folder), run_sql(sql_of(query), folder))

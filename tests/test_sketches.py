@@ -4,8 +4,10 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from rainledger.operators.quality import feed_coverage
 from rainledger.queries import climate, readings
 from rainledger.schemas import LIVE_READINGS
+from rainledger.sources.dataset import Dataset
 from tests.support import run_sql, sample_folder, tuples
 
 
@@ -58,3 +60,10 @@ def test_feed_coverage(spark, folder):
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     for estimated, counted in zip(found, exact, strict=True):
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
+
+
+def test_feed_coverage_ignores_repeats_and_row_order_once_it_estimates(spark):
+    feed = Dataset(spark, sample_folder("sf0.01")).read("hourly_readings")
+    once = feed_coverage(feed, sketch_bits=6)
+    twice = feed_coverage(feed.union(feed).repartition(7), sketch_bits=6)
+    assert tuples(once.drop("n_rows")) == tuples(twice.drop("n_rows"))
