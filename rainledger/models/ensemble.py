@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.models.parallel import side_by_side
+from rainledger.models.scoring import MAX_NODES, TreeScorer
 from rainledger.operators.features import SEED
-from rainledger.sources.storage import cached, shared_folder
+from rainledger.sources.storage import Location, cached, shared_folder
 
 log = logging.getLogger(__name__)
 
-TreeModel = RandomForestRegressionModel | GBTRegressionModel
-
+_MANIFEST = "ensemble.json"
 _COLUMNS = {"featuresCol": "feature_vector", "labelCol": "rainfall"}
 # Spark ML seeds a partition's bootstrap with the seed plus the partition number, so seeds must lie far apart.
 _SEED_STRIDE = 2**32
@@ -108,67 +111,103 @@ DEFAULT_FOREST = Forest()
 LEARNERS = {"forest": Forest, "boosting": Boosting}
 
 
+@dataclass(frozen=True)
+class Member:
+    """One Spark ML model of an ensemble, saved in the subfolder `name`."""
+
+    name: str
+    tree_weights: list[float]
+    max_depth: int
+    n_nodes: int
+    importances: list[float]
+
+
 @dataclass(frozen=True)
 class Ensemble:
-    """Fitted Spark ML models over one ordered list of features, averaged by their numbers of trees."""
+    """Saved Spark ML models over one ordered list of features, averaged by their numbers of trees."""
 
+    folder: Location
     features: tuple[str, ...]
-    members: tuple[TreeModel, ...]
+    members: tuple[Member, ...]
     rainfall_range: tuple[float, float]
 
+    @classmethod
+    def load(cls, folder: Location) -> Ensemble:
+        manifest = json.loads((folder / _MANIFEST).read_text())
+        members = tuple(Member(**member) for member in manifest["members"])
+        return cls(folder, tuple(manifest["features"]), members, tuple(manifest["rainfall_range"]))
+
     @property
     def n_trees(self) -> int:
-        return sum(member.getNumTrees for member in self.members)
+        return sum(len(member.tree_weights) for member in self.members)
 
     @property
     def n_nodes(self) -> int:
-        return sum(member.totalNumNodes for member in self.members)
+        return sum(member.n_nodes for member in self.members)
+
+    @property
+    def model_paths(self) -> list[str]:
+        """Where Spark ML can load each member from."""
+        return [(self.folder / member.name).path for member in self.members]
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that splits remove: largest first, ties by name."""
-        weights = sum(member.featureImportances.toArray() * member.getNumTrees for member in self.members)
+        weights = sum(np.array(member.importances) * self._share(member) for member in self.members)
         shares = zip(self.features, (weights / (weights.sum() or 1.0)).tolist(), strict=True)
         return dict(sorted(shares, key=lambda entry: (-entry[1], entry[0])))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, in millimetres within the range seen in training; works on streams too.
 
-        Walking the trees costs a row about a hundred times more than shuffling it. Partitions that suit a
-        scan are therefore far too coarse, and the rows are first spread evenly over the cluster. Numbered
-        rows are dealt by `row_no`, so that every report adds them up in the same order.
+        Walking the trees costs a row far more than shuffling it, so the rows are first spread evenly over
+        the cluster. Numbered rows are dealt by `row_no`, so that every report adds them up in the same order.
         """
         spark = rows.sparkSession
         n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         dealt = rows.repartition(n_tasks, "row_no") if "row_no" in rows.columns else rows.repartition(n_tasks)
-        scored = _assembled(dealt, self.features)
-        votes = []
-        for number, member in enumerate(self.members):
-            scored = member.transform(scored).withColumnRenamed("prediction", f"vote_{number}")
-            votes.append(F.col(f"vote_{number}") * member.getNumTrees)
         least, greatest = map(F.lit, self.rainfall_range)
-        prediction = F.greatest(least, F.least(greatest, sum(votes) / self.n_trees))
-        return scored.select(*rows.columns, prediction.alias("prediction"))
+        return dealt.withColumn("prediction", F.greatest(least, F.least(greatest, self._scorer(self.features))))
+
+    def _share(self, member: Member) -> float:
+        return len(member.tree_weights) / self.n_trees
+
+    @cached_property
+    def _scorer(self) -> TreeScorer:
+        if self.n_nodes > MAX_NODES:
+            raise ValueError(f"{self.n_nodes} nodes are too many to send to every executor; limit the depth")
+        weights = [weight * self._share(member) for member in self.members for weight in member.tree_weights]
+        depth = max(member.max_depth for member in self.members)
+        return TreeScorer(self.folder.spark, self.model_paths, weights, depth)
 
 
-def fit_ensemble(train: DataFrame, features: Sequence[str], learner: Learner = DEFAULT_FOREST) -> Ensemble:
-    """Fit on rows that have `row_no`, the features and `rainfall`.
+def fit_ensemble(train: DataFrame, features: Sequence[str], learner: Learner, folder: Location) -> Ensemble:
+    """Fit on rows that have `row_no`, the features and `rainfall`, and save the result in a new folder.
 
     The rows are dealt to partitions by `row_no` and sorted. Every bootstrap therefore draws the same rows
     on any cluster, and again when a lost partition is recomputed.
     """
     spark = train.sparkSession
     shared_folder(spark)
-    n_rows, least, greatest = train.agg(F.count("*"), F.min("rainfall"), F.max("rainfall")).first()
+    n_rows, *rainfall_range = train.agg(F.count("*"), F.min("rainfall"), F.max("rainfall")).first()
     if n_rows == 0:
         raise NoTrainingRows("there are no complete training rows")
     log.info("fitting %s on %d rows", learner, n_rows)
     dealt = train.repartition(math.ceil(n_rows / learner.rows_per_task), "row_no")
-    examples = _assembled(dealt.sortWithinPartitions(*features, "rainfall"), features).select(*_COLUMNS.values())
+    assembler = VectorAssembler(inputCols=list(features), outputCol=_COLUMNS["featuresCol"])
+    examples = assembler.transform(dealt.sortWithinPartitions(*features, "rainfall")).select(*_COLUMNS.values())
+    estimators = {f"trees_{number}": estimator for number, estimator in enumerate(learner.estimators(len(features)))}
+
+    def fit_and_save(name: str) -> Member:
+        model = estimators[name].fit(examples)
+        model.write().session(spark).save((folder / name).path)
+        divisor = model.getNumTrees if isinstance(model, RandomForestRegressionModel) else 1
+        weights = [weight / divisor for weight in model.treeWeights]
+        importances = model.featureImportances.toArray().tolist()
+        return Member(name, weights, model.getMaxDepth(), model.totalNumNodes, importances)
+
     with cached(examples):
         examples.count()
-        members = side_by_side(spark, lambda estimator: estimator.fit(examples), learner.estimators(len(features)))
-    return Ensemble(tuple(features), tuple(members), (least, greatest))
-
-
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=_COLUMNS["featuresCol"]).transform(rows)
+        members = side_by_side(spark, fit_and_save, estimators)
+    manifest = {"features": list(features), "rainfall_range": rainfall_range, "members": list(map(asdict, members))}
+    (folder / _MANIFEST).create(json.dumps(manifest, indent=2))
+    return Ensemble.load(folder)

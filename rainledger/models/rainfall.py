@@ -6,20 +6,18 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.weather import VERDICT_MM, rain_verdict
-from rainledger.models.ensemble import DEFAULT_FOREST, Ensemble, Learner, TreeModel, fit_ensemble
-from rainledger.models.parallel import side_by_side
+from rainledger.models.ensemble import DEFAULT_FOREST, Ensemble, Learner, fit_ensemble
 from rainledger.operators.features import DEFAULT_SPLIT, FULL_FEATURES, Split, fit_encoders, live_features, model_rows
+from rainledger.operators.rows import literal_rows
 from rainledger.schemas import DOUBLE, INT, LABEL_CODES, TEXT, struct_of
-from rainledger.sources.storage import Location, staged
+from rainledger.sources.storage import Location
 from rainledger.sources.tables import Table
 
-_MANIFEST = "manifest.json"
-_MEMBER_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
+_SPLIT_FILE = "split.json"
 _IMPORTANCES = struct_of(feature=TEXT, feature_no=INT, importance=DOUBLE, importance_rank=INT)
 
 
@@ -32,17 +30,34 @@ class RainfallModel:
     split: Split
 
     @classmethod
-    def fit(
+    def train(
         cls,
         daily: DataFrame,
+        path: str,
         features: Sequence[str] = FULL_FEATURES,
         learner: Learner = DEFAULT_FOREST,
         split: Split = DEFAULT_SPLIT,
     ) -> RainfallModel:
-        """Fit the label codes on all complete rows, and then the trees on the training side only."""
-        codes = staged(fit_encoders(daily))
-        train = model_rows(daily, codes, split).where(~F.col("is_test"))
-        return cls(fit_ensemble(train, features, learner), codes, split)
+        """Fit the label codes on all complete rows, and then the trees on the training side only.
+
+        Trees, codes, feature order and split are published together, as a new version under `path`.
+        """
+        with Location(daily.sparkSession, path).new_version() as version:
+            _codes_table(version).append(fit_encoders(daily))
+            codes = _codes_table(version).read()
+            train = model_rows(daily, codes, split).where(~F.col("is_test"))
+            ensemble = fit_ensemble(train, features, learner, version)
+            (version / _SPLIT_FILE).create(json.dumps(asdict(split)))
+        return cls(ensemble, codes, split)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RainfallModel:
+        """The newest model that was saved under `path`."""
+        version = next(Location(spark, path).versions(), None)
+        if version is None:
+            raise FileNotFoundError(f"no saved model at {path}")
+        split = Split(**json.loads((version / _SPLIT_FILE).read_text()))
+        return cls(Ensemble.load(version), _codes_table(version).read(), split)
 
     def score(self, daily: DataFrame) -> DataFrame:
         """The complete rows with `prediction`, and `is_test` as in training. An unseen label is an error."""
@@ -54,7 +69,7 @@ class RainfallModel:
         Instant readings stand in for the daily means of training; `train_serve_skew` measures the difference.
         """
         scorable = F.isnull("reason")
-        # Spark ML rejects null features, so rows with a reason pass through it on zeros and lose the result.
+        # The trees take no null features, so rows with a reason pass through them on zeros and lose the result.
         rows = live_features(snapshots, locations, self.codes).fillna(0, list(self.ensemble.features))
         scored = self.ensemble.predict(rows).withColumn("prediction", F.when(scorable, F.col("prediction")))
         return scored.withColumn("verdict", rain_verdict(F.col("prediction"), verdict_mm))
@@ -63,37 +78,7 @@ class RainfallModel:
         """The features by descending importance, ties by name."""
         ranked = enumerate(self.ensemble.importances().items(), start=1)
         rows = [(name, self.ensemble.features.index(name) + 1, share, rank) for rank, (name, share) in ranked]
-        return self.codes.sparkSession.createDataFrame(rows, _IMPORTANCES)
-
-    def save(self, path: str) -> None:
-        """Publish trees, label codes, feature order and split together as a new version under `path`."""
-        spark, members = self.codes.sparkSession, self.ensemble.members
-        manifest = {
-            "features": self.ensemble.features,
-            "rainfall_range": self.ensemble.rainfall_range,
-            "split": asdict(self.split),
-            "members": {f"trees_{number}": type(member).__name__ for number, member in enumerate(members)},
-        }
-        folders = dict(zip(manifest["members"], members, strict=True))
-        with Location(spark, path).new_version() as version:
-            side_by_side(spark, lambda name: folders[name].write().session(spark).save((version / name).path), folders)
-            _codes_table(version).append(self.codes)
-            (version / _MANIFEST).create(json.dumps(manifest, indent=2))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> RainfallModel:
-        """The newest model that was saved under `path`."""
-        version = next(Location(spark, path).versions(), None)
-        if version is None:
-            raise FileNotFoundError(f"no saved model at {path}")
-        manifest = json.loads((version / _MANIFEST).read_text())
-
-        def load_member(name: str) -> TreeModel:
-            return _MEMBER_TYPES[manifest["members"][name]].read().session(spark).load((version / name).path)
-
-        members = side_by_side(spark, load_member, manifest["members"])
-        ensemble = Ensemble(tuple(manifest["features"]), tuple(members), tuple(manifest["rainfall_range"]))
-        return cls(ensemble, _codes_table(version).read(), Split(**manifest["split"]))
+        return literal_rows(self.codes.sparkSession, rows, _IMPORTANCES)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:

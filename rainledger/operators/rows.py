@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, NumericType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, DoubleType, NumericType, StructType, TimestampNTZType
 
 from rainledger.schemas import DAY_KEY
 
@@ -91,6 +91,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def literal_rows(spark: SparkSession, records: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A report's few rows as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
+    structs = F.array(*[F.struct(*map(F.lit, record)).cast(schema) for record in records])
+    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(ArrayType(schema))))
+
+
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """Add a row of nulls. Aggregates skip it, but it keeps a report's fixed rows when there is no data."""
     return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

@@ -23,8 +23,7 @@ def train_model(
     daily: DataFrame, model_path: str, features: Sequence[str] = FULL_FEATURES, learner: Learner = DEFAULT_FOREST
 ) -> RainfallModel:
     """Fit a model on the complete training rows, and make it the current one under `model_path`."""
-    model = RainfallModel.fit(daily, features, learner)
-    model.save(model_path)
+    model = RainfallModel.train(daily, model_path, features, learner)
     for name, importance in model.ensemble.importances().items():
         log.info("importance of %s: %.6f", name, importance)
     return model

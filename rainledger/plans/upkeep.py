@@ -14,7 +14,7 @@ from rainledger.operators.catalog import Mappings, eligible_stations, station_sp
 from rainledger.operators.downloads import ARCHIVE_LAG_DAYS, last_final_day
 from rainledger.operators.merging import merge_audit, merge_daily
 from rainledger.operators.rollup import attach_station
-from rainledger.operators.rows import dedupe_first, sort_daily
+from rainledger.operators.rows import dedupe_first, literal_rows, sort_daily
 from rainledger.plans.archive import Archive
 from rainledger.plans.result import JobResult
 from rainledger.schemas import BOOLEAN, DATE, DAY_KEY, INT, LONG, struct_of
@@ -68,7 +68,7 @@ def top_up_daily(
 
     current = history.read() if any(run[-1] for run in runs) else dedupe_first(history.read(), DAY_KEY)
     rows = current.withColumn("is_new", F.col("row_no") > last_old_row_no)
-    return JobResult(rows, lambda: history.spark.createDataFrame(runs, _RUN_REPORT))
+    return JobResult(rows, lambda: literal_rows(history.spark, runs, _RUN_REPORT))
 
 
 def _extend(history: Table, landed: DataFrame) -> _Run:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rainledger.operators.rows import conform, dedupe_last, nan_to_null, without_keys
+from rainledger.operators.rows import conform, dedupe_last, literal_rows, nan_to_null, without_keys
 from rainledger.schemas import LONG, TEXT
 from rainledger.sources.storage import Location
 
@@ -78,10 +78,7 @@ class Table:
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that was never written has no rows."""
         path = self.current_path()
-        if path is None:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*blanks).limit(0)
-        return self._load(path)
+        return literal_rows(self.spark, [], self.schema).limit(0) if path is None else self._load(path)
 
     def read_after(self, row_no: int) -> DataFrame:
         """The rows that were stored after the given one, without their numbers."""

@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from rainledger import schemas
 from rainledger.models import studies
 from rainledger.models.ensemble import Boosting, Forest, NoTrainingRows
 from rainledger.models.rainfall import RainfallModel
-from rainledger.operators.features import FULL_FEATURES, LEGACY_FEATURES, Split
+from rainledger.operators.features import FULL_FEATURES, LEGACY_FEATURES, Split, model_rows
 from rainledger.plans import modelling, workflows
 from rainledger.plans.live import predict_live
 from rainledger.queries import AS_OF, building_sql, features_sql, live, live_sql, models, streams, upkeep_sql
@@ -71,10 +73,11 @@ def test_the_forest_clearly_beats_the_training_mean(data, report):
 def test_the_saved_forest_has_the_stated_shape(spark, data, report):
     ensemble = RainfallModel.load(spark, models.saved_model_path(data)).ensemble
     assert (ensemble.features, ensemble.n_trees) == (FULL_FEATURES, 150)
-    shapes = {(m.getMaxDepth(), m.getMinInstancesPerNode(), m.getFeatureSubsetStrategy()) for m in ensemble.members}
+    groves = [RandomForestRegressionModel.load(path) for path in ensemble.model_paths]
+    shapes = {(m.getMaxDepth(), m.getMinInstancesPerNode(), m.getFeatureSubsetStrategy()) for m in groves}
     assert shapes == {(16, 20, "4")}
-    assert len({member.getSeed() for member in ensemble.members}) == len(ensemble.members)
-    assert " in {" not in ensemble.members[0].toDebugString, "label codes must split as numbers"
+    assert len({grove.getSeed() for grove in groves}) == len(groves)
+    assert " in {" not in groves[0].toDebugString, "label codes must split as numbers"
 
 
 def test_evaluating_the_saved_model_repeats_the_training_report(spark, data, report):
@@ -145,19 +148,19 @@ def test_providers_agree_with_daily_scoring_and_rejects_get_their_reasons(spark,
     }
 
 
-def test_a_fit_ignores_partitioning_and_the_rainfall_of_test_rows(daily):
+def test_a_fit_ignores_partitioning_and_the_rainfall_of_test_rows(daily, tmp_path):
     forest = Forest(n_trees=4, n_groves=2, max_depth=5)
-    model = RainfallModel.fit(daily, learner=forest)
+    model = RainfallModel.train(daily, str(tmp_path), learner=forest)
     test_rows = model.score(daily).where("is_test").select("row_no", F.lit(500.0).alias("spoiled"))
     spoiled = daily.join(test_rows, "row_no", "left").withColumn("rainfall", F.coalesce("spoiled", "rainfall"))
     spoiled = spoiled.drop("spoiled").repartition(5)
-    assert predictions(RainfallModel.fit(spoiled, learner=forest), spoiled) == predictions(model, daily)
+    refitted = RainfallModel.train(spoiled, str(tmp_path), learner=forest)
+    assert predictions(refitted, spoiled) == predictions(model, daily)
 
 
 @pytest.mark.parametrize("learner", [Forest(n_trees=5, n_groves=2, max_depth=6, rows_per_task=3000), Boosting(n_trees=6)])
 def test_a_reloaded_model_predicts_the_same(spark, daily, tmp_path, learner):
-    model = RainfallModel.fit(daily, learner=learner, split=Split(test_percent=30, seed=1))
-    model.save(str(tmp_path))
+    model = RainfallModel.train(daily, str(tmp_path), learner=learner, split=Split(test_percent=30, seed=1))
     reloaded = RainfallModel.load(spark, str(tmp_path))
     assert predictions(reloaded, daily) == predictions(model, daily)
     assert reloaded.ensemble.importances() == model.ensemble.importances()
@@ -168,6 +171,29 @@ def test_a_reloaded_model_predicts_the_same(spark, daily, tmp_path, learner):
         reloaded.score(daily.withColumn("district", F.lit("Nowhere"))).collect()
 
 
+@pytest.mark.parametrize(
+    ("learner", "model_type"),
+    [
+        (Forest(n_trees=5, n_groves=2, min_leaf_rows=1), RandomForestRegressionModel),
+        (Forest(n_trees=2, n_groves=1, max_depth=0), RandomForestRegressionModel),
+        (Boosting(n_trees=3), GBTRegressionModel),
+    ],
+)
+def test_batch_scoring_equals_spark_ml(daily, tmp_path, learner, model_type):
+    model = RainfallModel.train(daily, str(tmp_path), learner=learner)
+    # Thresholds lie half-way between values, so these rows fall exactly on some of them.
+    rows = model_rows(daily, model.codes).withColumn("month_num", F.col("month_num") + 0.5)
+    rows = VectorAssembler(inputCols=list(FULL_FEATURES), outputCol="feature_vector").transform(rows)
+    members = [model_type.load(path) for path in model.ensemble.model_paths]
+
+    def amounts(scored):
+        return [prediction for _, prediction in tuples(scored.select("row_no", "prediction"))]
+
+    votes = [amounts(member.transform(rows)) for member in members]
+    expected = np.average(votes, axis=0, weights=[member.getNumTrees for member in members])
+    assert amounts(model.ensemble.predict(rows)) == pytest.approx(expected.clip(*model.ensemble.rainfall_range), 1e-12)
+
+
 def test_there_is_no_model_without_training_rows(spark, daily, tmp_path):
     with pytest.raises(NoTrainingRows):
         modelling.train_model(daily.where("humidity IS NULL"), str(tmp_path))
