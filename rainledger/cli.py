@@ -12,7 +12,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rainledger.commands import CHOICES, COMMANDS, OPTION_GROUPS, TABLE_OPTIONS
+from rainledger.commands import CHOICES, COMMANDS, OPTION_GROUPS, OPTION_HELP, TABLE_OPTIONS
 from rainledger.plans.result import JobResult
 from rainledger.session import build_session
 from rainledger.sources.tables import Table
@@ -38,14 +38,15 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif value_type is bool:
             parser.add_argument(flag, action="store_true")
         elif value_type is not SparkSession:
+            has_default = parameter.default not in (None, parameter.empty)
             parser.add_argument(
                 flag,
                 type=_CONVERTERS.get(value_type, str),
                 choices=CHOICES.get(name),
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
-                metavar={Table: "PATH", date: "YYYY-MM-DD"}.get(value_type),
-                help=None if parameter.default in (None, parameter.empty) else "default: %(default)s",
+                metavar={Table: "PATH", date: "YYYY-MM-DD"}.get(value_type, "NAME" if name == "name" else None),
+                help=OPTION_HELP.get(name, "") + (" (default: %(default)s)" if has_default else ""),
             )
 
 
@@ -58,7 +59,8 @@ def _call(function: Callable, spark: SparkSession, options: argparse.Namespace):
         given = getattr(options, name)
         if name not in TABLE_OPTIONS or given is None:
             return given
-        table = Table(spark, given, TABLE_OPTIONS[name])
+        schema, _ = TABLE_OPTIONS[name]
+        table = Table(spark, given, schema)
         table.check_columns()
         return table
 

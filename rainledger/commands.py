@@ -27,26 +27,40 @@ from rainledger.streaming.runner import StreamRun
 
 COMMANDS: dict[str, Callable] = {}
 
-# The options that name a stored table, and that table's schema.
+# The options that name a stored table: its schema, and what it holds.
 TABLE_OPTIONS = {
-    "history": schemas.DAILY_HISTORY,
-    "built": schemas.DAILY_FETCHED,
-    "enriched": schemas.DAILY_ENRICHED,
-    "cache": schemas.MOISTURE_CACHE,
-    "station_mapping": schemas.MAPPING,
-    "state_mapping": schemas.MAPPING,
-    "payloads": schemas.PAYLOADS,
-    "quarantine": schemas.QUARANTINE,
-    "requests": schemas.ARCHIVE_REQUESTS,
-    "hours": schemas.ARCHIVE_HOURS,
-    "readings": schemas.HOURLY_READINGS,
-    "arrivals": schemas.HOURLY_READINGS,
-    "accepted": schemas.HOURLY_READINGS,
-    "too_late": schemas.HOURLY_READINGS,
-    "locations": schemas.LIVE_LOCATIONS,
-    "estimates": schemas.LIVE_ESTIMATES,
-    "rejects": schemas.LIVE_REJECTS,
-    "scored": schemas.SCORED_DAYS,
+    "history": (schemas.DAILY_HISTORY, "the hand-kept daily table, which also defines the stations"),
+    "built": (schemas.DAILY_FETCHED, "the daily table built from the archive"),
+    "enriched": (schemas.DAILY_ENRICHED, "the training table: daily rows with humidity and dew point"),
+    "cache": (schemas.MOISTURE_CACHE, "the daily humidity and dew point gathered so far"),
+    "station_mapping": (schemas.MAPPING, "the accepted station names"),
+    "state_mapping": (schemas.MAPPING, "the accepted states"),
+    "payloads": (schemas.PAYLOADS, "the landed responses"),
+    "quarantine": (schemas.QUARANTINE, "where unsound archive responses are set aside"),
+    "requests": (schemas.ARCHIVE_REQUESTS, "the requests for the downloader"),
+    "hours": (schemas.ARCHIVE_HOURS, "one row per archive response and hour"),
+    "readings": (schemas.HOURLY_READINGS, "the hourly feed"),
+    "arrivals": (schemas.HOURLY_READINGS, "readings that the rollup does not reflect yet"),
+    "accepted": (schemas.HOURLY_READINGS, "the stream's log of readings that came in time"),
+    "too_late": (schemas.HOURLY_READINGS, "where readings that came too late are set aside"),
+    "locations": (schemas.LIVE_LOCATIONS, "the watched places"),
+    "estimates": (schemas.LIVE_ESTIMATES, "the live estimates and verdicts"),
+    "rejects": (schemas.LIVE_REJECTS, "where live responses without an estimate are set aside"),
+    "scored": (schemas.SCORED_DAYS, "observed and estimated rainfall per model and day"),
+}
+OPTION_HELP = {name: text for name, (_, text) in TABLE_OPTIONS.items()} | {
+    "as_of": "the day to take as today",
+    "lag_days": "how many days the archive needs to finalise its figures",
+    "n_waves": "save the stations in this many shares, one after the other",
+    "stop_after_waves": "end the run early; the next run carries on",
+    "model": "the folder of the saved model",
+    "threshold_mm": "a rain day has more than this many millimetres",
+    "verdict_mm": "announce rain above this estimate",
+    "checkpoint": "the folder in which the stream records its progress",
+    "interval": 'keep running and look for new files this often, such as "1 minute"',
+    "table": "which kind of table the files hold",
+    "name": "one of %(choices)s",
+    "data": "the dataset folder",
 }
 CHOICES = {"learner": LEARNERS, "provider": PROVIDERS, "table": STANDARD_TABLES, "name": all_queries()}
 

@@ -27,18 +27,15 @@ def _rest(value: Column) -> Column:
     return F.coalesce(F.when(nearest != value, F.rint(left_over * (_MILLION * _REST_PER_MILLIONTH))), F.lit(0.0))
 
 
-def _millionths_apart(left: Column, right: Column) -> Column:
-    return _millionths(left) - _millionths(right) + (_rest(left) - _rest(right)) / _REST_PER_MILLIONTH
-
-
 def exact_difference(left: Column, right: Column) -> Column:
     """`left - right` without binary noise: 1013.3 - 1013.1 is 0.2."""
-    return _millionths_apart(left, right) / _MILLION
+    return (_millionths(left) - _millionths(right) + (_rest(left) - _rest(right)) / _REST_PER_MILLIONTH) / _MILLION
 
 
-def exact_squared_difference(left: Column, right: Column) -> Column:
-    """The square of `exact_difference`."""
-    return F.pow(_millionths_apart(left, right), 2) / (_MILLION * _MILLION)
+def exact_square(value: Column) -> Column:
+    """The square, without binary noise for values of a few decimals: 0.2 squared is 0.04."""
+    millionths = _millionths(value)
+    return F.when(millionths / _MILLION == value, millionths * millionths / _MILLION**2).otherwise(value * value)
 
 
 def exact_sum(value: Column) -> Column:
@@ -46,6 +43,11 @@ def exact_sum(value: Column) -> Column:
     return (F.sum(_millionths(value)) + F.sum(_rest(value)) / _REST_PER_MILLIONTH) / _MILLION
 
 
+def exact_mean(value: Column) -> Column:
+    """Aggregate: an unrounded mean that does not depend on row order. Null without values."""
+    return F.try_divide(exact_sum(value), F.count(value))
+
+
 def exact_sum_order(value: Column) -> Column:
     """Aggregate: a sort key for `exact_sum` that also tells apart sums too close for one double."""
     rest = F.sum(_rest(value))

@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, Ran
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.costly import once
 from rainledger.models.parallel import side_by_side
 from rainledger.models.scoring import MAX_NODES, TreeScorer
 from rainledger.operators.features import SEED
@@ -157,16 +158,9 @@ class Ensemble:
         return dict(sorted(shares, key=lambda entry: (-entry[1], entry[0])))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, in millimetres within the range seen in training; works on streams too.
-
-        Walking the trees costs a row far more than shuffling it, so the rows are first spread evenly over
-        the cluster. Numbered rows are dealt by `row_no`, so that every report adds them up in the same order.
-        """
-        spark = rows.sparkSession
-        n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        dealt = rows.repartition(n_tasks, "row_no") if "row_no" in rows.columns else rows.repartition(n_tasks)
+        """Add `prediction`, in millimetres within the range seen in training. No shuffle; works on streams too."""
         least, greatest = map(F.lit, self.rainfall_range)
-        return dealt.withColumn("prediction", F.greatest(least, F.least(greatest, self._scorer(self.features))))
+        return rows.withColumn("prediction", once(F.greatest(least, F.least(greatest, self._scorer(self.features)))))
 
     def _share(self, member: Member) -> float:
         return len(member.tree_weights) / self.n_trees

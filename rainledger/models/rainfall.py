@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.weather import VERDICT_MM, rain_verdict
 from rainledger.models.ensemble import DEFAULT_FOREST, Ensemble, Learner, fit_ensemble
 from rainledger.operators.features import DEFAULT_SPLIT, FULL_FEATURES, Split, fit_encoders, live_features, model_rows
-from rainledger.operators.rows import literal_rows
+from rainledger.operators.rows import literal_rows, spread
 from rainledger.schemas import DOUBLE, INT, LABEL_CODES, TEXT, struct_of
 from rainledger.sources.storage import Location
 from rainledger.sources.tables import Table
@@ -61,7 +61,7 @@ class RainfallModel:
 
     def score(self, daily: DataFrame) -> DataFrame:
         """The complete rows with `prediction`, and `is_test` as in training. An unseen label is an error."""
-        return self.ensemble.predict(model_rows(daily, self.codes, self.split))
+        return self.ensemble.predict(model_rows(spread(daily), self.codes, self.split))
 
     def score_live(self, snapshots: DataFrame, locations: DataFrame, verdict_mm: float = VERDICT_MM) -> DataFrame:
         """Give each snapshot a `prediction` and `verdict`, or else a `reason`; works on streams too.

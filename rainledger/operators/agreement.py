@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.dates import hour_number, local_date
-from rainledger.functions.exact import exact_difference, exact_sum
+from rainledger.functions.exact import exact_difference, exact_mean
 from rainledger.operators.rows import dedupe_first, lookup, row_per_entry
 from rainledger.schemas import DAY_KEY, LIVE_READINGS, POLL_KEY, WEATHER_MEASURES
 from rainledger.sources.live import FLAT
@@ -20,15 +20,15 @@ INSTANT_READINGS = ("avg_temp", "wind_speed", "air_pressure", "humidity", "dew_p
 def summarise_differences(pairs: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
     """Per group and measure, statistics of `candidate` minus `standard`, two structs that hold the measures."""
     sides = {name: {side: F.col(side)[name] for side in ("candidate", "standard")} for name in measures}
-    difference, n_pairs = F.col("difference"), F.count("difference")
+    difference = F.col("difference")
     return (
         pairs.select(group, row_per_entry("measure_name", sides))
         .withColumn("difference", exact_difference(F.col("candidate"), F.col("standard")))
         .groupBy(group, "measure_name")
         .agg(
-            n_pairs.alias("n_pairs"),
-            F.try_divide(exact_sum(difference), n_pairs).alias("mean_diff"),
-            F.try_divide(exact_sum(F.abs(difference)), n_pairs).alias("mean_abs_diff"),
+            F.count(difference).alias("n_pairs"),
+            exact_mean(difference).alias("mean_diff"),
+            exact_mean(F.abs(difference)).alias("mean_abs_diff"),
             F.max(F.abs(difference)).alias("max_abs_diff"),
         )
         .where(F.col("n_pairs") > 0)

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.rows import row_per_entry, without_keys
+from rainledger.operators.rows import lookup, row_per_entry, without_keys
 from rainledger.schemas import STATION_ATTRIBUTES
+from rainledger.sources.storage import staged
 
 _LABELS = ("state", "district")
 _NUMBERS = ("latitude", "longitude", "elevation")
@@ -145,8 +146,8 @@ def left_out_stations(readings: DataFrame, catalog: DataFrame, mappings: Mapping
         F.col("rejection"),
         F.when(F.isnull("elevation"), "no_elevation"),
     )
-    judged = names.join(with_rejection(catalog, mappings), "station_name", "left")
-    return judged.select(*names.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    checked = names.join(with_rejection(catalog, mappings), "station_name", "left")
+    return checked.select(*names.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def catalog_conflicts(daily: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def catalog_conflicts(daily: DataFrame) -> DataFrame:
     extent = [F.min("row_no").alias("row_no"), F.min("date_of_record").alias("date_of_record")]
     attributes = {name: {"value": F.col(name)} for name in _LABELS}
     attributes |= {name: {"value": (F.col(name) + 0.0).cast("string")} for name in _NUMBERS}
-    values = (
+    values = staged(
         daily.where(F.col("station_name").isNotNull())
         .groupBy("station_name", *STATION_ATTRIBUTES)
         .agg(F.count("*").alias("n_rows"), *extent)
@@ -170,7 +171,7 @@ def catalog_conflicts(daily: DataFrame) -> DataFrame:
         .where(F.col("n_values") > 1)
     )
     return (
-        values.join(disputed, keys)
+        lookup(values, disputed, keys)
         .where(F.col("row_no") != F.col("first_row_no"))
         .groupBy(*disputed.columns)
         .agg(F.sum("n_rows").alias("n_differing"), F.min("date_of_record").alias("first_differing_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.dates import season_of
-from rainledger.functions.exact import exact_squared_difference, exact_sum, exact_sum_order
+from rainledger.functions.exact import exact_difference, exact_square, exact_sum, exact_sum_order
 from rainledger.functions.statistics import mean_absolute, ratio, root_mean_square, total
 from rainledger.functions.weather import RAIN_DAY_MM, is_rain
 from rainledger.operators.metrics import confusion_counts, error, held_out
@@ -56,28 +56,28 @@ def error_by_state_season(scored: DataFrame, catalog: DataFrame, threshold: floa
 def worst_stations(scored: DataFrame, top: int = 20) -> DataFrame:
     """The stations that add most to each model's squared test error, ties going to the lesser name.
 
-    Spark applies the rank limit in every task before the shuffle, so a model's stations are never gathered.
+    A model's total comes from the same aggregate, as a row without a station that always ranks first. Spark
+    applies the rank limit in every task before the shuffle, so a model's stations are never gathered.
     """
-    square = F.col("square")
-    rows = held_out(scored).withColumn("square", exact_squared_difference(F.col("prediction"), F.col("rainfall")))
-    stations = rows.groupBy("model_name", "station_name").agg(
-        F.count("*").alias("n_rows"), exact_sum(square).alias("squared_error"), exact_sum_order(square).alias("size")
-    )
-    totals = rows.groupBy("model_name").agg(exact_sum(square).alias("model_error"))
-    worst_first = Window.partitionBy("model_name").orderBy(F.desc("size"), "station_name")
+    square, squared_error = exact_square(F.col("miss")), F.col("squared_error")
+    worst_first = Window.partitionBy("model_name").orderBy(F.desc("size"), F.asc_nulls_first("station_name"))
     return (
-        stations.withColumn("error_rank", F.row_number().over(worst_first))
-        .where(F.col("error_rank") <= top)
-        .join(totals, "model_name")
+        held_out(scored)
+        .withColumn("miss", exact_difference(F.col("prediction"), F.col("rainfall")))
+        .groupingSets([["model_name"], ["model_name", "station_name"]], "model_name", "station_name")
+        .agg(*named({"n_rows": F.count("*"), "squared_error": exact_sum(square), "size": exact_sum_order(square)}))
+        .withColumn("place", F.row_number().over(worst_first))
+        .where(F.col("place") <= top + 1)
         .select(
             "model_name",
-            "error_rank",
+            (F.col("place") - 1).alias("error_rank"),
             "station_name",
             "n_rows",
-            "squared_error",
-            F.sqrt(F.col("squared_error") / F.col("n_rows")).alias("rmse"),
-            ratio(F.col("squared_error"), F.col("model_error")).alias("error_share"),
+            squared_error,
+            F.sqrt(squared_error / F.col("n_rows")).alias("rmse"),
+            ratio(squared_error, F.max(squared_error).over(Window.partitionBy("model_name"))).alias("error_share"),
         )
+        .where(F.col("error_rank") > 0)
     )
 
 

@@ -14,6 +14,7 @@ from rainledger.operators.ranking import number_within
 from rainledger.operators.rows import drop_incomplete, row_per_entry
 from rainledger.schemas import MOISTURE_MEASURES, STATION_ATTRIBUTES
 
+# The seed of the split, the folds and the trees.
 SEED = 42
 LABEL_COLUMNS = ("season", "state", "district")
 # The model's inputs, in the order of its feature vector.

@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.statistics import mean_absolute, r_squared, ratio, root_mean_square, total
+from rainledger.functions.exact import exact_mean, exact_square
+from rainledger.functions.statistics import mean_absolute, r_squared, ratio, root_mean_square, total, varies
 from rainledger.functions.weather import RAIN_DAY_MM, is_rain, rain_flag
 from rainledger.operators.rows import named
 
@@ -51,10 +52,15 @@ def split_sizes() -> Aggregates:
 
 
 def baseline_error() -> Aggregates:
-    """The test rainfall's variance, and the test RMSE of always predicting the training mean."""
+    """The test rainfall's variance, and the test RMSE of always predicting the training mean.
+
+    The sums are exact, so every model that is measured on the same rows faces the very same bar.
+    """
     rainfall = F.col("rainfall")
-    variance = F.var_pop(_on_test(rainfall))
-    bias = F.avg(_on_train(rainfall)) - F.avg(_on_test(rainfall))
+    test_mean = exact_mean(_on_test(rainfall))
+    mean_square = exact_mean(_on_test(exact_square(rainfall)))
+    variance = F.abs(mean_square - test_mean * test_mean) * varies(_on_test(rainfall)).cast("int")
+    bias = exact_mean(_on_train(rainfall)) - test_mean
     return {"test_variance": variance, "baseline_rmse": F.sqrt(variance + bias * bias)}
 
 

@@ -41,7 +41,8 @@ FROM {VALID_STATIONS}"""
 
 FEED_STATIONS_LEFT_OUT = f"""
 SELECT station_name, n_readings,
-    CASE WHEN n_rows IS NULL THEN 'not_in_catalog' {_REJECTIONS} WHEN elevation IS NULL THEN 'no_elevation' END AS reason
+    CASE WHEN n_rows IS NULL THEN 'not_in_catalog' {_REJECTIONS}
+        WHEN elevation IS NULL THEN 'no_elevation' END AS reason
 FROM (SELECT station_name, count(*) AS n_readings FROM hourly_readings GROUP BY 1)
 LEFT JOIN {CATALOG} USING (station_name)
 WHERE reason IS NOT NULL"""

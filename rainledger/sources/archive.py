@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from rainledger.functions.costly import once, with_value
 from rainledger.functions.dates import local_minute
-from rainledger.functions.documents import once, parse_document, with_value
+from rainledger.functions.documents import parse_document
 from rainledger.schemas import (
     ARCHIVE_HOURS,
     DOUBLE,

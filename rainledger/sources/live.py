@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from rainledger.functions.documents import json_number, once, parse_document, with_value
+from rainledger.functions.costly import once, with_value
+from rainledger.functions.documents import json_number, parse_document
 from rainledger.schemas import DOUBLE, LIVE_READINGS, POLL_KEY, doubles, struct_of
 
 FLAT = "flat"

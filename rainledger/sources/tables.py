@@ -36,9 +36,12 @@ _READ_OPTIONS = {
         "unescapedQuoteHandling": "RAISE_ERROR",
     },
 }
+# One file per task, moved into place as the task ends. Hadoop's other algorithm moves files when the job ends,
+# and then also adopts those of an earlier job that was killed, which would store their rows twice.
+_WHOLE_FILES = {"maxRecordsPerFile": "0", "mapreduce.fileoutputcommitter.algorithm.version": "2"}
 _WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "parquet": _WHOLE_FILES,
+    "csv": {**_WHOLE_FILES, **_CSV_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
 
@@ -170,7 +173,7 @@ class Table:
         rows = conform(rows, self.schema)
         if self.format == "csv":
             rows = nan_to_null(rows)
-        rows.write.save(path, self.format, mode, maxRecordsPerFile=0, **_WRITE_OPTIONS[self.format])
+        rows.write.save(path, self.format, mode, **_WRITE_OPTIONS[self.format])
 
 
 class KeyedTable:

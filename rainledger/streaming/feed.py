@@ -31,7 +31,7 @@ def daily_rollup_stream(
 ) -> StreamingQuery:
     """Keep a daily rollup current, with late and corrected readings, and set aside those that are too late.
 
-    Lateness is judged by each reading's own two times. A watermark would judge it by other stations' clocks
+    Lateness follows from each reading's own two times. A watermark would go by other stations' clocks
     and hold back the newest days. A correction can lower a day's maximum, which no running aggregate can
     undo, so accepted readings are logged and the days that a batch touches are recomputed from that log.
     A batch that is logged twice counts once.

@@ -166,9 +166,11 @@ def _moment(dice: _Dice) -> datetime:
 
 
 def _feed(dice: _Dice, stations: list[str]) -> list[dict]:
-    delays = [timedelta(0), timedelta(0), timedelta(hours=168), timedelta(hours=168, microseconds=1), timedelta(days=200)]
+    week = timedelta(hours=168)
+    delays = [timedelta(0), timedelta(0), week, week + timedelta(microseconds=1), timedelta(days=200)]
     records = [
-        reading(dice.choice(stations), _moment(dice), dice.choice(delays), **{v: dice.measure() for v in HOURLY_VARIABLES})
+        reading(dice.choice(stations), _moment(dice), dice.choice(delays))
+        | {name: dice.measure() for name in HOURLY_VARIABLES}
         for _ in range(400)
     ]
     records.append(reading("Silent", datetime(2024, 1, 1), **dict.fromkeys(HOURLY_VARIABLES)))

@@ -72,7 +72,8 @@ def archive_body(kind: str, days: Sequence[date], hours: Sequence[int] = (0, 12)
     """An archive response in which every entry is 1.0 unless `arrays` says otherwise."""
     times = [f"{day}T{hour:02d}:00" for day in days for hour in hours]
     variables = WEATHER_VARIABLES if kind == "weather" else MOISTURE_VARIABLES
-    return json.dumps({"elevation": 1, "hourly": {"time": times, **dict.fromkeys(variables, [1.0] * len(times)), **arrays}})
+    hourly = {"time": times, **dict.fromkeys(variables, [1.0] * len(times)), **arrays}
+    return json.dumps({"elevation": 1, "hourly": hourly})
 
 
 def archive_payload(station: str, kind: str, days: Sequence[date], **arrays) -> dict:

@@ -18,7 +18,8 @@ def applied(spark, function, values, data_type=DOUBLE):
 
 
 def aggregated(spark, function, pairs):
-    rows = frame(spark, [{"left": left, "right": right} for left, right in pairs], struct_of(**doubles("left", "right")))
+    records = [{"left": left, "right": right} for left, right in pairs]
+    rows = frame(spark, records, struct_of(**doubles("left", "right")))
     return rows.agg(function(F.col("left"), F.col("right"))).first()[0]
 
 
@@ -54,7 +55,8 @@ def test_huge_values_lose_exactness_but_never_fail(spark):
 
 def test_differences_carry_no_binary_noise(spark):
     assert applied(spark, lambda value: exact.exact_difference(value, F.lit(1013.1)), [1013.3, None]) == [0.2, None]
-    assert applied(spark, lambda value: exact.exact_squared_difference(value, F.lit(0.3)), [0.1, 0.5]) == [0.04, 0.04]
+    squares = applied(spark, lambda value: exact.exact_square(exact.exact_difference(value, F.lit(0.3))), [0.1, 0.5])
+    assert squares == [0.04, 0.04]
 
 
 def test_seasons_and_month_names(spark):

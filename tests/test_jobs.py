@@ -29,7 +29,8 @@ def accepted(spark):
 
 @pytest.fixture
 def archive(table):
-    records = [archive_payload(name, kind, DAYS) for name in ["Unlisted", *STATIONS] for kind in ("weather", "moisture")]
+    kinds = ("weather", "moisture")
+    records = [archive_payload(name, kind, DAYS) for name in ["Unlisted", *STATIONS] for kind in kinds]
     # A deliberately cut-off response.
     records.append(payload("Unlucky", "weather", '{"hourly": {'))
     payloads = table("payloads", schemas.PAYLOADS, numbered(records, "payload_id") * 2)

@@ -158,7 +158,9 @@ def test_a_fit_ignores_partitioning_and_the_rainfall_of_test_rows(daily, tmp_pat
     assert predictions(refitted, spoiled) == predictions(model, daily)
 
 
-@pytest.mark.parametrize("learner", [Forest(n_trees=5, n_groves=2, max_depth=6, rows_per_task=3000), Boosting(n_trees=6)])
+@pytest.mark.parametrize(
+    "learner", [Forest(n_trees=5, n_groves=2, max_depth=6, rows_per_task=3000), Boosting(n_trees=6)]
+)
 def test_a_reloaded_model_predicts_the_same(spark, daily, tmp_path, learner):
     model = RainfallModel.train(daily, str(tmp_path), learner=learner, split=Split(test_percent=30, seed=1))
     reloaded = RainfallModel.load(spark, str(tmp_path))

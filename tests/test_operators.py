@@ -28,7 +28,7 @@ def test_daily_weather(spark):
         (datetime(2024, 3, 1, 1), 22.0, 1008.2, NAN, NAN),
         (datetime(2024, 12, 31, 12), None, 1015.0, 3.0, 2.5),
     ]
-    records = [reading("A", at, **dict(zip(schemas.WEATHER_VARIABLES, values, strict=True))) for at, *values in observed]
+    records = [reading("A", at, **dict(zip(schemas.WEATHER_VARIABLES, rest, strict=True))) for at, *rest in observed]
     readings = nan_to_null(frame(spark, numbered(records, "reading_id") * 2, schemas.HOURLY_READINGS))
     days = rollup.daily_weather(readings)
     assert sort_daily(days).collect() == [
@@ -46,7 +46,8 @@ def test_catalog_takes_each_attribute_from_its_first_known_row(spark):
         daily_row("A", DAYS[2], latitude=14.0),
         daily_row(None, DAYS[0]),
     ]
-    assert tuples(catalog.station_catalog(daily(spark, rows))) == [("A", 13.0, 77.5, "S1", "", 900.0, DAYS[0], DAYS[2], 3)]
+    stations = catalog.station_catalog(daily(spark, rows))
+    assert tuples(stations) == [("A", 13.0, 77.5, "S1", "", 900.0, DAYS[0], DAYS[2], 3)]
 
 
 def test_validation_checks_name_and_state_but_not_district(spark):
@@ -100,7 +101,8 @@ def test_providers_pair_within_half_an_hour_across_midnight(spark, minutes_later
         payload("A", "current", current_body(), nested_at),
         payload("A", "forecast", forecast_body(), nested_at),
     ]
-    found = agreement.provider_agreement(live_snapshots(frame(spark, numbered(records, "payload_id"), schemas.PAYLOADS)))
+    payloads = frame(spark, numbered(records, "payload_id"), schemas.PAYLOADS)
+    found = agreement.provider_agreement(live_snapshots(payloads))
     assert tuples(found.where("measure_name = 'avg_temp'")) == [("A", "avg_temp", 1, 0.1, 0.1, 0.1)] * n_pairs
 
 

@@ -22,7 +22,8 @@ def test_each_fault_gets_its_status(spark):
 
 
 def test_flattening_keeps_repeated_hours_and_null_entries(spark):
-    record = archive_payload("A", "moisture", [DAY], hours=[2, 2], relative_humidity_2m=[55, None], precipitation=[9, 9])
+    arrays = {"relative_humidity_2m": [55, None], "precipitation": [9, 9]}
+    record = archive_payload("A", "moisture", [DAY], hours=[2, 2], **arrays)
     hours = archive.flatten_hourly(archive.parse_archive(archive.distinct_payloads(landed(spark, [record], copies=2))))
     moment = datetime(2024, 3, 10, 2)
     assert tuples(hours) == [

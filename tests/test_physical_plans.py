@@ -6,8 +6,11 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from rainledger.models.ensemble import Forest
+from rainledger.models.rainfall import RainfallModel
 from rainledger.operators import moisture, rollup
 from rainledger.operators.rows import spread
+from rainledger.plans.modelling import quality_report
 from rainledger.queries.directory import all_queries
 from rainledger.sources import archive, live
 from rainledger.sources.dataset import STANDARD_TABLES, Dataset
@@ -100,7 +103,8 @@ def test_scans_read_only_what_is_needed(plan):
 
 
 def test_the_top_stations_are_cut_off_before_the_shuffle(plan):
-    assert re.search(r"WindowGroupLimit .*, 20, Partial", plan("worst_stations"))
+    """Each task passes on 20 stations per model, and the model's total."""
+    assert re.search(r"WindowGroupLimit .*, 21, Partial", plan("worst_stations"))
 
 
 def test_filters_never_parse_a_sound_body_again(spark, awkward):
@@ -108,3 +112,9 @@ def test_filters_never_parse_a_sound_body_again(spark, awkward):
     assert plan_of(live.live_snapshots(data.read("live_payloads"), [live.FLAT])).count("from_json(") == 1
     days = rollup.first_answers(rollup.payload_days(data.read("archive_payloads"), archive.WEATHER))
     assert plan_of(days).count("StructField(precipitation,ArrayType(DoubleType") == 1
+
+
+def test_a_filter_on_the_prediction_does_not_score_rows_twice(spark, awkward, tmp_path):
+    daily = Dataset(spark, awkward).read("daily_enriched")
+    model = RainfallModel.train(daily, str(tmp_path), learner=Forest(n_trees=1, max_depth=1))
+    assert plan_of(quality_report(model, daily)).count("ArrowEvalPython") == 1

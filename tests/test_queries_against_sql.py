@@ -1,27 +1,41 @@
 """Every query whose result SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rainledger.queries.directory import all_queries, sql_of
 from tests.support import assert_same_rows, run_sql, sample_folder, write_dataset
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
+# Reports that keep their fixed rows even without any data.
+FIXED_REPORTS = "catalog_audit dataset_summary feature_correlations merge_audit naive_baselines top_up_weekly".split()
+
+CASES = [(name, dataset) for name in EXACT_QUERIES for dataset in ("sample", "awkward")]
+CASES += [(name, "empty") for name in FIXED_REPORTS]
+
+
+@pytest.fixture(scope="module")
+def folders(awkward, tmp_path_factory):
+    empty = write_dataset(tmp_path_factory.mktemp("empty"), {})
+    return {"sample": sample_folder("sf0.001"), "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases' results. On small data a query mostly waits for planning, so several run at once."""
 
+    def run(name, dataset):
+        return EXACT_QUERIES[name](spark, folders[dataset]).toArrow()
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward"])
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql(spark, awkward, name, dataset):
-    folder = awkward if dataset == "awkward" else sample_folder("sf0.001")
-    query = EXACT_QUERIES[name]
-    expected = run_sql(sql_of(query), folder)
-    assert expected.num_rows > 0 or dataset == "sample", "the awkward data should exercise every query"
-    assert_same_rows(query(spark, folder), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["catalog_audit", "dataset_summary", "feature_correlations", "merge_audit", "naive_baselines", "top_up_weekly"],
-)
-def test_reports_keep_their_fixed_rows_without_any_data(spark, tmp_path, name):
-    folder, query = write_dataset(tmp_path, {}), EXACT_QUERIES[name]
-    assert_same_rows(query(spark, folder), run_sql(sql_of(query), folder))
+@pytest.mark.parametrize(("name", "dataset"), CASES)
+def test_query_matches_its_sql(results, folders, name, dataset):
+    expected = run_sql(sql_of(EXACT_QUERIES[name]), folders[dataset])
+    assert expected.num_rows > 0 or dataset == "sample", "the case should exercise the query"
+    assert_same_rows(results[name, dataset].result(), expected)

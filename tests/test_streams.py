@@ -115,7 +115,9 @@ def test_every_flat_payload_is_scored_or_rejected_exactly_once(data, replay):
     model = train_model(data.read("daily_enriched"), model_path, learner=Forest(n_trees=2))
     estimates, rejects = data.output("estimates", schemas.LIVE_ESTIMATES), data.rejects()
 
-    replay("live_payloads", lambda source, run: live.score_stream(source, locations, model_path, estimates, rejects, run))
+    replay(
+        "live_payloads", lambda source, run: live.score_stream(source, locations, model_path, estimates, rejects, run)
+    )
 
     in_batch = model.score_live(parse_live(data.read("live_payloads").distinct(), [FLAT]), locations.read())
     assert_same_rows(estimates.read(), in_batch.where("usable AND reason IS NULL").select(*estimates.schema.names))

@@ -2,6 +2,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from rainledger.schemas import DAILY_HISTORY, DOUBLE, HOURLY_READINGS, LONG, MAP
 from rainledger.sources.storage import shared_folder
 from rainledger.sources.tables import KeyedTable, completed_stations, read_mapping
 from tests.records import NAN, daily_row, numbered, reading
-from tests.support import frame, tuples
+from tests.support import arrow_table, frame, tuples
 
 NOTES = struct_of(row_no=LONG, station_name=TEXT, rainfall=DOUBLE)
 JOB_FAILURE = (PySparkException, Py4JJavaError)
@@ -85,8 +86,9 @@ def test_appends_follow_the_stored_rows_and_a_publication_replaces_them(spark, t
 def test_a_publication_that_stops_half_way_leaves_the_old_version_current(spark, table):
     stored = table("notes", NOTES)
     stored.publish(notes(spark, "old"))
+    fails_after_a = F.assert_true(F.col("station_name") == "A").isNull()
     with pytest.raises(JOB_FAILURE):
-        stored.publish(notes(spark, "A", "B").repartition(2).where(F.assert_true(F.col("station_name") == "A").isNull()))
+        stored.publish(notes(spark, "A", "B").repartition(2).where(fails_after_a))
     with pytest.raises(InterruptedError), stored.location.new_version() as version:
         notes(spark, "never published").write.parquet(version.path)
         raise InterruptedError
@@ -97,6 +99,15 @@ def test_a_publication_that_stops_half_way_leaves_the_old_version_current(spark,
     assert [names_in(rows) for rows in (reader, stored.read_backup(), stored.read())] == [["old"], ["old"], ["new"]]
 
 
+def test_an_append_never_adopts_what_a_killed_append_left_behind(spark, table, tmp_path):
+    finished_task = tmp_path / "notes" / "_temporary" / "0" / "task_1_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table([{"row_no": 1, "station_name": "A"}], NOTES), finished_task / "part-killed.parquet")
+    stored = table("notes", NOTES)
+    stored.append_new(notes(spark, "A"), ["station_name"])
+    assert names_in(stored.read()) == ["A"]
+
+
 def test_an_absent_table_has_no_finished_stations_but_cannot_be_read(table, tmp_path):
     (tmp_path / "notes" / "_temporary").mkdir(parents=True)
     absent = table("notes", NOTES)
