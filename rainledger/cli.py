@@ -23,12 +23,18 @@ _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rainledger", description="Daily station tables and rainfall models.")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as name=value")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         _add_options(commands.add_parser(name, help=function.__doc__, description=function.__doc__), function)
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function, eval_str=True).parameters.items():
         flag = f"--{name.replace('_', '-')}"
@@ -81,4 +87,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    _finish(_call(COMMANDS[options.command], build_session(f"rainledger {options.command}"), options))
+    spark = build_session(f"rainledger {options.command}", settings=dict(options.conf))
+    _finish(_call(COMMANDS[options.command], spark, options))

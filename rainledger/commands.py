@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger import schemas
 from rainledger.functions.weather import RAIN_DAY_MM, VERDICT_MM
-from rainledger.models.ensemble import LEARNERS
+from rainledger.models.ensemble import LEARNERS, Learner
 from rainledger.models.rainfall import RainfallModel
 from rainledger.operators.catalog import Mappings
 from rainledger.operators.downloads import ARCHIVE_LAG_DAYS, BACKFILL_END, BACKFILL_START
@@ -54,6 +54,8 @@ OPTION_HELP = {name: text for name, (_, text) in TABLE_OPTIONS.items()} | {
     "n_waves": "save the stations in this many shares, one after the other",
     "stop_after_waves": "end the run early; the next run carries on",
     "model": "the folder of the saved model",
+    "n_trees": "instead of the method's usual number of trees",
+    "max_depth": "instead of the method's usual depth limit",
     "threshold_mm": "a rain day has more than this many millimetres",
     "verdict_mm": "announce rain above this estimate",
     "checkpoint": "the folder in which the stream records its progress",
@@ -62,7 +64,7 @@ OPTION_HELP = {name: text for name, (_, text) in TABLE_OPTIONS.items()} | {
     "name": "one of %(choices)s",
     "data": "the dataset folder",
 }
-CHOICES = {"learner": LEARNERS, "provider": PROVIDERS, "table": STANDARD_TABLES, "name": all_queries()}
+CHOICES = {"method": LEARNERS, "provider": PROVIDERS, "table": STANDARD_TABLES, "name": all_queries()}
 
 
 def _mappings(station_mapping: Table, state_mapping: Table) -> Mappings:
@@ -87,8 +89,20 @@ def _daily(enriched: Table | None = None, history: Table | None = None) -> DataF
     return (enriched or history).read()
 
 
+def _learner(method: str = "forest", n_trees: int | None = None, max_depth: int | None = None) -> Learner:
+    changes = {"n_trees": n_trees, "max_depth": max_depth}
+    return LEARNERS[method](**{name: value for name, value in changes.items() if value is not None})
+
+
 # Parameters that stand for a group of options, and the function that makes the value from them.
-OPTION_GROUPS = {"mappings": _mappings, "landed": _landed, "waves": _waves, "run": _stream_run, "daily": _daily}
+OPTION_GROUPS = {
+    "mappings": _mappings,
+    "landed": _landed,
+    "waves": _waves,
+    "run": _stream_run,
+    "daily": _daily,
+    "learner": _learner,
+}
 
 
 def command(function: Callable) -> Callable:
@@ -197,10 +211,10 @@ def upsert_days(spark: SparkSession, rollup: str, readings: Table, arrivals: Tab
 
 
 @command
-def train(daily: DataFrame, model: str, learner: str = "forest"):
+def train(daily: DataFrame, model: str, learner: Learner):
     """Train and save a model: on 17 features from --enriched, or on 15 from --history."""
     features = FEATURE_SETS["full" if "humidity" in daily.columns else "legacy"]
-    trained = modelling.train_model(daily, model, features, LEARNERS[learner]())
+    trained = modelling.train_model(daily, model, features, learner)
     return [modelling.quality_report(trained, daily), trained.feature_importance()]
 
 

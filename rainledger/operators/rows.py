@@ -78,12 +78,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has fewer partitions than that; a large scan is left alone.
+    """Deal a scan's rows out to all cores if it would leave half of them idle; a large scan is left alone.
 
     Spark sizes scan partitions by compressed bytes, which says little about the work of parsing or scoring.
     """
     n_cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(n_cores) if scanned.rdd.getNumPartitions() < n_cores else scanned
+    return scanned.repartition(n_cores) if 2 * scanned.rdd.getNumPartitions() <= n_cores else scanned
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

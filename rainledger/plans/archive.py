@@ -55,6 +55,10 @@ class Waves:
     count: int = 1
     stop_after: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.count < 1:
+            raise ValueError("a run needs at least one wave")
+
     def of(self, stations: DataFrame, landed: DataFrame) -> Iterator[DataFrame]:
         """The stations in waves. Those with landed payloads are dealt out in turn, so every wave has work."""
         if self.count == 1:
@@ -84,9 +88,11 @@ def append_stations(
     even if the job dies while committing, and "has a stored row" safely means "is finished".
     """
     last_old_row_no = output.last_row_no()
+    # Spark may drop a repartition by the bare name after a join on it, and then split that join's partitions.
+    by_station = F.xxhash64("station_name")
     for wave in waves.of(stations, archive.payloads.where(F.col("kind") == kind)):
         with archive.days(kind, wave) as days:
-            output.append(make_rows(days, wave).repartition("station_name").sortWithinPartitions(*DAY_KEY))
+            output.append(make_rows(days, wave).repartition(by_station).sortWithinPartitions(*DAY_KEY))
     return output.read_after(last_old_row_no)
 
 

@@ -5,6 +5,7 @@ import pytest
 from rainledger import schemas
 from rainledger.cli import build_parser, main
 from rainledger.commands import COMMANDS
+from rainledger.models.rainfall import RainfallModel
 from rainledger.queries import stations_sql, streams_sql
 from rainledger.sources.tables import Table
 from rainledger.streaming.metrics import metrics_table
@@ -55,6 +56,12 @@ def test_from_csv_files_to_live_estimates(run):
     assert "Rain Expected" in run(f"predict {live} --model OUT/model --estimates OUT/today --rejects OUT/rejects")
 
 
+def test_a_model_with_chosen_settings_is_trained_on_the_hand_kept_table(spark, run, tmp_path):
+    run("train --history IN/daily_history.parquet --model OUT/model --method boosting --n-trees 2 --max-depth 1")
+    ensemble = RainfallModel.load(spark, str(tmp_path / "model")).ensemble
+    assert (len(ensemble.features), ensemble.n_trees, ensemble.n_nodes) == (15, 2, 6)
+
+
 def test_a_stream_command_runs_until_the_files_are_worked_off(spark, run, tmp_path):
     run("stream-metrics --scored IN/scored_days.parquet --metrics OUT/metrics --checkpoint OUT/checkpoint")
     expected = run_sql(streams_sql.METRICS_STREAM, sample_folder("sf0.001"))

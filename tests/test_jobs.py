@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rainledger import schemas
 from rainledger.plans import building, feed, upkeep
-from rainledger.plans.archive import Archive, Waves, validate_payloads
+from rainledger.plans.archive import Archive, Waves, append_stations, validate_payloads
 from tests.records import archive_payload, daily_row, days_from, numbered, payload, reading
-from tests.support import as_on_a_cluster, frame, mappings, tuples
+from tests.support import as_on_a_cluster, frame, mappings, session_settings, tuples
 
 DAYS = days_from(date(2024, 6, 1), 6)
 STATIONS = list("ABCDE")
@@ -45,6 +46,11 @@ def stored_files(table):
     return [pq.read_table(file).to_pylist() for file in sorted(Path(table.current_path()).glob("*.parquet"))]
 
 
+def stations_of_each_file(table):
+    """Every station, once for each file that holds some of its rows."""
+    return sorted(name for rows in stored_files(table) for name in {row["station_name"] for row in rows})
+
+
 @pytest.mark.parametrize("name", ["built", "built.csv"])
 def test_a_build_starts_from_nothing_and_a_rerun_appends_nothing(history, accepted, archive, table, name):
     built = table(name, schemas.DAILY_FETCHED)
@@ -67,11 +73,26 @@ def test_a_stopped_build_resumes_with_the_stations_that_are_left(spark, history,
 
     assert saved_first == {"A": 6, "D": 6}
     assert rows_per_station(resumed.rows) == {"B": 6, "C": 6, "E": 6}
-    stations_by_file = [{row["station_name"] for row in rows} for rows in stored_files(built)]
-    assert sorted(name for names in stations_by_file for name in names) == STATIONS
+    assert stations_of_each_file(built) == STATIONS
     assert built.read().select("row_no").distinct().count() == 30
 
 
+def test_a_station_stays_in_one_file_when_its_join_turns_into_a_broadcast_at_run_time(spark, archive, table):
+    def rows_for_stations(n_rows):
+        name = F.get(F.lit(STATIONS), (F.col("id") % len(STATIONS)).cast("int"))
+        return spark.range(n_rows, numPartitions=4).select(name.alias("station_name"), F.rand(1).alias("rainfall"))
+
+    def joined(*_):
+        return rows_for_stations(5000).join(stations, "station_name").withColumn("date_of_record", F.lit(DAYS[0]))
+
+    stations = rows_for_stations(len(STATIONS)).drop("rainfall")
+    schema = schemas.struct_of(row_no=schemas.LONG, station_name=schemas.TEXT, rainfall=schemas.DOUBLE)
+    output = table("output", schema)
+    with as_on_a_cluster(spark), session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}):
+        append_stations(output, stations, archive, "weather", joined, Waves())
+    assert stations_of_each_file(output) == STATIONS
+
+
 def test_enrichment_fills_the_cache_once_and_leaves_the_base_alone(archive, table):
     base_rows = numbered(daily_row(name, day) for name in ("A", "B", "Unheard") for day in (DAYS[1], DAYS[3], DAYS[3]))
     built = table("built", schemas.DAILY_FETCHED, base_rows)
