@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import io
+import uuid
+import zipfile
 from collections.abc import Mapping
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from rainledger.sources.storage import scratch_folder
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,3 +34,21 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package even if only the application's own machine has it.
+
+    A package that is itself loaded from an archive came by `--py-files`, and the workers have it already.
+    """
+    package = Path(__file__).parent
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    stored = scratch_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
+    stored.create(content.getvalue())
+    spark.sparkContext.addPyFile(stored.path)
