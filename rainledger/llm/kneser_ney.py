@@ -11,9 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainledger.llm.arrays import mix64, offsets_of
 from rainledger.llm.texts import Characters, lower_case_table
+from rainledger.operators.rows import lookup, stack
+from rainledger.sources.storage import staged
 
 ORDER = 4
 _BITS = 16
@@ -40,6 +45,26 @@ def ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return columns[: len(symbols)].view("<u8").ravel(), offsets
 
 
+def discounted_shares(counts: DataFrame) -> DataFrame:
+    """From the `count` per `model` and longest `gram`: for every `order`, each gram's `share` and `occurrences`.
+
+    A share is the discounted count over the total of the gram's context. A shorter gram counts the different
+    characters that precede it, and each order's discount follows from how many grams count one and two.
+    """
+    orders = [staged(counts).withColumns({"order": F.lit(ORDER), "occurrences": F.col("count")})]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = orders[-1].groupBy("model", F.col("gram").bitwiseAND(_mask(order)).alias("gram"))
+        counted = shorter.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
+        orders.append(counted.withColumn("order", F.lit(order)))
+    grams = staged(stack(orders)).withColumn("context", F.shiftrightunsigned("gram", _BITS))
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    discounts = grams.groupBy("model", "order").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+    totals = grams.groupBy("model", "order", "context").agg(F.sum("count").alias("total"))
+    joined = lookup(grams.join(staged(discounts), ["model", "order"]), totals, ["model", "order", "context"])
+    share = (F.col("count") - F.col("discount")) / F.col("total")
+    return joined.select("model", "order", "gram", share.alias("share"), "occurrences")
+
+
 @dataclass(frozen=True)
 class HashArray:
     """A map from 64-bit keys to numbers: the sorted hashes of the keys, and the numbers in the same order."""
@@ -51,11 +76,13 @@ class HashArray:
     def of(cls, keys: np.ndarray, values: np.ndarray) -> HashArray:
         hashes = mix64(keys)
         order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
+        return cls(hashes[order], values[order])
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.values[places], np.float64(default))
+        return np.where(self.hashes[places] == hashes, self.values[places], default)
 
 
 @dataclass(frozen=True)
@@ -66,25 +93,23 @@ class KneserNey:
     leftovers: tuple[HashArray, ...]
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """From the counts of distinct n-grams. A shorter one counts the different characters that precede it."""
+    def of(cls, entries: pa.Table) -> KneserNey:
+        """From any part of one model's `discounted_shares`. The share of a gram that is left out is left over."""
         shares, leftovers = [], []
-        for order in range(ORDER, 0, -1):
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
-            contexts, context, n_followers = np.unique(grams >> _BITS, return_inverse=True, return_counts=True)
-            totals = np.bincount(context, counts)
-            shares.append(HashArray.of(grams, (counts - discount) / totals[context]))
-            leftovers.append(HashArray.of(contexts, discount * n_followers / totals))
-            grams, counts = np.unique(_last(grams, order - 1), return_counts=True)
-        return cls(tuple(reversed(shares)), tuple(reversed(leftovers)))
+        for order in range(1, ORDER + 1):
+            own = entries.filter(pc.field("order") == order).sort_by("gram")
+            grams, share = own["gram"].to_numpy().view(np.uint64), own["share"].to_numpy()
+            contexts, context = np.unique(grams >> _BITS, return_inverse=True)
+            shares.append(HashArray.of(grams, share))
+            leftovers.append(HashArray.of(contexts, 1 - np.bincount(context, share)))
+        return cls(tuple(shares), tuple(leftovers))
 
 
 def probabilities(models: Sequence[KneserNey], grams: np.ndarray) -> Iterator[np.ndarray]:
     """Per model, the probability of each n-gram's last character after the characters before it."""
     levels = []
     for order in range(ORDER, 0, -1):
-        grams = _last(grams, order)
+        grams = grams & _mask(order)
         hashes, first, of_longer = np.unique(mix64(grams), return_index=True, return_inverse=True)
         grams = grams[first]
         levels.insert(0, (hashes, *np.unique(mix64(grams >> _BITS), return_inverse=True), of_longer))
@@ -92,7 +117,7 @@ def probabilities(models: Sequence[KneserNey], grams: np.ndarray) -> Iterator[np
         probability = 1 / (1 << _BITS)
         for shares, leftovers, level in zip(model.shares, model.leftovers, levels, strict=True):
             hashes, contexts, context, of_longer = level
-            probability = (shares.get(hashes, 0) + leftovers.get(contexts, 1)[context] * probability)[of_longer]
+            probability = (shares.get(hashes, 0.0) + leftovers.get(contexts, 1.0)[context] * probability)[of_longer]
         yield probability
 
 
@@ -108,5 +133,5 @@ def cross_entropies(models: Sequence[KneserNey], texts: Sequence[str]) -> tuple[
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
-def _last(grams: np.ndarray, n_characters: int) -> np.ndarray:
-    return grams & np.uint64((1 << _BITS * n_characters) - 1)
+def _mask(n_characters: int) -> int:
+    return (1 << _BITS * n_characters) - 1

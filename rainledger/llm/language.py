@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.llm.kneser_ney import KneserNey, cross_entropies, ngrams
+from rainledger.llm.kneser_ney import KneserNey, cross_entropies, discounted_shares, ngrams
 from rainledger.llm.texts import per_text, slices, whole_text
 from rainledger.session import ship_library
 from rainledger.sources.storage import staged
@@ -28,24 +28,61 @@ _LETTER = regex.compile(r"\p{L}")
 _PREDICTION = {"lang_pred": "STRING", "score": "DOUBLE", "cross_entropy": "DOUBLE", "rejected": "BOOLEAN"}
 _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 5
-# The cross-entropy of texts scatters less as they get longer, but hardly less beyond this many characters.
-_STEADY_LENGTH = 200
+_STEADY_LENGTHS = (10, 30, 100, 300, 1000, 3000, 10_000)
+
+
+@dataclass(frozen=True)
+class Rejection:
+    """The bits per character that are usual in each language, and how far above them a text may lie.
+
+    Cross-entropy scatters less as texts get longer, but hardly less beyond `steady_length` characters.
+    """
+
+    usual_bits: dict[str, float]
+    steady_length: int = _STEADY_LENGTHS[0]
+    max_excess: float = np.inf
+
+    @classmethod
+    def calibrated(cls, histogram: pa.Table, false_rejections: float) -> Rejection:
+        """From the `count` of unseen texts per `lang`, `bits` and `length`, so as to reject that share of them."""
+        languages, bits, lengths, n_texts = (histogram[name].to_numpy() for name in ("lang", "bits", "length", "count"))
+        usual_bits = {
+            language: _quantile(bits[languages == language], n_texts[languages == language], 0.5)
+            for language in set(languages)
+            if n_texts[languages == language].sum() >= _MIN_CALIBRATION_TEXTS
+        }
+        if not usual_bits:
+            return cls({})
+        gaps = bits - [usual_bits.get(language, np.nan) for language in languages]
+        gaps, lengths, n_texts = (values[~np.isnan(gaps)] for values in (gaps, lengths, n_texts))
+
+        def misfit(steady_length: int) -> float:
+            """The less, the likelier are the gaps under a Laplace distribution with that scatter."""
+            scatter = _scatter(lengths, steady_length)
+            return n_texts @ np.abs(gaps / scatter) * np.exp(np.average(np.log(scatter), weights=n_texts))
+
+        steady_length = min(_STEADY_LENGTHS, key=misfit)
+        accepted = min((1 - false_rejections) * (1 + 1 / n_texts.sum()), 1.0)
+        return cls(usual_bits, steady_length, _quantile(gaps / _scatter(lengths, steady_length), n_texts, accepted))
+
+    def rejects(self, languages: np.ndarray, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        gaps = bits - [self.usual_bits.get(language, np.inf) for language in languages]
+        return gaps / _scatter(lengths, self.steady_length) > self.max_excess
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, the bits per character that are usual in it, and the excess that is still accepted."""
+    """A model per language, in the order of their names, and the rule for rejecting the best of them."""
 
     models: dict[str, KneserNey]
-    usual_bits: dict[str, float]
-    max_excess: float
+    rejection: Rejection
 
     @classmethod
-    def fit(cls, docs: DataFrame, false_rejections: float = 0.01, max_ngrams: int = 4_000_000) -> LanguageIdentifier:
+    def fit(cls, docs: DataFrame, false_rejections: float = 0.01, max_ngrams: int = 3_000_000) -> LanguageIdentifier:
         """Learn from the whole `text` of every row that has a `lang` and a letter; repeated rows each count.
 
-        All models together keep at most `max_ngrams` of the longest n-grams: each language its most frequent, up
-        to an equal share. That bounds what is collected and broadcast. Rejection is calibrated on a tenth of the
+        All models together keep at most `max_ngrams` n-grams: each language its most frequent ones, up to an
+        equal share. That bounds what is collected and broadcast. Rejection is calibrated on a tenth of the
         texts, against models of the other nine, to turn away the share `false_rejections` of them. A language
         with hardly any text in that tenth rejects nothing.
         """
@@ -53,9 +90,10 @@ class LanguageIdentifier:
         training = docs.select(F.col("lang").cast("string"), whole_text())
         training = training.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER.pattern))
         training = training.withColumn("calibrates", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0)
-        counts = _most_frequent(staged(_ngram_counts(training)), max_ngrams).toArrow()
-        calibration = _calibrate(training.where("calibrates"), _models(counts, "count_outside"), false_rejections)
-        return cls(_models(counts, "count"), *calibration)
+        entries = _most_frequent(staged(discounted_shares(_ngram_counts(training))), max_ngrams).toArrow()
+        drafts = _models(entries.filter(pc.field("is_draft")))
+        histogram = _histogram(training.where(F.col("calibrates") & bool(drafts)), drafts)
+        return cls(_models(entries.filter(~pc.field("is_draft"))), Rejection.calibrated(histogram, false_rejections))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, its probability `score`, its `cross_entropy` in bits, and whether it is `rejected`.
@@ -78,14 +116,13 @@ class LanguageIdentifier:
             best = bits.argmin(axis=1)
             language[known], least[known] = np.array(list(self.models), object)[best], bits.min(axis=1)
             score[known] = 1 / np.exp2((least[known, None] - bits) * lengths[:, None]).sum(axis=1)
-            usual = np.array([self.usual_bits.get(name, np.inf) for name in self.models])
-            rejected[known] = _excess(least[known], usual[best], lengths) > self.max_excess
+            rejected[known] = self.rejection.rejects(language[known], least[known], lengths)
         columns = [pa.array(language, pa.string()), score, pa.array(least, mask=~known), rejected]
         return pa.StructArray.from_arrays(columns, list(_PREDICTION))
 
 
 def _ngram_counts(training: DataFrame) -> DataFrame:
-    """Per `lang` and `gram`: its `count` in all texts, and its `count_outside` the texts that calibrate."""
+    """The `count` per `model` and `gram`. Each language has its model, and a draft without the calibrating texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,8 +133,8 @@ def _ngram_counts(training: DataFrame) -> DataFrame:
                 yield pa.record_batch({**keys, "gram": grams.view(np.int64), "count": counts})
 
     partial = training.mapInArrow(count, "lang STRING, calibrates BOOLEAN, gram LONG, count LONG")
-    outside = F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("count")))
-    return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"), outside.alias("count_outside"))
+    both = partial.withColumn("is_draft", F.explode(F.lit([False, True]))).where("NOT (is_draft AND calibrates)")
+    return both.groupBy(F.struct("lang", "is_draft").alias("model"), "gram").agg(F.sum("count").alias("count"))
 
 
 def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,54 +144,38 @@ def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(place, counts).astype(np.int64)
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
+def _most_frequent(entries: DataFrame, max_ngrams: int) -> DataFrame:
     """Each language's share of the n-grams, chosen through a histogram so that no task ranks a whole language."""
-    quota = max_ngrams // max(counts.select("lang").distinct().count(), 1)
+    quota = max_ngrams // max(entries.select("model.lang").distinct().count(), 1)
     tie_break = F.pmod(F.xxhash64("gram"), 1024) / 1024
-    levelled = counts.withColumn("level", F.floor(8 * F.log2(F.col("count") + tie_break)))
-    n_at_or_above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    levels = levelled.groupBy("lang", "level").count().withColumn("fits", n_at_or_above <= quota)
-    return levelled.join(staged(levels.where("fits")), ["lang", "level"], "left_semi").drop("level")
+    levelled = entries.withColumn("level", F.floor(8 * F.log2(F.col("occurrences") + tie_break)))
+    n_at_or_above = F.sum("count").over(Window.partitionBy("model").orderBy(F.desc("level")))
+    levels = levelled.groupBy("model", "level").count().withColumn("fits", n_at_or_above <= quota)
+    kept = levelled.join(staged(levels.where("fits")), ["model", "level"], "left_semi")
+    return kept.select("model.*", "order", "gram", "share")
 
 
-def _models(counts: pa.Table, column: str) -> dict[str, KneserNey]:
-    seen = counts.filter(pc.field(column) > 0)
-    models = {}
-    for language in sorted(seen["lang"].unique().to_pylist()):
-        own = seen.filter(pc.field("lang") == language)
-        models[language] = KneserNey.of(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
-    return models
+def _models(entries: pa.Table) -> dict[str, KneserNey]:
+    languages = sorted(entries["lang"].unique().to_pylist())
+    return {language: KneserNey.of(entries.filter(pc.field("lang") == language)) for language in languages}
 
 
-def _calibrate(
-    unseen: DataFrame, models: dict[str, KneserNey], false_rejections: float
-) -> tuple[dict[str, float], float]:
-    """The usual bits per language and the greatest accepted excess, from a histogram of all the unseen texts."""
-    if not models:
-        return {}, np.inf
+def _histogram(unseen: DataFrame, models: dict[str, KneserNey]) -> pa.Table:
+    """The `count` of texts by their best `lang`, and by their rounded `bits` per character and `length`."""
+    cell = ["lang", "bits", "length"]
 
     def measure(texts: list[str]) -> pa.Array:
         bits, lengths = cross_entropies(list(models.values()), texts)
+        best = pa.array(list(models)).take(bits.argmin(axis=1))
         rounded_lengths = np.exp2(np.round(2 * np.log2(np.maximum(lengths, 1))) / 2)
-        columns = [bits.argmin(axis=1), np.ceil(100 * bits.min(axis=1)) / 100, rounded_lengths]
-        return pa.StructArray.from_arrays(columns, ["best", "bits", "length"])
-
-    measured = unseen.select(per_text(unseen, measure, "best LONG, bits DOUBLE, length DOUBLE").alias("cell"))
-    cells = sorted(measured.groupBy("cell").count().select("cell.*", "count").collect())
-    best, bits, lengths, n_texts = np.array(cells, float).reshape(-1, 4).T
-    usual_bits, excess = {}, np.full(len(cells), np.nan)
-    for number, language in enumerate(models):
-        own = best == number
-        if n_texts[own].sum() >= _MIN_CALIBRATION_TEXTS:
-            usual_bits[language] = _quantile(bits[own], n_texts[own], 0.5)
-            excess[own] = _excess(bits[own], usual_bits[language], lengths[own])
-    judged = ~np.isnan(excess)
-    return usual_bits, _quantile(excess[judged], n_texts[judged], 1 - false_rejections) if usual_bits else np.inf
-
-
-def _excess(bits: np.ndarray, usual_bits: np.ndarray | float, lengths: np.ndarray) -> np.ndarray:
-    """How far texts lie above the usual cross-entropy, relative to the scatter at their length."""
-    return (bits - usual_bits) / np.sqrt(1 / lengths + 1 / _STEADY_LENGTH)
+        return pa.StructArray.from_arrays([best, np.ceil(200 * bits.min(axis=1)) / 200, rounded_lengths], cell)
+
+    measured = unseen.select(per_text(unseen, measure, "lang STRING, bits DOUBLE, length DOUBLE").alias("cell"))
+    return measured.select("cell.*").groupBy(*cell).count().toArrow().sort_by([(name, "ascending") for name in cell])
+
+
+def _scatter(lengths: np.ndarray, steady_length: int) -> np.ndarray:
+    return np.sqrt(1 / np.maximum(lengths, 1) + 1 / steady_length)
 
 
 def _quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
