@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rainledger.functions.costly import with_value
-from rainledger.schemas import BOOLEAN, TEXT, struct_of
+from rainledger.schemas import TEXT, struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -16,18 +16,27 @@ def parse_document(body: Column, schema: StructType) -> Column:
     """The body as a struct; null unless it is exactly one JSON object whose declared fields have their types.
 
     `from_json` alone returns the readable part of a damaged document and ignores whatever follows a
-    whole one. Parsing the body inside an envelope that has to close properly exposes both.
+    whole one. So the body is parsed as the middle entry of a list, between two seals. They hold the body's own
+    hash, which no text inside it can forge in order to close the list early.
     """
-    envelope = struct_of(documents=ArrayType(schema), closed=BOOLEAN, fault=TEXT)
-    wrapped = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
+    envelope = struct_of(entries=ArrayType(StructType([*schema, StructField("seal", TEXT)])), fault=TEXT)
 
-    def only_document(parsed: Column) -> Column:
-        intact = parsed["fault"].isNull() & parsed["closed"] & (F.array_size(parsed["documents"]) == 1)
-        return F.when(intact, F.get(parsed["documents"], 0))
+    def between_seals(digest: Column) -> Column:
+        seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"entries":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
 
-    return with_value(F.from_json(wrapped, envelope, _STRICT), only_document)
+        def middle_entry(parsed: Column) -> Column:
+            first, document, last = (F.get(parsed["entries"], place) for place in range(3))
+            return F.when(parsed["fault"].isNull() & (first["seal"] == digest) & (last["seal"] == digest), document)
 
+        return with_value(F.from_json(wrapped, envelope, _STRICT), middle_entry)
 
-def json_number(entry: Column, path: str = "$") -> Column:
-    """The JSON number at `path` of a variant; null for anything else, text that spells a number included."""
-    return F.to_json(F.try_variant_get(entry, path, "variant")).try_cast("double")
+    return with_value(F.xxhash64(body).cast("string"), between_seals)
+
+
+def first_entry(body: Column, entries: Column, path: str) -> Column:
+    """The JSON text of the first of `entries`, the body's list at `path` read as text; null if that is a string.
+
+    Reading a list as text accepts any entry, but drops the quotes that tell the number 1 from the string "1".
+    """
+    return F.when(~F.get_json_object(body, path).startswith('["'), F.get(entries, 0))

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from rainledger.functions.costly import once, with_value
-from rainledger.functions.documents import json_number, parse_document
-from rainledger.schemas import DOUBLE, LIVE_READINGS, POLL_KEY, doubles, struct_of
+from rainledger.functions.documents import first_entry, parse_document
+from rainledger.schemas import DOUBLE, LIVE_READINGS, POLL_KEY, TEXT, doubles, struct_of
 
 FLAT = "flat"
 NESTED = "nested"
@@ -25,8 +25,9 @@ UNUSABLE = "unusable_payload"
 
 _EXTREMES = ("min_temp", "max_temp")
 _DEGREES = struct_of(degrees=DOUBLE)
+_FORECAST_DAY = struct_of(minTemperature=_DEGREES, maxTemperature=_DEGREES)
 # Only today's entry of a list matters, so the entries stay untyped: a damaged later one spoils nothing.
-_DAY_LIST = ArrayType(VariantType())
+_DAY_LIST = ArrayType(TEXT)
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,14 @@ class _Document:
 
 
 def _flat_readings(body: Column) -> dict[str, Column]:
-    current, daily = body["current"], body["daily"]
+    def today(name: str) -> Column:
+        return first_entry(F.col("body"), body["daily"][name], f"$.daily.{name}").try_cast(DOUBLE)
+
+    current = body["current"]
     return {
         "avg_temp": current["temperature_2m"],
-        "min_temp": json_number(F.get(daily["temperature_2m_min"], 0)),
-        "max_temp": json_number(F.get(daily["temperature_2m_max"], 0)),
+        "min_temp": today("temperature_2m_min"),
+        "max_temp": today("temperature_2m_max"),
         "humidity": current["relative_humidity_2m"],
         "dew_point": current["dew_point_2m"],
         "wind_speed": current["wind_speed_10m"],
@@ -60,11 +64,8 @@ def _current_readings(body: Column) -> dict[str, Column]:
 
 
 def _forecast_readings(body: Column) -> dict[str, Column]:
-    today = F.get(body["forecastDays"], 0)
-    return {
-        "min_temp": json_number(today, "$.minTemperature.degrees"),
-        "max_temp": json_number(today, "$.maxTemperature.degrees"),
-    }
+    today = parse_document(first_entry(F.col("body"), body["forecastDays"], "$.forecastDays"), _FORECAST_DAY)
+    return {"min_temp": today["minTemperature"]["degrees"], "max_temp": today["maxTemperature"]["degrees"]}
 
 
 _FLAT_BODY = struct_of(
@@ -120,8 +121,12 @@ def _usable_readings(document: _Document) -> Column:
     def all_or_nothing(body: Column) -> Column:
         readings = document.readings(body)
         absent = F.lit(None).cast(DOUBLE)
-        complete = F.forall(F.array(*readings.values()), F.isnotnull)
-        return F.when(complete, F.struct(*[readings.get(name, absent).alias(name) for name in LIVE_READINGS]))
+        found = F.struct(*[readings.get(name, absent).alias(name) for name in LIVE_READINGS])
+
+        def if_complete(values: Column) -> Column:
+            return F.when(F.forall(F.array(*[values[name] for name in readings]), F.isnotnull), values)
+
+        return with_value(found, if_complete)
 
     return with_value(parse_document(F.col("body"), document.schema), all_or_nothing)
 

@@ -5,6 +5,7 @@ It has ties, nulls, NaN, repeats, long decimals, troublesome names and deliberat
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import date, datetime, timedelta
 
@@ -29,6 +30,8 @@ STATES = ["S1", "S2", "", "Ａ", "\U0001f327"]
 
 _DAY = [date(2024, 3, 9)]
 _SOUND = archive_body("weather", _DAY)
+# Endings that would make whole JSON of a body if it were parsed inside a list.
+_CLOSING_SUFFIXES = ['],"x":[1', '],"closed":true}<html>', ',{"seal":"0"}]}', f'],"entries":[{{}},{_SOUND}']
 UNSOUND_WEATHER = [
     (None, "bad_json"),
     ("", "bad_json"),
@@ -39,6 +42,7 @@ UNSOUND_WEATHER = [
     (_SOUND + _SOUND, "bad_json"),
     (f"{_SOUND},{_SOUND}", "bad_json"),
     (f"[{_SOUND}]", "bad_json"),
+    *[(_SOUND + suffix, "bad_json") for suffix in _CLOSING_SUFFIXES],
     (_SOUND.replace('"', "'"), "bad_json"),
     (_SOUND.replace("1.0]", "1.0,]"), "bad_json"),
     (archive_body("weather", _DAY, precipitation=[NAN, 1]), "bad_json"),
@@ -78,6 +82,8 @@ UNUSABLE_LIVE = [
     ("flat", None),
     ("flat", flat_body()[:-1]),
     ("flat", flat_body() + "x"),
+    *[("flat", flat_body() + suffix) for suffix in _CLOSING_SUFFIXES],
+    ("flat", flat_body(highs="[30.0]")),
     ("flat", flat_body(temperature="25.0")),
     ("flat", flat_body(temperature=NAN)),
     ("flat", flat_body(humidity=None)),
@@ -92,6 +98,7 @@ UNUSABLE_LIVE = [
     ("forecast", forecast_body(high="30")),
     ("forecast", forecast_body(low=[20.0])),
     ("forecast", '{"forecastDays": []}'),
+    ("forecast", json.dumps({"forecastDays": list(map(json.dumps, json.loads(forecast_body())["forecastDays"]))})),
 ]
 
 
@@ -248,4 +255,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "live_payloads": _live(dice),
         "live_locations": _locations(),
         "scored_days": _scores(dice),
+        "gap_payloads": _archive(dice, everyone),
     }

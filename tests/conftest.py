@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 
 import pyarrow.parquet as pq
@@ -12,6 +13,11 @@ from tests.awkward import awkward_tables
 from tests.support import arrow_table, local_session, write_dataset
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return local_session()

@@ -68,3 +68,10 @@ def test_both_providers_give_the_same_snapshot_from_their_first_usable_answers(s
     snapshots = live.live_snapshots(landed(spark, records, copies=2))
     readings = (25.0, 20.0, 30.0, 60.0, 15.0, 8.0, 1010.1)
     assert tuples(snapshots.select("provider", *LIVE_READINGS)) == [("flat", *readings), ("nested", *readings)]
+
+
+def test_a_repeated_key_in_a_later_list_entry_spoils_nothing(spark):
+    later = {"first": 1, "second": 2}
+    answers = {"flat": flat_body(highs=[30.0, later]), "forecast": forecast_body(later=[later])}
+    records = [payload("A", kind, body.replace("second", "first")) for kind, body in answers.items()]
+    assert tuples(live.parse_live(landed(spark, records)).select("usable", "max_temp")) == [(True, 30.0)] * 2
