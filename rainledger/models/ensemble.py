@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.costly import once
 from rainledger.models.parallel import side_by_side
-from rainledger.models.scoring import MAX_NODES, TreeScorer
+from rainledger.models.scoring import MAX_GROVE_NODES, TreeScorer
 from rainledger.operators.features import SEED
 from rainledger.sources.storage import Location, cached, shared_folder
 
@@ -27,18 +27,25 @@ log = logging.getLogger(__name__)
 
 _MANIFEST = "ensemble.json"
 _COLUMNS = {"featuresCol": "feature_vector", "labelCol": "rainfall"}
-# Spark ML seeds a partition's bootstrap with the seed plus the partition number, so seeds must lie far apart.
+# Spark ML seeds a partition's sampling with the seed plus the partition number, so seeds must lie far apart.
 _SEED_STRIDE = 2**32
 _PASSES_PER_CHECKPOINT = 20
+# The share of distinct rows in a bootstrap sample.
+_ROWS_PER_TREE = 1 - 1 / math.e
 
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model on."""
 
 
+class GroveTooLarge(ValueError):
+    """One saved model has too many nodes to be sent to the executors."""
+
+
 class Learner(Protocol):
-    """Settings that say how to fit an ensemble."""
+    """Settings that say how to fit an ensemble, on at least `min_tasks` partitions of at most `rows_per_task`."""
 
+    min_tasks: int
     rows_per_task: int
 
     def estimators(self, n_features: int) -> list[Estimator]:
@@ -49,6 +56,9 @@ class Learner(Protocol):
 class Forest:
     """A random regression forest. Depth and leaf limits bound its size whatever the amount of data.
 
+    Each tree learns from as many distinct rows as a bootstrap sample would hold, but from each only once. Spark ML
+    would count a row that is drawn twice as two of a leaf's `min_leaf_rows`.
+
     Spark ML shuffles a histogram for every node from every partition, so deep trees want few, large
     partitions, and those alone would leave cores idle. Trees are independent, so the forest is grown as
     several groves at once, each on all training rows.
@@ -60,7 +70,8 @@ class Forest:
     max_bins: int = 32
     seed: int = SEED
     n_groves: int = 8
-    rows_per_task: int = 500_000
+    min_tasks: int = 2
+    rows_per_task: int = 250_000
 
     def estimators(self, n_features: int) -> list[Estimator]:
         n_groves = min(self.n_groves, self.n_trees)
@@ -70,6 +81,8 @@ class Forest:
                 numTrees=len(range(grove, self.n_trees, n_groves)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf_rows,
+                bootstrap=False,
+                subsamplingRate=_ROWS_PER_TREE,
                 # The square root rounded down; Spark's own "sqrt" goes up.
                 featureSubsetStrategy=str(math.isqrt(n_features)),
                 maxBins=self.max_bins,
@@ -91,6 +104,7 @@ class Boosting:
     min_leaf_rows: int = 20
     max_bins: int = 64
     seed: int = SEED
+    min_tasks: int = 4
     rows_per_task: int = 100_000
 
     def estimators(self, n_features: int) -> list[Estimator]:
@@ -167,18 +181,17 @@ class Ensemble:
 
     @cached_property
     def _scorer(self) -> TreeScorer:
-        if self.n_nodes > MAX_NODES:
-            raise ValueError(f"{self.n_nodes} nodes are too many to send to every executor; limit the depth")
-        weights = [weight * self._share(member) for member in self.members for weight in member.tree_weights]
+        weights = [[weight * self._share(member) for weight in member.tree_weights] for member in self.members]
         depth = max(member.max_depth for member in self.members)
-        return TreeScorer(self.folder.spark, self.model_paths, weights, depth)
+        return TreeScorer(self.folder.spark, dict(zip(self.model_paths, weights, strict=True)), depth)
 
 
 def fit_ensemble(train: DataFrame, features: Sequence[str], learner: Learner, folder: Location) -> Ensemble:
     """Fit on rows that have `row_no`, the features and `rainfall`, and save the result in a new folder.
 
-    The rows are dealt to partitions by `row_no` and sorted. Every bootstrap therefore draws the same rows
-    on any cluster, and again when a lost partition is recomputed.
+    The rows are dealt to partitions by `row_no` and sorted. Every tree therefore draws the same rows on any
+    cluster, and again when a lost partition is recomputed. A model that could not be applied is refused here,
+    before anything can publish it.
     """
     spark = train.sparkSession
     shared_folder(spark)
@@ -186,13 +199,15 @@ def fit_ensemble(train: DataFrame, features: Sequence[str], learner: Learner, fo
     if n_rows == 0:
         raise NoTrainingRows("there are no complete training rows")
     log.info("fitting %s on %d rows", learner, n_rows)
-    dealt = train.repartition(math.ceil(n_rows / learner.rows_per_task), "row_no")
+    dealt = train.repartition(max(learner.min_tasks, math.ceil(n_rows / learner.rows_per_task)), "row_no")
     assembler = VectorAssembler(inputCols=list(features), outputCol=_COLUMNS["featuresCol"])
     examples = assembler.transform(dealt.sortWithinPartitions(*features, "rainfall")).select(*_COLUMNS.values())
     estimators = {f"trees_{number}": estimator for number, estimator in enumerate(learner.estimators(len(features)))}
 
     def fit_and_save(name: str) -> Member:
         model = estimators[name].fit(examples)
+        if model.totalNumNodes > MAX_GROVE_NODES:
+            raise GroveTooLarge(f"a grove has {model.totalNumNodes} nodes; use more groves or shallower trees")
         model.write().session(spark).save((folder / name).path)
         divisor = model.getNumTrees if isinstance(model, RandomForestRegressionModel) else 1
         weights = [weight / divisor for weight in model.treeWeights]

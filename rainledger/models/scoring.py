@@ -7,17 +7,18 @@ keeps that tree cached, and gives the same predictions many times faster.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.operators.rows import stack
+from rainledger.models.parallel import side_by_side
 
-# A node takes 18 bytes. 150 trees of depth 16 stay below this limit, however many rows they learn from.
-MAX_NODES = 20_000_000
+# The most nodes, of 18 bytes each, in one broadcast. A grove of 38 trees of depth 16 stays below it however many
+# rows it learns from. A forest has no limit, as it may have any number of groves.
+MAX_GROVE_NODES = 5_000_000
 
 # The part of Spark ML's saved tree format that prediction needs. A leaf has -1 for its children.
 _SAVED_NODES = """treeID INT, nodeData STRUCT<id: INT, prediction: DOUBLE, leftChild: INT, rightChild: INT,
@@ -25,23 +26,28 @@ _SAVED_NODES = """treeID INT, nodeData STRUCT<id: INT, prediction: DOUBLE, leftC
 
 
 class TreeScorer:
-    """The weighted sum of saved trees, which are broadcast once."""
+    """The weighted sum of saved trees. Each saved model is collected, broadcast and applied by itself."""
 
-    def __init__(self, spark: SparkSession, model_paths: Sequence[str], weights: Sequence[float], depth: int) -> None:
-        trees = spark.sparkContext.broadcast(list(zip(weights, *_node_arrays(spark, model_paths), strict=True)))
+    def __init__(self, spark: SparkSession, tree_weights: Mapping[str, Sequence[float]], depth: int) -> None:
+        """`tree_weights` maps the path of each saved model to the weights of its trees."""
+
+        def trees_of(path: str) -> list[tuple]:
+            return list(zip(tree_weights[path], *_node_arrays(spark, path), strict=True))
+
+        groves = [spark.sparkContext.broadcast(trees) for trees in side_by_side(spark, trees_of, tree_weights)]
 
         @F.arrow_udf("double")
         def weighted_sum(vectors: pa.Array) -> pa.Array:
             values = vectors.flatten().to_numpy()
             row_starts = vectors.offsets.to_numpy()[:-1].astype(np.intp) - vectors.offsets[0].as_py()
             total = np.zeros(len(vectors))
-            for weight, feature, number, children in trees.value:
-                feature, children = feature.astype(np.intp), children.astype(np.intp).ravel()
-                node = np.zeros(len(vectors), np.intp)
-                for _ in range(depth):
-                    goes_right = values.take(row_starts + feature.take(node)) > number.take(node)
-                    node = children.take(2 * node + goes_right)
-                total += weight * number.take(node)
+            for grove in groves:
+                for weight, feature, number, children in grove.value:
+                    node = np.zeros(len(vectors), np.intp)
+                    for _ in range(depth):
+                        goes_right = values.take(row_starts + feature.take(node)) > number.take(node)
+                        node = children.take(2 * node + goes_right).astype(np.intp)
+                    total += weight * number.take(node)
             return pa.array(total)
 
         self._weighted_sum = weighted_sum
@@ -51,13 +57,10 @@ class TreeScorer:
         return self._weighted_sum(F.array(*[F.col(name).cast("double") for name in features]))
 
 
-def _node_arrays(spark: SparkSession, model_paths: Sequence[str]) -> list[list[np.ndarray]]:
+def _node_arrays(spark: SparkSession, model_path: str) -> list[list[np.ndarray]]:
     """Per tree and node: the feature, the threshold or leaf value, and both children. A leaf is its own child."""
-    saved = stack(
-        spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select(F.lit(n).alias("model"), "treeID", "nodeData.*")
-        for n, path in enumerate(model_paths)
-    )
-    order = ["model", "treeID", "id"]
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{model_path}/data").select("treeID", "nodeData.*")
+    order = ["treeID", "id"]
     nodes = saved.select(
         *order,
         F.greatest("split.featureIndex", F.lit(0)).cast("short").alias("feature"),
@@ -66,6 +69,6 @@ def _node_arrays(spark: SparkSession, model_paths: Sequence[str]) -> list[list[n
         F.greatest("rightChild", "id").alias("right"),
     )
     ordered = nodes.toArrow().sort_by([(name, "ascending") for name in order])
-    node_id, feature, number, left, right = (column.to_numpy() for column in ordered.columns[2:])
+    node_id, feature, number, left, right = (column.to_numpy() for column in ordered.columns[1:])
     later_roots = np.flatnonzero(node_id == 0)[1:]
     return [np.split(array, later_roots) for array in (feature, number, np.column_stack([left, right]))]
