@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
@@ -15,15 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 from rainledger.commands import CHOICES, COMMANDS, OPTION_GROUPS, OPTION_HELP, TABLE_OPTIONS
 from rainledger.plans.result import JobResult
 from rainledger.session import build_session
-from rainledger.sources.tables import Table
+from rainledger.sources.tables import SPLIT_CSV_SETTING, Table
 
-_PRINTED_ROWS = 50
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rainledger", description="Daily station tables and rainfall models.")
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as name=value")
+    parser.add_argument(
+        "--split-csv",
+        action="append_const",
+        dest="conf",
+        const=(SPLIT_CSV_SETTING, "true"),
+        help="read large CSV files with many tasks; no value may then hold a line break",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         _add_options(commands.add_parser(name, help=function.__doc__, description=function.__doc__), function)
@@ -42,7 +50,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         if name in OPTION_GROUPS:
             _add_options(parser, OPTION_GROUPS[name])
         elif value_type is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action="store_true", help=OPTION_HELP.get(name))
         elif value_type is not SparkSession:
             has_default = parameter.default not in (None, parameter.empty)
             parser.add_argument(
@@ -80,7 +88,15 @@ def _finish(outcome: JobResult | StreamingQuery | DataFrame | list[DataFrame]) -
     if isinstance(outcome, JobResult):
         outcome = outcome.report()
     for report in outcome if isinstance(outcome, list) else [outcome]:
-        report.show(_PRINTED_ROWS, truncate=False)
+        _print(report)
+
+
+def _print(report: DataFrame) -> None:
+    """Print every row as tab-separated values, holding one partition at a time, and then an empty line."""
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(report.columns)
+    lines.writerows(report.toLocalIterator())
+    lines.writerow([])
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rainledger import schemas
 from rainledger.functions.weather import RAIN_DAY_MM, VERDICT_MM
 from rainledger.models.ensemble import LEARNERS, Learner
-from rainledger.models.rainfall import RainfallModel
+from rainledger.models.forecast import ForecastModel
+from rainledger.models.rainfall import RainfallModel, feature_importance
 from rainledger.operators.catalog import Mappings
 from rainledger.operators.downloads import ARCHIVE_LAG_DAYS, BACKFILL_END, BACKFILL_START
 from rainledger.operators.features import FEATURE_SETS
 from rainledger.plans import archive, building, downloads, feed, live, modelling, transfer, upkeep, workflows
+from rainledger.plans.result import StationJobResult
 from rainledger.queries.directory import all_queries
 from rainledger.sources.dataset import STANDARD_TABLES
 from rainledger.sources.live import PROVIDERS
@@ -47,6 +50,8 @@ TABLE_OPTIONS = {
     "estimates": (schemas.LIVE_ESTIMATES, "the live estimates and verdicts"),
     "rejects": (schemas.LIVE_REJECTS, "where live responses without an estimate are set aside"),
     "scored": (schemas.SCORED_DAYS, "observed and estimated rainfall per model and day"),
+    "forecasts": (schemas.FORECASTS, "the forecast rainfall per station and day"),
+    "verified": (schemas.VERIFIED_ESTIMATES, "the live estimates beside the rainfall that was recorded later"),
 }
 OPTION_HELP = {name: text for name, (_, text) in TABLE_OPTIONS.items()} | {
     "as_of": "the day to take as today",
@@ -56,6 +61,15 @@ OPTION_HELP = {name: text for name, (_, text) in TABLE_OPTIONS.items()} | {
     "model": "the folder of the saved model",
     "n_trees": "instead of the method's usual number of trees",
     "max_depth": "instead of the method's usual depth limit",
+    "n_groves": "how many parts of a forest are fitted at the same time",
+    "min_tasks": "deal the training rows to at least this many tasks",
+    "rows_per_task": "and give each task at most this many of them",
+    "before": "learn only from rainfall that was recorded before this day",
+    "since": "the first day to forecast",
+    "station_report": "where to store the list of stations (default: beside the output, with _stations added)",
+    "append": "add to the table instead of replacing it",
+    "plain": "write the table without row_no",
+    "partition_by": "comma-separated columns, or station_bucket, by which to put the copy into folders",
     "threshold_mm": "a rain day has more than this many millimetres",
     "verdict_mm": "announce rain above this estimate",
     "checkpoint": "the folder in which the stream records its progress",
@@ -89,9 +103,26 @@ def _daily(enriched: Table | None = None, history: Table | None = None) -> DataF
     return (enriched or history).read()
 
 
-def _learner(method: str = "forest", n_trees: int | None = None, max_depth: int | None = None) -> Learner:
-    changes = {"n_trees": n_trees, "max_depth": max_depth}
-    return LEARNERS[method](**{name: value for name, value in changes.items() if value is not None})
+def _learner(
+    method: str = "forest",
+    n_trees: int | None = None,
+    max_depth: int | None = None,
+    n_groves: int | None = None,
+    min_tasks: int | None = None,
+    rows_per_task: int | None = None,
+) -> Learner:
+    given = {
+        "n_trees": n_trees,
+        "max_depth": max_depth,
+        "n_groves": n_groves,
+        "min_tasks": min_tasks,
+        "rows_per_task": rows_per_task,
+    }
+    changes = {name: value for name, value in given.items() if value is not None}
+    unknown = changes.keys() - {field.name for field in fields(LEARNERS[method])}
+    if unknown:
+        raise ValueError(f"{method} has no setting {', '.join(sorted(unknown))}")
+    return LEARNERS[method](**changes)
 
 
 # Parameters that stand for a group of options, and the function that makes the value from them.
@@ -110,6 +141,17 @@ def command(function: Callable) -> Callable:
     return function
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Store a report that grows with the data, and return where it lies and how many rows it has."""
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.publish(rows)
+    return transfer.whole_table(table).report()
+
+
+def _with_stations(job: StationJobResult, output: Table, station_report: str | None) -> list[DataFrame]:
+    return [job.report(), job.audit(), _stored(job.stations(), station_report or f"{output.path.rstrip('/')}_stations")]
+
+
 @command
 def import_files(spark: SparkSession, table: str, source: str, target: str):
     """Load CSV or Parquet files that lack row_no into a table, numbering the rows in file order."""
@@ -117,10 +159,19 @@ def import_files(spark: SparkSession, table: str, source: str, target: str):
 
 
 @command
-def copy_table(spark: SparkSession, table: str, source: str, target: str, append: bool = False):
+def copy_table(
+    spark: SparkSession,
+    table: str,
+    source: str,
+    target: str,
+    append: bool = False,
+    plain: bool = False,
+    partition_by: str | None = None,
+):
     """Copy a table. A path that ends in .csv is CSV, so this also exports and loads CSV."""
     schema = STANDARD_TABLES[table]
-    return transfer.copy_table(Table(spark, source, schema), Table(spark, target, schema), append)
+    copy = Table(spark, target, schema, partition_by.split(",") if partition_by else ())
+    return transfer.copy_table(Table(spark, source, schema), copy.plain() if plain else copy, append)
 
 
 @command
@@ -169,9 +220,11 @@ def build(
     waves: archive.Waves,
     start: date = BACKFILL_START,
     end: date = BACKFILL_END,
+    station_report: str | None = None,
 ):
     """Append the daily rows of every valid station that earlier runs have not finished."""
-    return building.build_daily(history, mappings, landed, built, start, end, waves)
+    job = building.build_daily(history, mappings, landed, built, start, end, waves)
+    return _with_stations(job, built, station_report)
 
 
 @command
@@ -181,15 +234,30 @@ def fill_cache(built: Table, cache: Table, landed: archive.Archive, waves: archi
 
 
 @command
-def enrich(built: Table, cache: Table, landed: archive.Archive, enriched: Table, waves: archive.Waves):
+def enrich(
+    built: Table, cache: Table, landed: archive.Archive, enriched: Table, waves: archive.Waves, plain: bool = False
+):
     """Add humidity and dew point to the built table and write the training table."""
-    return building.enrich_daily(built, cache, landed, enriched, waves)
+    return building.enrich_daily(built, cache, landed, enriched.plain() if plain else enriched, waves)
 
 
 @command
-def top_up(history: Table, mappings: Mappings, landed: archive.Archive, as_of: date, lag_days: int = ARCHIVE_LAG_DAYS):
+def top_up(
+    history: Table,
+    mappings: Mappings,
+    landed: archive.Archive,
+    as_of: date,
+    lag_days: int = ARCHIVE_LAG_DAYS,
+    station_report: str | None = None,
+):
     """Extend the stored table forward, keeping the previous version as a backup."""
-    return upkeep.top_up_daily(history, mappings, landed, as_of, lag_days)
+    return _with_stations(upkeep.top_up_daily(history, mappings, landed, as_of, lag_days), history, station_report)
+
+
+@command
+def fill_gaps(history: Table, mappings: Mappings, landed: archive.Archive):
+    """Insert landed days that are absent inside the stations' records, keeping a backup."""
+    return upkeep.fill_record_gaps(history, mappings, landed)
 
 
 @command
@@ -199,9 +267,11 @@ def merge(history: Table, built: Table):
 
 
 @command
-def feed_to_enriched(readings: Table, history: Table, mappings: Mappings, enriched: Table):
-    """Turn the hourly feed into a training table, and list the stations left out."""
-    return feed.feed_to_enriched(readings, history, mappings, enriched)
+def feed_to_enriched(
+    readings: Table, history: Table, mappings: Mappings, enriched: Table, station_report: str | None = None
+):
+    """Turn the hourly feed into a training table, and store the list of the stations left out."""
+    return _with_stations(feed.feed_to_enriched(readings, history, mappings, enriched), enriched, station_report)
 
 
 @command
@@ -231,9 +301,22 @@ def importance(spark: SparkSession, model: str):
 
 
 @command
-def score(daily: DataFrame, model: str, model_name: str, scored: Table):
-    """Write a saved model's estimate for every complete daily row."""
-    return modelling.score_daily(daily, model, model_name, scored)
+def score(daily: DataFrame, model: str, model_name: str, scored: Table, append: bool = False):
+    """Write a saved model's estimate for every complete daily row. Append them if stream-metrics reads the table."""
+    return modelling.score_daily(daily, model, model_name, scored, append)
+
+
+@command
+def train_forecast(enriched: Table, model: str, before: date, learner: Learner):
+    """Train and save a model of the next day's rainfall. Give it another folder than the same-day model."""
+    trained = ForecastModel.train(enriched.read(), model, before, learner)
+    return feature_importance(trained.ensemble)
+
+
+@command
+def forecast(enriched: Table, model: str, since: date, forecasts: Table):
+    """Forecast each station's rainfall for the day after each recorded one, with a saved forecast model."""
+    return modelling.forecast_daily(enriched.read(), model, since, forecasts)
 
 
 @command
@@ -251,6 +334,20 @@ def predict(
     return live.predict_live(payloads, locations, model, estimates, rejects, providers, verdict_mm)
 
 
+@command
+def verify_live(
+    payloads: Table,
+    locations: Table,
+    readings: Table,
+    model: str,
+    verified: Table,
+    rejects: Table,
+    threshold_mm: float = RAIN_DAY_MM,
+):
+    """Compare a saved model's live estimates with the rainfall that the hourly feed recorded later."""
+    return live.verify_live(payloads, locations, readings, model, verified, rejects, threshold_mm)
+
+
 @command
 def archive_to_model(
     history: Table, mappings: Mappings, landed: archive.Archive, built: Table, cache: Table, enriched: Table, model: str
@@ -324,6 +421,6 @@ def stream_metrics(spark: SparkSession, scored: Table, metrics: str, run: Stream
 
 @command
 def query(spark: SparkSession, name: str, data: str, output: str | None = None):
-    """Run a ready-made query over a dataset folder, and optionally store its result."""
+    """Run a ready-made query over a dataset folder, and print or store its whole result."""
     rows = all_queries()[name](spark, data)
-    return rows if output is None else Table(spark, output, rows.schema).publish(rows)
+    return rows if output is None else _stored(rows, output)

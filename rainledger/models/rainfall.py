@@ -43,8 +43,8 @@ class RainfallModel:
         Trees, codes, feature order and split are published together, as a new version under `path`.
         """
         with Location(daily.sparkSession, path).new_version() as version:
-            _codes_table(version).append(fit_encoders(daily))
-            codes = _codes_table(version).read()
+            codes_table(version).append(fit_encoders(daily))
+            codes = codes_table(version).read()
             train = model_rows(daily, codes, split).where(~F.col("is_test"))
             ensemble = fit_ensemble(train, features, learner, version)
             (version / _SPLIT_FILE).create(json.dumps(asdict(split)))
@@ -53,11 +53,9 @@ class RainfallModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RainfallModel:
         """The newest model that was saved under `path`."""
-        version = next(Location(spark, path).versions(), None)
-        if version is None:
-            raise FileNotFoundError(f"no saved model at {path}")
+        version = newest_version(spark, path)
         split = Split(**json.loads((version / _SPLIT_FILE).read_text()))
-        return cls(Ensemble.load(version), _codes_table(version).read(), split)
+        return cls(Ensemble.load(version), codes_table(version).read(), split)
 
     def score(self, daily: DataFrame) -> DataFrame:
         """The complete rows with `prediction`, and `is_test` as in training. An unseen label is an error."""
@@ -76,9 +74,14 @@ class RainfallModel:
 
     def feature_importance(self) -> DataFrame:
         """The features by descending importance, ties by name."""
-        ranked = enumerate(self.ensemble.importances().items(), start=1)
-        rows = [(name, self.ensemble.features.index(name) + 1, share, rank) for rank, (name, share) in ranked]
-        return literal_rows(self.codes.sparkSession, rows, _IMPORTANCES)
+        return feature_importance(self.ensemble)
+
+
+def feature_importance(ensemble: Ensemble) -> DataFrame:
+    """The features of any ensemble by descending importance, ties by name."""
+    ranked = enumerate(ensemble.importances().items(), start=1)
+    rows = [(name, ensemble.features.index(name) + 1, share, rank) for rank, (name, share) in ranked]
+    return literal_rows(ensemble.folder.spark, rows, _IMPORTANCES)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -86,5 +89,14 @@ def is_saved(spark: SparkSession, path: str) -> bool:
     return next(Location(spark, path).versions(), None) is not None
 
 
-def _codes_table(version: Location) -> Table:
+def newest_version(spark: SparkSession, path: str) -> Location:
+    """The folder of the newest model that was saved under `path`."""
+    version = next(Location(spark, path).versions(), None)
+    if version is None:
+        raise FileNotFoundError(f"no saved model at {path}")
+    return version
+
+
+def codes_table(version: Location) -> Table:
+    """The label codes that belong to a saved model."""
     return Table(version.spark, (version / "label_codes").path, LABEL_CODES)

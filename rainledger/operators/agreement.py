@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.dates import hour_number, local_date
 from rainledger.functions.exact import exact_difference, exact_mean
+from rainledger.functions.weather import RAIN_DAY_MM, is_rain
 from rainledger.operators.rows import dedupe_first, lookup, row_per_entry
 from rainledger.schemas import DAY_KEY, LIVE_READINGS, POLL_KEY, WEATHER_MEASURES
 from rainledger.sources.live import FLAT
@@ -86,3 +87,27 @@ def source_reconciliation(history: DataFrame, built: DataFrame) -> DataFrame:
 
     pairs = first_rows(built, "candidate", "state").join(first_rows(history, "standard"), DAY_KEY)
     return summarise_differences(pairs, "state", WEATHER_MEASURES)
+
+
+def verify_estimates(estimates: DataFrame, days: DataFrame, threshold: float = RAIN_DAY_MM) -> DataFrame:
+    """Set each live estimate against the rainfall that `daily_readings` has for its place and day.
+
+    A day without rain readings proves nothing, so it is `unverified` rather than dry. Otherwise the `outcome` is
+    `tp`, `fp`, `fn` or `tn`, with rain as the positive.
+    """
+    recorded = days.where(F.col("n_precipitation") > 0).select(*DAY_KEY, "n_precipitation", "rainfall")
+    rained, announced = is_rain(F.col("rainfall"), threshold), is_rain(F.col("prediction"), threshold)
+    outcome = (
+        F.when(F.isnull("rainfall"), "unverified")
+        .when(announced, F.when(rained, "tp").otherwise("fp"))
+        .otherwise(F.when(rained, "fn").otherwise("tn"))
+    )
+    return lookup(estimates.withColumn("date_of_record", local_date("observed_at")), recorded, DAY_KEY, "left").select(
+        "provider",
+        *POLL_KEY,
+        F.coalesce("n_precipitation", F.lit(0)).alias("n_values"),
+        "rainfall",
+        "prediction",
+        (F.col("prediction") - F.col("rainfall")).alias("error_mm"),
+        outcome.alias("outcome"),
+    )

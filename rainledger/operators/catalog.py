@@ -26,6 +26,13 @@ class Mappings:
     stations: DataFrame
     states: DataFrame
 
+    def sizes(self) -> list[Column]:
+        """The numbers of accepted names and states, as columns for a report."""
+        return [
+            self.stations.groupBy().count().scalar().alias("mapped_stations"),
+            self.states.groupBy().count().scalar().alias("mapped_states"),
+        ]
+
 
 def _row_no_if_present(name: str) -> Column:
     return F.when(F.col(name).isNotNull(), F.col("row_no"))
@@ -130,14 +137,39 @@ def catalog_audit(catalog: DataFrame, mappings: Mappings, built: DataFrame) -> D
             F.count_if(status == "done").alias("n_resumed"),
             F.count_if(status == "pending").alias("n_to_fetch"),
         )
-        .select(
-            mappings.stations.groupBy().count().scalar().alias("mapped_stations"),
-            mappings.states.groupBy().count().scalar().alias("mapped_states"),
-            "*",
-        )
+        .select(*mappings.sizes(), "*")
     )
 
 
+def unfinished_stations(stations: DataFrame) -> DataFrame:
+    """Of catalog rows with `rejection` and `is_done`, those that a run should give days to."""
+    return stations.where(F.isnull("rejection") & F.isnotnull("elevation") & ~F.col("is_done"))
+
+
+def station_outcomes(stations: DataFrame, added: DataFrame) -> DataFrame:
+    """What a run did with each station that had this `rejection` and `is_done` before it.
+
+    The `outcome` is the first that applies of the rejection, `done`, `added` and `pending`.
+    """
+    gains = added.groupBy("station_name").agg(F.count("*").alias("added_rows"))
+    progress = F.when(F.col("is_done"), "done").when(F.isnotnull("added_rows"), "added").otherwise("pending")
+    return stations.join(gains, "station_name", "left").select(
+        "station_name",
+        F.coalesce("rejection", progress).alias("outcome"),
+        F.coalesce("added_rows", F.lit(0)).alias("added_rows"),
+    )
+
+
+def run_audit(outcomes: DataFrame, mappings: Mappings) -> DataFrame:
+    """One row: the mapping sizes and the counts of `station_outcomes`, in which a wrong mapping shows at once."""
+    outcome = F.col("outcome")
+    return outcomes.agg(
+        F.count("*").alias("n_found"),
+        F.count_if(outcome.isin("unknown_name", "unknown_state")).alias("n_rejected"),
+        *[F.count_if(outcome == name).alias(f"n_{name}") for name in ("done", "added", "pending")],
+    ).select(*mappings.sizes(), "*")
+
+
 def left_out_stations(readings: DataFrame, catalog: DataFrame, mappings: Mappings) -> DataFrame:
     """The stations of the feed that are not eligible, each with its number of feed rows and a `reason`."""
     names = readings.groupBy("station_name").agg(F.count("*").alias("n_readings"))

@@ -16,9 +16,11 @@ def merge_daily(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert-only merge: one whole row per station-day, stored rows first, then by `row_no`.
 
     The winner keeps its `row_no`, and `source_rank` is 0 if it was stored and 1 if it came with the batch.
+    The result is ordered by station and date. One shuffle by range gives that order and brings repeats together.
     """
     stacked = union_batches(conform(stored, DAILY_HISTORY), conform(batch, DAILY_HISTORY))
-    return dedupe_first(stacked, DAY_KEY, ["source_rank", "row_no"])
+    winners = dedupe_first(stacked.repartitionByRange(*DAY_KEY), DAY_KEY, ["source_rank", "row_no"])
+    return winners.sortWithinPartitions(*DAY_KEY)
 
 
 def _copies_per_day(old: DataFrame, new: DataFrame) -> DataFrame:

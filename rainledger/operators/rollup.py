@@ -61,6 +61,7 @@ def daily_readings(readings: DataFrame) -> DataFrame:
             *named(_weather_measures(copies=F.lit(1)) | _moisture_measures()),
             F.count("relative_humidity_2m").alias("n_humidity"),
             F.count("dew_point_2m").alias("n_dew_point"),
+            F.count("precipitation").alias("n_precipitation"),
         )
     )
 
@@ -75,8 +76,8 @@ def daily_moisture(readings: DataFrame) -> DataFrame:
     return daily_readings(readings).select(*DAY_KEY, *MOISTURE_MEASURES, "n_humidity", "n_dew_point")
 
 
-def payload_days(payloads: DataFrame, kind: str) -> DataFrame:
-    """The daily measures in each archive payload of a kind: one row per payload and day.
+def payload_days(payloads: DataFrame, kind: str, *also: Column) -> DataFrame:
+    """The daily measures, and any further aggregates, in each archive payload of a kind: a row per payload and day.
 
     An unsound payload gives one undated row with its `status` and `body`, so a single parse serves both the
     daily table and the quarantine. Hours are summed in the task that parses them; only days are shuffled.
@@ -91,7 +92,7 @@ def payload_days(payloads: DataFrame, kind: str) -> DataFrame:
         .select("*", positions)
         .withColumns({name: F.get(F.col("hourly")[name], "position") for name in KIND_VARIABLES[kind]})
         .groupBy(*QUARANTINE.names, "date_of_record")
-        .agg(*named(_weather_measures(copies) if kind == WEATHER else _moisture_measures()))
+        .agg(*named(_weather_measures(copies) if kind == WEATHER else _moisture_measures()), *also)
     )
 
 
@@ -100,8 +101,34 @@ def _sound_days(days: DataFrame) -> DataFrame:
 
 
 def first_answers(days: DataFrame) -> DataFrame:
-    """Per station-day of `payload_days`, the measures of the lowest payload that holds the day."""
-    return dedupe_first(_sound_days(days), DAY_KEY, ["payload_id"]).drop("payload_id")
+    """Per station-day of `payload_days`, the id and the measures of the lowest payload that holds the day."""
+    return dedupe_first(_sound_days(days), DAY_KEY, ["payload_id"])
+
+
+def partial_rain_days(payloads: DataFrame) -> DataFrame:
+    """The station-days whose first answer has rain readings for fewer than 24 clock hours.
+
+    Such a day would enter training as dry or too low. The `fuller_` columns describe the earliest of the answers
+    that cover most of the day, if that covers more.
+    """
+    hour = F.when(F.isnotnull("precipitation"), F.hour(F.get("hourly.local_time", "position")))
+    n_hours = F.coalesce(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour))), F.lit(0))
+    answer = F.struct("payload_id", "n_hours", "rainfall")
+    fullest = F.min_by(answer, F.struct(-F.col("n_hours"), "payload_id"))
+    fuller = F.when(F.col("fullest.n_hours") > F.col("first.n_hours"), F.col("fullest"))
+    return (
+        _sound_days(payload_days(payloads, WEATHER, n_hours.alias("n_hours")))
+        .groupBy(*DAY_KEY)
+        .agg(F.min(answer).alias("first"), fullest.alias("fullest"))
+        .where(F.col("first.n_hours") < 24)
+        .select(
+            *DAY_KEY,
+            "first.*",
+            fuller["payload_id"].alias("fuller_payload_id"),
+            fuller["n_hours"].alias("fuller_hours"),
+            fuller["rainfall"].alias("fuller_rainfall"),
+        )
+    )
 
 
 def archive_revisions(days: DataFrame) -> DataFrame:
@@ -125,7 +152,7 @@ def attach_station(days: DataFrame, catalog: DataFrame, where: Column | None = N
     """Make daily-table rows of daily measures by adding station attributes, month and season.
 
     Days of stations outside the catalog are dropped, as are those that fail `where`, which may use any
-    catalog column.
+    catalog column. Days from the archive keep their `payload_id`.
     """
     rows = days.join(catalog.select("station_name", *STATION_ATTRIBUTES, "start_date", "end_date"), "station_name")
     if where is not None:
@@ -138,4 +165,4 @@ def attach_station(days: DataFrame, catalog: DataFrame, where: Column | None = N
         }
     )
     present = set(rows.columns)
-    return rows.select(*[name for name in ENRICHED_COLUMNS if name in present])
+    return rows.select(*[name for name in (*ENRICHED_COLUMNS, "payload_id") if name in present])

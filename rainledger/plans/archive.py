@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.operators.membership import may_be_among
 from rainledger.operators.ranking import number_rows
 from rainledger.operators.rollup import first_answers, payload_days
 from rainledger.operators.rows import spread
@@ -33,14 +34,22 @@ class Archive:
         """Quarantine the unsound payloads among checked rows, each once however often it is met."""
         self.quarantine.append_new(unsound(checked).distinct(), ["payload_id"])
 
+    def parsed_days(self, kind: str, stations: DataFrame | None = None) -> DataFrame:
+        """The `payload_days` of the given stations and of a few others.
+
+        A join would shuffle every body by a skewed key. A filter in the scan lets each be parsed where it is read.
+        """
+        wanted = self.payloads if stations is None else self.payloads.where(may_be_among(stations, "station_name"))
+        return payload_days(spread(wanted), kind)
+
     @contextmanager
     def days(self, kind: str, stations: DataFrame | None = None) -> Iterator[DataFrame]:
-        """The first answer for each station-day, from a single parse. Only the given stations are parsed."""
-        payloads = spread(self.payloads)
-        if stations is not None:
-            payloads = payloads.join(stations.select("station_name"), "station_name", "left_semi")
-        with cached(payload_days(payloads, kind)) as days:
-            self.set_aside(days)
+        """The first answer for each station-day of `parsed_days`, which callers join to their stations.
+
+        The same parse finds those stations' unsound payloads.
+        """
+        with cached(self.parsed_days(kind, stations)) as days:
+            self.set_aside(days if stations is None else days.join(stations, "station_name", "left_semi"))
             yield first_answers(days)
 
 
@@ -62,7 +71,7 @@ class Waves:
     def of(self, stations: DataFrame, landed: DataFrame) -> Iterator[DataFrame]:
         """The stations in waves. Those with landed payloads are dealt out in turn, so every wave has work."""
         if self.count == 1:
-            dealt = staged(stations).withColumn("position", F.lit(0))
+            dealt = stations.withColumn("position", F.lit(0))
         else:
             with_payloads = stations.join(landed.select("station_name").distinct(), "station_name")
             dealt = staged(number_rows(with_payloads, ["station_name"]))
@@ -85,7 +94,8 @@ def append_stations(
     """Append `make_rows(days, stations)` to the output wave by wave, and return what was appended.
 
     A station's days, which the calendar bounds, go to one file. It is therefore saved wholly or not at all,
-    even if the job dies while committing, and "has a stored row" safely means "is finished".
+    even if the job dies while committing, and "has a stored row" safely means "is finished". That also holds
+    for a table partitioned by station or bucket; by season, one task moves a station's files one after another.
     """
     last_old_row_no = output.last_row_no()
     # Spark may drop a repartition by the bare name after a join on it, and then split that join's partitions.

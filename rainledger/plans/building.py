@@ -7,14 +7,22 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from rainledger.operators.catalog import Mappings, eligible_stations, pending_stations
+from rainledger.operators.catalog import (
+    Mappings,
+    run_audit,
+    station_catalog,
+    station_outcomes,
+    unfinished_stations,
+    with_rejection,
+)
 from rainledger.operators.downloads import BACKFILL_END, BACKFILL_START
 from rainledger.operators.moisture import days_within_spans, enrichment_coverage, join_moisture, uncached_stations
 from rainledger.operators.quality import dataset_summary
 from rainledger.operators.rollup import attach_station
 from rainledger.plans.archive import ONE_WAVE, Archive, Waves, append_stations
-from rainledger.plans.result import JobResult
+from rainledger.plans.result import JobResult, StationJobResult
 from rainledger.sources.archive import MOISTURE, WEATHER
+from rainledger.sources.storage import staged
 from rainledger.sources.tables import Table, completed_stations
 
 
@@ -30,21 +38,29 @@ def build_daily(
     start: date = BACKFILL_START,
     end: date = BACKFILL_END,
     waves: Waves = ONE_WAVE,
-) -> JobResult:
+) -> StationJobResult:
     """Append the landed days from `start` to `end` of every eligible station that `built` lacks.
 
     Stations and their attributes come from `history`. A station without a sound payload stays pending, and a
-    rerun appends nothing. The result holds the appended rows and reports on the whole table.
+    rerun appends nothing. The result holds the appended rows, reports on the whole table, and accounts for every
+    station.
     """
-    pending = pending_stations(eligible_stations(history.read(), mappings), completed_stations(built))
+    done = completed_stations(built).withColumn("is_done", F.lit(True))
+    catalog = with_rejection(station_catalog(history.read()), mappings)
+    stations = staged(catalog.join(done, "station_name", "left").fillna({"is_done": False}))
     daily_rows = partial(attach_station, where=F.col("date_of_record").between(F.lit(start), F.lit(end)))
-    appended = append_stations(built, pending, archive, WEATHER, daily_rows, waves)
-    return JobResult(appended, lambda: dataset_summary({built.path: built.read_or_empty()}))
+    appended = append_stations(built, unfinished_stations(stations), archive, WEATHER, daily_rows, waves)
+    return StationJobResult(
+        appended,
+        report=lambda: dataset_summary({built.path: built.read_or_empty()}),
+        stations=lambda: station_outcomes(stations, appended),
+        audit=lambda: run_audit(station_outcomes(stations, appended), mappings),
+    )
 
 
 def fill_moisture_cache(built: Table, cache: Table, archive: Archive, waves: Waves = ONE_WAVE) -> JobResult:
     """Append daily humidity and dew point for every station of `built` that the cache lacks, over its span."""
-    uncached = uncached_stations(built.read(), cache.read_or_empty())
+    uncached = staged(uncached_stations(built.read(), cache.read_or_empty()))
     appended = append_stations(cache, uncached, archive, MOISTURE, days_within_spans, waves)
     return JobResult(appended, lambda: dataset_summary({cache.path: cache.read_or_empty()}))
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.operators.catalog import Mappings, eligible_stations, left_out_stations, station_catalog
+from rainledger.operators.membership import may_be_among
 from rainledger.operators.merging import changed_rows, upsert_outcomes
+from rainledger.operators.quality import dataset_summary
 from rainledger.operators.rollup import attach_station, daily_readings, with_day
 from rainledger.operators.rows import lookup
-from rainledger.plans.result import JobResult
+from rainledger.plans.result import JobResult, StationJobResult
 from rainledger.schemas import DATE, DAY_KEY, DOUBLE, LONG, MOISTURE_MEASURES, TEXT, WEATHER_MEASURES, struct_of
 from rainledger.sources.tables import KeyedTable, Table
 
@@ -24,18 +26,28 @@ def rollup_table(spark: SparkSession, path: str, columns: Sequence[str] = ROLLUP
     return KeyedTable(spark, path, struct_of(station_name=TEXT, date_of_record=DATE, **types), DAY_KEY)
 
 
-def feed_to_enriched(feed: Table, history: Table, mappings: Mappings, enriched: Table) -> JobResult:
-    """Replace `enriched` with the eligible stations' days of the feed, and report the stations left out."""
+def feed_to_enriched(feed: Table, history: Table, mappings: Mappings, enriched: Table) -> StationJobResult:
+    """Replace `enriched` with the eligible stations' days of the feed, and list the stations left out."""
     readings, catalog_rows = feed.read(), history.read()
     rows = enriched.publish(attach_station(daily_readings(readings), eligible_stations(catalog_rows, mappings)))
-    return JobResult(rows, lambda: left_out_stations(readings, station_catalog(catalog_rows), mappings))
+
+    def left_out() -> DataFrame:
+        return left_out_stations(readings, station_catalog(catalog_rows), mappings)
+
+    return StationJobResult(
+        rows,
+        report=lambda: dataset_summary({enriched.path: rows}),
+        stations=left_out,
+        audit=lambda: left_out().groupBy("reason").agg(F.count("*").alias("n_left_out")),
+    )
 
 
 def refresh_days(rollup: KeyedTable, earlier: DataFrame, arrivals: DataFrame) -> None:
     """Recompute the station-days that `arrivals` touch, from them and the earlier readings of those days.
 
     A day is recomputed rather than added to, so applying the same arrivals twice never doubles rainfall.
-    Only files that overlap the arrivals' dates are read, and only days that change are written.
+    Only files that overlap the arrivals' dates are read, only their stations are shuffled, and only days that
+    change are written.
     """
     touched = with_day(arrivals).select(*DAY_KEY)
     first_day, last_day = touched.agg(F.min("date_of_record"), F.max("date_of_record")).first()
@@ -43,9 +55,10 @@ def refresh_days(rollup: KeyedTable, earlier: DataFrame, arrivals: DataFrame) ->
         return
     since, until = F.lit(first_day), F.date_add(F.lit(last_day), 1)
     in_span = (F.col("local_time") >= since.cast("timestamp_ntz")) & (F.col("local_time") < until.cast("timestamp_ntz"))
-    same_days = lookup(with_day(earlier.where(in_span)), touched.distinct(), DAY_KEY, "left_semi")
+    of_stations = may_be_among(arrivals, "station_name")
+    same_days = lookup(with_day(earlier.where(in_span & of_stations)), touched.distinct(), DAY_KEY, "left_semi")
     affected = arrivals.unionByName(same_days.drop("date_of_record"))
-    stored = rollup.read().where((F.col("date_of_record") >= since) & (F.col("date_of_record") < until))
+    stored = rollup.read().where(of_stations & (F.col("date_of_record") >= since) & (F.col("date_of_record") < until))
     rollup.upsert(changed_rows(daily_readings(affected).select(*stored.columns), stored, DAY_KEY))
 
 

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.weather import VERDICT_MM
+from rainledger.functions.statistics import mean_absolute
+from rainledger.functions.weather import RAIN_DAY_MM, VERDICT_MM
 from rainledger.models.rainfall import RainfallModel
+from rainledger.operators.agreement import verify_estimates
+from rainledger.operators.rollup import daily_readings
 from rainledger.operators.rows import spread
 from rainledger.plans.result import JobResult
 from rainledger.schemas import LIVE_ESTIMATES, LIVE_REJECTS
@@ -20,7 +23,7 @@ from rainledger.sources.live import (
     unusable_payloads,
     whole_snapshots,
 )
-from rainledger.sources.storage import cached, staged
+from rainledger.sources.storage import cached, scratch_path, staged
 from rainledger.sources.tables import Table
 
 
@@ -64,3 +67,21 @@ def predict_live(
     with cached(scored.select(*LIVE_ESTIMATES.names, "reason")) as outcomes:
         rows = estimates.publish(set_aside(outcomes, rejects))
     return JobResult(rows, lambda: rows.groupBy("provider", "verdict").count())
+
+
+def verify_live(
+    payloads: Table,
+    locations: Table,
+    feed: Table,
+    model_path: str,
+    verified: Table,
+    rejects: Table,
+    threshold: float = RAIN_DAY_MM,
+) -> JobResult:
+    """Replace `verified` with a saved model's live estimates beside the rainfall that the feed recorded later."""
+    spark = payloads.spark
+    scratch = Table(spark, scratch_path(spark, "estimates"), LIVE_ESTIMATES)
+    estimates = predict_live(payloads, locations, model_path, scratch, rejects).rows
+    rows = verified.publish(verify_estimates(estimates, daily_readings(feed.read()), threshold))
+    figures = [F.count("*").alias("n_estimates"), mean_absolute(F.col("error_mm")).alias("mae")]
+    return JobResult(rows, lambda: rows.groupBy("provider", "outcome").agg(*figures))

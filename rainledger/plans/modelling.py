@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.statistics import mean_absolute, root_mean_square
 from rainledger.functions.weather import RAIN_DAY_MM
 from rainledger.models.ensemble import DEFAULT_FOREST, Learner
+from rainledger.models.forecast import ForecastModel
 from rainledger.models.rainfall import RainfallModel
 from rainledger.operators.features import FULL_FEATURES
 from rainledger.operators.metrics import amount_metrics, measure, r2_gap, rain_day_metrics
 from rainledger.plans.result import JobResult
+from rainledger.sources.storage import staged
 from rainledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -41,8 +45,33 @@ def evaluate_model(daily: DataFrame, model_path: str, threshold: float = RAIN_DA
     return quality_report(RainfallModel.load(daily.sparkSession, model_path), daily, threshold)
 
 
-def score_daily(daily: DataFrame, model_path: str, model_name: str, scored: Table) -> JobResult:
-    """Replace `scored` with a saved model's estimate for every complete row, in the form that metrics read."""
+def score_daily(daily: DataFrame, model_path: str, model_name: str, scored: Table, append: bool = False) -> JobResult:
+    """Replace `scored` with a saved model's estimate for every complete row, in the form that metrics read.
+
+    With `append` the table is a log that a stream can follow: it gains the rows that it lacks for this model name.
+    """
     model = RainfallModel.load(daily.sparkSession, model_path)
-    rows = scored.publish(model.score(daily).withColumn("model_name", F.lit(model_name)))
+    estimates = model.score(daily).withColumn("model_name", F.lit(model_name)).select(*scored.schema.names)
+    if append:
+        scored.append_new(staged(estimates), ["model_name", "row_no", "station_name", "date_of_record"])
+    else:
+        scored.publish(estimates)
+    rows = scored.read_or_empty()
     return JobResult(rows, lambda: measure(rows, amount_metrics(), ["model_name"]))
+
+
+def forecast_daily(daily: DataFrame, model_path: str, since: date, forecasts: Table) -> JobResult:
+    """Replace `forecasts` with a saved forecast model's rainfall for the days from `since` on. Nothing is refitted.
+
+    The report measures the days whose rainfall is known by now, beside the error of repeating the day before.
+    """
+    rows = forecasts.publish(ForecastModel.load(daily.sparkSession, model_path).forecast(daily, since))
+    error = F.col("prediction") - F.col("rainfall")
+    figures = [
+        F.count("*").alias("n_forecasts"),
+        F.count("rainfall").alias("n_known"),
+        mean_absolute(error).alias("mae"),
+        root_mean_square(error).alias("rmse"),
+        root_mean_square(F.col("previous_rainfall") - F.col("rainfall")).alias("persistence_rmse"),
+    ]
+    return JobResult(rows, lambda: rows.agg(*figures))

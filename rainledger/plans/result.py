@@ -14,3 +14,11 @@ class JobResult:
 
     rows: DataFrame
     report: Callable[[], DataFrame]
+
+
+@dataclass(frozen=True)
+class StationJobResult(JobResult):
+    """Also accounts for stations: `stations` has a row for each, and `audit` counts them."""
+
+    stations: Callable[[], DataFrame]
+    audit: Callable[[], DataFrame]

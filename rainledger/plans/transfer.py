@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rainledger.plans.result import JobResult
-from rainledger.sources.storage import staged
+from rainledger.sources.numbering import numbered_in_file_order
 from rainledger.sources.tables import Table
 
 
 def copy_table(source: Table, target: Table, append: bool = False) -> JobResult:
-    """Replace the target with the source's rows, or add them to it. Each path's suffix decides its format."""
+    """Replace the target with the source's rows, or add them to it. Each path's suffix decides its format.
+
+    Where the source's row numbers are lost, as in a `plain` target, the files and lines keep their order.
+    """
     source.check_columns()
+    rows = source.read()
+    if "row_no" in rows.columns and (append or "row_no" not in target.schema.names):
+        rows = rows.orderBy("row_no").drop("row_no")
     if append:
-        target.append(source.read().drop("row_no"))
+        target.append(rows)
     else:
-        target.publish(source.read())
-    return _whole(target)
+        target.publish(rows)
+    return whole_table(target)
 
 
 def import_files(path: str, target: Table) -> JobResult:
@@ -25,14 +30,13 @@ def import_files(path: str, target: Table) -> JobResult:
 
     Rows are numbered by file name and then by their place in the file, which makes "first" well defined.
     """
-    source = Table(target.spark, path, StructType([field for field in target.schema if field.name != "row_no"]))
+    source = Table(target.spark, path, target.schema).plain()
     source.check_columns()
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = staged(source.read().withColumn("place", place))
-    target.publish(placed.orderBy("place"))
-    return _whole(target)
+    target.publish(numbered_in_file_order(source.read()))
+    return whole_table(target)
 
 
-def _whole(table: Table) -> JobResult:
+def whole_table(table: Table) -> JobResult:
+    """A table's rows, with a report of where they lie and how many they are."""
     rows = table.read()
     return JobResult(rows, lambda: rows.agg(F.lit(table.current_path()).alias("path"), F.count("*").alias("n_rows")))

@@ -10,17 +10,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.catalog import Mappings, eligible_stations, station_spans
+from rainledger.functions.statistics import total
+from rainledger.operators.catalog import (
+    Mappings,
+    eligible_stations,
+    run_audit,
+    station_catalog,
+    station_outcomes,
+    unfinished_stations,
+    with_rejection,
+)
 from rainledger.operators.downloads import ARCHIVE_LAG_DAYS, last_final_day
 from rainledger.operators.merging import merge_audit, merge_daily
 from rainledger.operators.rollup import attach_station
-from rainledger.operators.rows import dedupe_first, literal_rows, sort_daily
+from rainledger.operators.rows import dedupe_first, literal_rows
+from rainledger.operators.series import record_gaps
 from rainledger.plans.archive import Archive
-from rainledger.plans.result import JobResult
+from rainledger.plans.result import JobResult, StationJobResult
 from rainledger.schemas import BOOLEAN, DATE, DAY_KEY, INT, LONG, struct_of
 from rainledger.sources.archive import WEATHER
+from rainledger.sources.numbering import row_no_after
 from rainledger.sources.storage import staged
-from rainledger.sources.tables import Table, row_no_after
+from rainledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +45,36 @@ class _Run(NamedTuple):
     published: bool
 
 
-_RUN_REPORT = struct_of(run_no=INT, as_of=DATE, **dict.fromkeys(_Run._fields[:-1], LONG), published=BOOLEAN)
+_RUN_COLUMNS = {**dict.fromkeys(_Run._fields, LONG), "published": BOOLEAN}
+
+
+class _Insertions:
+    """Adds days to the stored table, once or several times in a row, and keeps track of its size."""
+
+    def __init__(self, history: Table) -> None:
+        self._history = history
+        self._n_rows, self._last_row_no = self._extent()
+        self._last_old_row_no = self._last_row_no
+
+    def insert(self, new: DataFrame) -> _Run:
+        """Publish the table together with days that it lacks; without any, write nothing."""
+        old_rows = self._n_rows
+        added_rows, added_stations = new.agg(F.count("*"), F.count_distinct("station_name")).first()
+        if added_rows > 0:
+            merged = merge_daily(self._history.read(), new.withColumn("row_no", F.lit(None)))
+            self._history.publish(merged.withColumn("row_no", F.coalesce("row_no", row_no_after(self._last_row_no))))
+            self._n_rows, self._last_row_no = self._extent()
+        removed_rows = old_rows + added_rows - self._n_rows
+        return _Run(old_rows, added_rows, added_stations, removed_rows, self._n_rows, published=added_rows > 0)
+
+    def rows(self) -> DataFrame:
+        """One row per station-day, `is_new` if it was inserted here."""
+        stored = self._history.read()
+        distinct = stored if self._last_row_no > self._last_old_row_no else dedupe_first(stored, DAY_KEY)
+        return distinct.withColumn("is_new", F.col("row_no") > self._last_old_row_no)
+
+    def _extent(self) -> tuple[int, int]:
+        return self._history.read().agg(F.count("*"), F.coalesce(F.max("row_no"), F.lit(0))).first()
 
 
 def top_up_daily(
@@ -43,46 +83,59 @@ def top_up_daily(
     archive: Archive,
     as_of: date | Sequence[date],
     lag_days: int = ARCHIVE_LAG_DAYS,
-) -> JobResult:
+) -> StationJobResult:
     """Extend every eligible station from its last stored day to `lag_days` before `as_of`.
 
     Stored values never change and earlier gaps stay open, but repeated station-days are dropped. When no day
     is new, nothing is written. Several dates catch up on missed runs: each run works on the version that the
     one before left, and they share one parse of the payloads.
 
-    The result holds one row per station-day, `is_new` if this call added it, and reports one row per run.
+    The result holds one row per station-day, `is_new` if this call added it. It reports one row per run, and
+    accounts for every station.
     """
     run_dates = [as_of] if isinstance(as_of, date) else list(as_of)
-    newest_day = F.lit(last_final_day(max(run_dates), lag_days))
-    last_old_row_no = history.last_row_no()
-    behind = staged(eligible_stations(history.read(), mappings).where(F.col("end_date") < newest_day))
+    day, newest_day = F.col("date_of_record"), F.lit(last_final_day(max(run_dates), lag_days))
+    catalog = with_rejection(station_catalog(history.read()), mappings)
+    stations = staged(catalog.withColumn("is_done", (F.col("end_date") >= newest_day).eqNullSafe(True)))
+    behind = unfinished_stations(stations)
     with archive.days(WEATHER, behind) as days:
-        is_wanted = F.col("date_of_record").between(F.date_add("end_date", 1), newest_day)
-        landed = staged(attach_station(days, behind, is_wanted))
+        landed = staged(attach_station(days, behind, day.between(F.date_add("end_date", 1), newest_day)))
 
-    runs = []
+    insertions, left, runs = _Insertions(history), landed, []
     for run_no, run_date in enumerate(run_dates, start=1):
-        run = _extend(history, landed.where(F.col("date_of_record") <= F.lit(last_final_day(run_date, lag_days))))
+        is_final = day <= F.lit(last_final_day(run_date, lag_days))
+        run, left = insertions.insert(left.where(is_final)), left.where(~is_final)
         log.info("top-up as of %s: %s", run_date, run._asdict())
         runs.append((run_no, run_date, *run))
 
-    current = history.read() if any(run[-1] for run in runs) else dedupe_first(history.read(), DAY_KEY)
-    rows = current.withColumn("is_new", F.col("row_no") > last_old_row_no)
-    return JobResult(rows, lambda: literal_rows(history.spark, runs, _RUN_REPORT))
+    return StationJobResult(
+        insertions.rows(),
+        report=lambda: literal_rows(history.spark, runs, struct_of(run_no=INT, as_of=DATE, **_RUN_COLUMNS)),
+        stations=lambda: station_outcomes(stations, landed),
+        audit=lambda: run_audit(station_outcomes(stations, landed), mappings),
+    )
+
+
+def fill_record_gaps(history: Table, mappings: Mappings, archive: Archive) -> JobResult:
+    """Insert the landed days that are absent between an eligible station's first and last stored day.
+
+    A top-up only looks forward, so it never closes these gaps. Stored days are not replaced or completed, no
+    record grows at its ends, and when no day is new, nothing is written. The result holds one row per
+    station-day, `is_new` if it was inserted, and reports the row counts and the `absent_days` that remain.
+    """
+    stations = staged(eligible_stations(history.read(), mappings))
+    inside_record = F.col("date_of_record").between(F.col("start_date"), F.col("end_date"))
+    with archive.days(WEATHER, stations) as days:
+        landed = staged(attach_station(days, stations, inside_record))
+    insertions = _Insertions(history)
+    run = insertions.insert(staged(history.absent(landed, DAY_KEY)))
+    rows = insertions.rows()
 
+    def report() -> DataFrame:
+        counts = literal_rows(history.spark, [run], struct_of(**_RUN_COLUMNS))
+        return counts.withColumn("absent_days", record_gaps(rows).agg(total("n_days")).scalar())
 
-def _extend(history: Table, landed: DataFrame) -> _Run:
-    """Publish the table together with the landed days that follow each station's last stored one."""
-    stored = history.read()
-    record_ends = station_spans(stored).select("station_name", "end_date")
-    new = landed.join(record_ends, "station_name").where(F.col("date_of_record") > F.col("end_date"))
-    old_rows, last_row_no = stored.agg(F.count("*"), F.max("row_no")).first()
-    added_rows, added_stations = new.agg(F.count("*"), F.count_distinct("station_name")).first()
-    if added_rows == 0:
-        return _Run(old_rows, 0, 0, 0, old_rows, published=False)
-    merged = sort_daily(merge_daily(stored, new.withColumn("row_no", F.lit(None))))
-    total_rows = history.publish(merged.withColumn("row_no", F.coalesce("row_no", row_no_after(last_row_no)))).count()
-    return _Run(old_rows, added_rows, added_stations, old_rows + added_rows - total_rows, total_rows, published=True)
+    return JobResult(rows, report)
 
 
 def merge_into(history: Table, batch: Table) -> JobResult:
@@ -93,7 +146,7 @@ def merge_into(history: Table, batch: Table) -> JobResult:
     stored, incoming = history.read(), batch.read()
     last_old_row_no = history.last_row_no()
     shift = last_old_row_no + 1 - (incoming.agg(F.min("row_no")).first()[0] or 0)
-    merged = history.publish(sort_daily(merge_daily(stored, incoming.withColumn("row_no", F.col("row_no") + shift))))
+    merged = history.publish(merge_daily(stored, incoming.withColumn("row_no", F.col("row_no") + shift)))
     from_batch = F.col("row_no") > last_old_row_no
     source_row_no = F.col("row_no") - F.when(from_batch, shift).otherwise(0)
     rows = merged.withColumns({"from_batch": from_batch, "source_row_no": source_row_no})

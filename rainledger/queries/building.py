@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.exact import exact_sum
 from rainledger.operators import moisture
-from rainledger.plans import building, feed
+from rainledger.plans import building, feed, transfer
 from rainledger.plans.archive import Archive, Waves
-from rainledger.schemas import DAILY_ENRICHED
+from rainledger.schemas import DAILY_ENRICHED, DAILY_FETCHED, MOISTURE_CACHE
 from rainledger.sources.dataset import Dataset
 
 
@@ -60,6 +60,16 @@ def enrich_daily(spark: SparkSession, folder: str) -> DataFrame:
     return building.enrich_daily(data.table("daily_fetched"), cache, landed_archive(data), enriched).rows
 
 
+def enrich_plain_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table as plain CSV, enriched from plain CSV exports of the built table and the cache."""
+    data = Dataset(spark, folder)
+    built, cache = data.output("built.csv", DAILY_FETCHED), data.output("cache.csv", MOISTURE_CACHE)
+    transfer.copy_table(data.table("daily_fetched"), built.plain())
+    transfer.copy_table(data.table("moisture_cache"), cache.plain())
+    enriched = data.output("enriched.csv", DAILY_ENRICHED).plain()
+    return building.enrich_daily(built, cache, landed_archive(data), enriched).rows
+
+
 def join_moisture(spark: SparkSession, folder: str) -> DataFrame:
     """The built table enriched from the cache as it stands, without looking at landed responses."""
     data = Dataset(spark, folder)

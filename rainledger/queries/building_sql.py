@@ -34,6 +34,12 @@ FROM {FETCHED} base
 LEFT JOIN (SELECT * FROM {first_per_day(CACHE)} UNION ALL BY NAME {FILL_MOISTURE_CACHE})
     USING (station_name, date_of_record)"""
 
+ENRICH_PLAIN_CSV = f"""
+SELECT * EXCLUDE (row_no) REPLACE (nullif(month, '') AS month, nullif(season, '') AS season,
+    nullif(station_name, '') AS station_name, nullif(state, '') AS state, nullif(district, '') AS district,
+    if(station_name = '', NULL, humidity) AS humidity, if(station_name = '', NULL, dew_point) AS dew_point)
+FROM ({ENRICH_DAILY})"""
+
 JOIN_MOISTURE = f"""
 SELECT base.*, humidity, dew_point
 FROM {FETCHED} base LEFT JOIN {first_per_day(CACHE)} USING (station_name, date_of_record)"""

@@ -10,7 +10,7 @@ from rainledger.operators.rows import spread
 from rainledger.plans import live
 from rainledger.queries.features import fit_encoders
 from rainledger.queries.models import saved_model_path
-from rainledger.schemas import LIVE_ESTIMATES, LIVE_READINGS, POLL_KEY
+from rainledger.schemas import LIVE_ESTIMATES, LIVE_READINGS, POLL_KEY, VERIFIED_ESTIMATES
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.live import FLAT, NESTED, live_snapshots
 from rainledger.sources.tables import Table
@@ -83,3 +83,16 @@ def predict_live_flat(spark: SparkSession, folder: str) -> DataFrame:
 def predict_live_nested(spark: SparkSession, folder: str) -> DataFrame:
     """Today's estimated rainfall and a verdict for every poll of the nested provider."""
     return _estimates(Dataset(spark, folder), NESTED)
+
+
+def verify_live_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live estimate of both providers beside the rainfall that the feed records for its place and day."""
+    data = Dataset(spark, folder)
+    return live.verify_live(
+        data.table("live_payloads"),
+        data.table("live_locations"),
+        data.table("hourly_readings"),
+        saved_model_path(data),
+        data.output("verified", VERIFIED_ESTIMATES),
+        data.rejects(),
+    ).rows

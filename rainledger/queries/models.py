@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.weather import RAIN_DAY_MM
 from rainledger.models import studies
-from rainledger.models.ensemble import Boosting
+from rainledger.models.ensemble import Boosting, NoTrainingRows
+from rainledger.models.forecast import ForecastModel, day_pairs
 from rainledger.models.rainfall import RainfallModel, is_saved
 from rainledger.operators.features import LEGACY_FEATURES
 from rainledger.operators.metrics import amount_metrics, measure, rain_day_metrics
+from rainledger.operators.rows import conform
 from rainledger.plans import modelling, workflows
 from rainledger.queries import AS_OF
 from rainledger.queries.building import landed_archive
-from rainledger.schemas import DAILY_ENRICHED, SCORED_DAYS
+from rainledger.schemas import DAILY_ENRICHED, FORECASTS, SCORED_DAYS
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.storage import scratch_folder
 
@@ -101,6 +103,21 @@ def score_daily(spark: SparkSession, folder: str) -> DataFrame:
     return job.rows.drop("model_name")
 
 
+def forecast_next_day(spark: SparkSession, folder: str, since: date = studies.FIRST_TEST_DAY) -> DataFrame:
+    """Each station's rainfall forecast one day ahead, by a forest that has seen only the rainfall before `since`.
+
+    If there is no such rainfall to learn from, the days are listed without a prediction.
+    """
+    data = Dataset(spark, folder)
+    daily, model_path = data.read("daily_enriched"), data.scratch("forecast_model")
+    try:
+        ForecastModel.train(daily, model_path, before=since)
+    except NoTrainingRows:
+        wanted = day_pairs(daily).where(F.col("forecast_date") >= F.lit(since))
+        return conform(wanted.withColumn("prediction", F.lit(None)), FORECASTS)
+    return modelling.forecast_daily(daily, model_path, since, data.output("forecasts", FORECASTS)).rows
+
+
 def archive_to_model(spark: SparkSession, folder: str) -> DataFrame:
     """Build, enrich, train and evaluate in one go."""
     data = Dataset(spark, folder)

@@ -30,6 +30,11 @@ def archive_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.archive_revisions(rollup.payload_days(payloads, WEATHER))
 
 
+def partial_rain_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive days whose rainfall is summed from fewer than 24 hours, and any answer that covers more."""
+    return rollup.partial_rain_days(spread(Dataset(spark, folder).read("archive_payloads")))
+
+
 def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's temperature, wind, pressure and rainfall per station and local day."""
     return rollup.daily_weather(Dataset(spark, folder).read("hourly_readings"))

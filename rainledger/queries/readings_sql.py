@@ -1,6 +1,13 @@
 """What the queries in `readings` return, in DuckDB SQL."""
 
-from rainledger.queries.shared_sql import ARCHIVE_HOURS, PAYLOAD_STATUSES, WEATHER_MEASURES, feed_days, payload_days
+from rainledger.queries.shared_sql import (
+    ARCHIVE_HOURS,
+    PAYLOAD_STATUSES,
+    WEATHER_MEASURES,
+    feed_days,
+    first_per_day,
+    payload_days,
+)
 
 VALIDATE_PAYLOADS = f"""
 SELECT payload_id, station_name, kind, status, count(*) AS n_landed,
@@ -18,6 +25,19 @@ SELECT station_name, date_of_record, count(*) AS n_payloads,
 FROM {payload_days("weather")}
 GROUP BY station_name, date_of_record HAVING count(*) > 1"""
 
+PARTIAL_RAIN_DAYS = f"""
+WITH coverage AS (
+    SELECT payload_id, local_time::DATE AS date_of_record,
+        count(DISTINCT hour(local_time)) FILTER (precipitation IS NOT NULL)::INT AS n_hours
+    FROM {ARCHIVE_HOURS} GROUP BY 1, 2),
+answers AS (FROM {payload_days("weather")} JOIN coverage USING (payload_id, date_of_record))
+SELECT used.station_name, used.date_of_record, used.payload_id, used.n_hours, used.rainfall,
+    fuller.payload_id AS fuller_payload_id, fuller.n_hours AS fuller_hours, fuller.rainfall AS fuller_rainfall
+FROM {first_per_day("answers", "payload_id")} used
+LEFT JOIN {first_per_day("answers", "n_hours DESC, payload_id")} fuller ON fuller.station_name = used.station_name
+    AND fuller.date_of_record = used.date_of_record AND fuller.n_hours > used.n_hours
+WHERE used.n_hours < 24"""
+
 DAILY_WEATHER = f"SELECT station_name, date_of_record, n_readings, {WEATHER_MEASURES} FROM {feed_days()}"
 
 DAILY_MOISTURE = f"""

@@ -88,6 +88,8 @@ def catalog(rows: str) -> str:
 CATALOG = catalog(HISTORY)
 VALID_STATIONS = f"""(SELECT * FROM {CATALOG}
     WHERE station_name IN (SELECT original FROM station_mapping) AND state IN (SELECT original FROM state_mapping))"""
+REJECTIONS = """WHEN station_name NOT IN (SELECT original FROM station_mapping) THEN 'unknown_name'
+    WHEN state IS NULL OR state NOT IN (SELECT original FROM state_mapping) THEN 'unknown_state'"""
 
 
 def labelled(days: str, condition: str, extra_columns: str = "") -> str:
@@ -102,7 +104,8 @@ def feed_days(condition: str = "true") -> str:
     """The daily rollup of the feed rows that meet the condition."""
     return f"""(SELECT station_name, local_time::DATE AS date_of_record, count(*) AS n_readings,
             {WEATHER_AGGREGATES}, {MOISTURE_AGGREGATES},
-            count(relative_humidity_2m) AS n_humidity, count(dew_point_2m) AS n_dew_point
+            count(relative_humidity_2m) AS n_humidity, count(dew_point_2m) AS n_dew_point,
+            count(precipitation) AS n_precipitation
         FROM (SELECT * FROM {READINGS} WHERE {condition}
               QUALIFY row_number() OVER (PARTITION BY station_name, local_time ORDER BY reading_id DESC) = 1)
         GROUP BY 1, 2)"""
@@ -158,6 +161,7 @@ def payload_days(kind: str) -> str:
 
 
 WEATHER_DAYS = first_per_day(payload_days("weather"), "payload_id")
+GAP_DAYS = WEATHER_DAYS.replace("archive_payloads", "gap_payloads")
 MOISTURE_DAYS = first_per_day(payload_days("moisture"), "payload_id")
 
 

@@ -6,14 +6,13 @@ from rainledger.queries.shared_sql import (
     FETCHED,
     HISTORY,
     LOCATIONS,
+    REJECTIONS,
     VALID_STATIONS,
     catalog,
     complete,
 )
 
 _IS_BUILT = "station_name IN (SELECT station_name FROM daily_fetched)"
-_REJECTIONS = """WHEN station_name NOT IN (SELECT original FROM station_mapping) THEN 'unknown_name'
-    WHEN state IS NULL OR state NOT IN (SELECT original FROM state_mapping) THEN 'unknown_state'"""
 _WEATHER_REQUEST = "'temperature_2m,pressure_msl,wind_speed_10m,precipitation' AS hourly, 'auto' AS timezone"
 _HAVERSINE_KM = """2 * 6371 * asin(sqrt(least(1, greatest(0, pow(sin(radians(there.latitude - here.latitude) / 2), 2)
     + cos(radians(here.latitude)) * cos(radians(there.latitude))
@@ -26,7 +25,7 @@ RESUMED_STATIONS = f"SELECT * FROM {VALID_STATIONS} WHERE {_IS_BUILT}"
 
 STATION_STATUS = f"""
 SELECT station_name, state,
-    CASE WHEN n_rows IS NULL THEN 'orphan' {_REJECTIONS} WHEN saved IS NULL THEN 'pending' ELSE 'done' END AS status,
+    CASE WHEN n_rows IS NULL THEN 'orphan' {REJECTIONS} WHEN saved IS NULL THEN 'pending' ELSE 'done' END AS status,
     coalesce(saved, 0) AS saved_rows
 FROM {CATALOG} FULL JOIN (SELECT station_name, count(*) AS saved FROM daily_fetched GROUP BY 1) USING (station_name)"""
 
@@ -41,7 +40,7 @@ FROM {VALID_STATIONS}"""
 
 FEED_STATIONS_LEFT_OUT = f"""
 SELECT station_name, n_readings,
-    CASE WHEN n_rows IS NULL THEN 'not_in_catalog' {_REJECTIONS}
+    CASE WHEN n_rows IS NULL THEN 'not_in_catalog' {REJECTIONS}
         WHEN elevation IS NULL THEN 'no_elevation' END AS reason
 FROM (SELECT station_name, count(*) AS n_readings FROM hourly_readings GROUP BY 1)
 LEFT JOIN {CATALOG} USING (station_name)

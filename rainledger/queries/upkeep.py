@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rainledger.operators import merging
 from rainledger.operators.rollup import daily_weather
-from rainledger.operators.rows import dedupe_first, sort_daily
-from rainledger.plans import feed, upkeep
+from rainledger.operators.rows import dedupe_first, sort_daily, stack
+from rainledger.plans import building, feed, upkeep
+from rainledger.plans.archive import Archive
 from rainledger.queries import AS_OF
 from rainledger.queries.building import landed_archive
 from rainledger.schemas import DAILY_COLUMNS, DAILY_HISTORY, DAY_KEY, WEATHER_MEASURES
@@ -34,6 +35,25 @@ def top_up_weekly(spark: SparkSession, folder: str, as_of: date = AS_OF, n_weeks
     return upkeep.top_up_daily(history, data.mappings(), landed_archive(data), run_dates).report()
 
 
+def fill_record_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table with the landed days that fill gaps inside its records, marked `is_new`."""
+    data = Dataset(spark, folder)
+    landed = Archive(data.read("gap_payloads"), data.quarantine())
+    return upkeep.fill_record_gaps(data.working_copy("daily_history"), data.mappings(), landed).rows.drop("row_no")
+
+
+def station_run_report(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """What a build and a top-up each do with every station: reject it, skip it, add days or leave it pending."""
+    data = Dataset(spark, folder)
+    mappings, landed = data.mappings(), landed_archive(data)
+    built, history = data.working_copy("daily_fetched"), data.working_copy("daily_history")
+    jobs = {
+        "build": building.build_daily(history, mappings, landed, built),
+        "top_up": upkeep.top_up_daily(history, mappings, landed, as_of),
+    }
+    return stack(job.stations().select(F.lit(name).alias("job_name"), "*") for name, job in jobs.items())
+
+
 def publish_with_backup(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Per station, what the backup and the new version hold once the topped-up table is published."""
     data = Dataset(spark, folder)

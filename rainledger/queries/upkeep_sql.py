@@ -1,14 +1,19 @@
 """What the queries in `upkeep` return, in DuckDB SQL."""
 
+from rainledger.queries.building_sql import BUILD_DAILY
 from rainledger.queries.shared_sql import (
+    CATALOG,
     FETCHED,
+    GAP_DAYS,
     HISTORY,
+    REJECTIONS,
     WEATHER_DAYS,
     WEATHER_MEASURES,
     feed_days,
     first_per_day,
     labelled,
 )
+from rainledger.queries.stations_sql import PLAN_GAP_REFETCH
 
 _NEW_DAYS = labelled(WEATHER_DAYS, "date_of_record > end_date AND date_of_record <= DATE '2025-02-08'")
 
@@ -18,6 +23,26 @@ TOP_UP_DAILY = f"""
 SELECT * EXCLUDE (row_no), false AS is_new FROM ({DEDUPE_DAILY})
 UNION ALL SELECT *, true FROM {_NEW_DAYS}"""
 
+_DAYS_IN_GAPS = f"""(SELECT days.* FROM {GAP_DAYS} days JOIN ({PLAN_GAP_REFETCH}) gaps
+    ON days.station_name = gaps.station_name AND date_of_record BETWEEN gaps.start_date AND gaps.end_date)"""
+
+FILL_RECORD_GAPS = f"""
+SELECT * EXCLUDE (row_no), false AS is_new FROM ({DEDUPE_DAILY})
+UNION ALL SELECT *, true FROM {labelled(_DAYS_IN_GAPS, "true")}"""
+
+
+def _station_outcomes(job_name: str, is_done: str, added: str) -> str:
+    return f"""SELECT '{job_name}' AS job_name, station_name,
+            CASE {REJECTIONS} WHEN {is_done} THEN 'done' WHEN n_added > 0 THEN 'added' ELSE 'pending' END AS outcome,
+            coalesce(n_added, 0) AS added_rows
+        FROM {CATALOG}
+        LEFT JOIN (SELECT station_name, count(*) AS n_added FROM {added} GROUP BY 1) USING (station_name)"""
+
+
+STATION_RUN_REPORT = f"""
+{_station_outcomes("build", "station_name IN (SELECT station_name FROM daily_fetched)", f"({BUILD_DAILY})")}
+UNION ALL {_station_outcomes("top_up", "end_date >= DATE '2025-02-08'", _NEW_DAYS)}"""
+
 TOP_UP_WEEKLY = f"""
 WITH runs(run_no, previous, as_of) AS (VALUES
     (1, DATE '0001-01-08', DATE '2025-01-25'), (2, DATE '2025-01-25', DATE '2025-02-01'),

@@ -102,6 +102,8 @@ ARCHIVE_HOURS = struct_of(
     payload_id=LONG, hour_no=INT, station_name=TEXT, local_time=LOCAL_TIME, **doubles(*HOURLY_VARIABLES)
 )
 QUARANTINE = struct_of(payload_id=LONG, station_name=TEXT, kind=TEXT, status=TEXT, body=TEXT)
+DAY_ORIGINS = struct_of(station_name=TEXT, date_of_record=DATE, payload_id=LONG)
+FORECASTS = struct_of(station_name=TEXT, forecast_date=DATE, **doubles("previous_rainfall", "rainfall", "prediction"))
 LABEL_CODES = struct_of(column_name=TEXT, label=TEXT, code=INT)
 LIVE_REJECTS = struct_of(payload_id=LONG, station_name=TEXT, observed_at=LOCAL_TIME, reason=TEXT)
 LIVE_ESTIMATES = struct_of(
@@ -112,3 +114,11 @@ LIVE_ESTIMATES = struct_of(
     **doubles(*LIVE_READINGS, "prediction"),
     verdict=TEXT,
 )
+VERIFIED_ESTIMATES = struct_of(
+    provider=TEXT,
+    station_name=TEXT,
+    observed_at=LOCAL_TIME,
+    n_values=LONG,
+    **doubles("rainfall", "prediction", "error_mm"),
+    outcome=TEXT,
+)

@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, DataType
 from rainledger.functions.costly import once, with_value
 from rainledger.functions.dates import local_minute
 from rainledger.functions.documents import parse_document
+from rainledger.operators.membership import may_be_among
+from rainledger.operators.rows import spread
 from rainledger.schemas import (
     ARCHIVE_HOURS,
     DOUBLE,
@@ -111,8 +113,9 @@ def payload_statuses(payloads: DataFrame) -> DataFrame:
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload once, however often it landed."""
-    return payloads.dropDuplicates(["payload_id"])
+    """Each payload once, however often it landed. The ids alone tell which bodies have to be shuffled for that."""
+    may_repeat = may_be_among(payloads.groupBy("payload_id").count().where(F.col("count") > 1), "payload_id")
+    return spread(payloads.where(~may_repeat)).unionByName(payloads.where(may_repeat).dropDuplicates(["payload_id"]))
 
 
 def flatten_hourly(parsed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from rainledger.sources.tables import Table, read_mapping
 STANDARD_TABLES = {
     "hourly_readings": schemas.HOURLY_READINGS,
     "archive_payloads": schemas.PAYLOADS,
+    "gap_payloads": schemas.PAYLOADS,
     "daily_history": schemas.DAILY_HISTORY,
     "daily_fetched": schemas.DAILY_FETCHED,
     "moisture_cache": schemas.MOISTURE_CACHE,

@@ -86,6 +86,10 @@ class Location:
         """Whether any entry of this folder matches the glob pattern."""
         return len(self._matches(pattern)) > 0
 
+    def first_folder(self, pattern: str) -> str | None:
+        """The name of the first folder inside this one that matches the glob pattern."""
+        return next((status.getPath().getName() for status in self._matches(pattern) if status.isDirectory()), None)
+
     def _version(self, number: int) -> Location:
         return self / f"v{number:06d}"
 

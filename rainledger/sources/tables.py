@@ -1,8 +1,8 @@
 """Stored tables: Parquet or headed CSV, always read with a declared schema.
 
-A table is a file, or a folder of files. Appending adds files. Replacing never touches existing files:
-it publishes a numbered version folder inside the table's folder, and readers take the newest one.
-Each table expects one writer at a time.
+A table is a file, or a folder of files or of partition folders. Appending adds files. Replacing never touches
+existing files: it publishes a numbered version folder inside the table's folder, and readers take the newest
+one. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,14 +10,20 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rainledger.operators.membership import may_be_among, within_span_of
 from rainledger.operators.rows import conform, dedupe_last, literal_rows, nan_to_null, without_keys
 from rainledger.schemas import LONG, TEXT
+from rainledger.sources.numbering import NumberedFiles, close_row_no_after, row_no_after
+from rainledger.sources.partitions import STATION_BUCKET, UnsupportedLayout, laid_out, partition_columns, station_bucket
 from rainledger.sources.storage import Location
 
+# Set this to true where no CSV value holds a line break. A large file is then read by many tasks instead of one.
+SPLIT_CSV_SETTING = "spark.rainledger.csv.split"
+
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -26,16 +32,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV_DIALECT,
-        "multiLine": "true",
-        "enforceSchema": "false",
-        "mode": "FAILFAST",
-        "unescapedQuoteHandling": "RAISE_ERROR",
-    },
-}
+_CSV_CHECKS = {"enforceSchema": "false", "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 # One file per task, moved into place as the task ends. Hadoop's other algorithm moves files when the job ends,
 # and then also adopts those of an earlier job that was killed, which would store their rows twice.
 _WHOLE_FILES = {"maxRecordsPerFile": "0", "mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -46,15 +43,33 @@ _WRITE_OPTIONS = {
 
 
 class Table:
-    """A stored table. A path that ends in `.csv` holds CSV; any other holds Parquet."""
+    """A stored table. A path that ends in `.csv` holds CSV; any other holds Parquet.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    CSV files may lack `row_no`. Their rows are then numbered by file name and line, and appends leave it out too.
+    A table keeps the partition folders that it has; `partition_by` gives them to a new table or version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = list(partition_by)
         self.format = "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
         self.location = Location(spark, path)
         self._row_no_seen: int | None = None
+        self._plain_files: dict[str, NumberedFiles | None] = {}
+
+    def plain(self) -> Table:
+        """This table without `row_no`, as other tools write and expect it."""
+        schema = StructType([field for field in self.schema if field.name != "row_no"])
+        return Table(self.spark, self.path, schema, self.partition_by)
+
+    def read_options(self) -> dict[str, str]:
+        """The options with which Spark reads the table's files."""
+        if self.format == "parquet":
+            return {}
+        splits = self.spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true"
+        return {**_CSV_DIALECT, **_CSV_CHECKS, "multiLine": "false" if splits else "true"}
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -63,6 +78,11 @@ class Table:
         """Where the current rows lie, for tools that read plain files; None for an absent table."""
         return next(self._generations(), None)
 
+    def partition_columns(self) -> list[str]:
+        """The columns by which appended rows are put into folders."""
+        path = self.current_path()
+        return self.partition_by if path is None else self._layout(path)
+
     def check_columns(self) -> None:
         """Fail if stored Parquet lacks a declared column, which Spark would silently read as null."""
         if self.format == "parquet" and self.exists():
@@ -96,45 +116,71 @@ class Table:
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first, including those that land later."""
-        path = self.current_path() or self.path
+        path = self.path
+        if self.current_path() not in (None, path):
+            raise UnsupportedLayout(f"{path} is replaced in versions, which no stream can follow; append to a table")
         if self.location.is_file():
             # A file source wants a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = self.spark.readStream.options(**_READ_OPTIONS[self.format])
+        reader = self.spark.readStream.options(**self.read_options())
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return nan_to_null(reader.load(path, self.format, self.schema))
+        return nan_to_null(reader.load(path, self.format, self.schema).select(*self.schema.names))
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the table, keep what it held as the backup, and return the rows as stored.
 
         `rows` may be computed from this very table. If writing stops half-way, the old rows stay current.
         """
+        layout = self.partition_by or [name for name in self.partition_columns() if self._can_fill(name)]
+        if self._needs_numbers(rows):
+            rows = rows.withColumn("row_no", row_no_after(0))
         with self.location.new_version() as version:
-            self._save(self._numbered(rows, after=0), version.path, "errorifexists")
+            self._save(rows, version.path, "errorifexists", layout)
+            if layout and not self._layout(version.path):
+                # Without rows there are no partition folders, and only a file can record the columns.
+                self._save(rows.limit(0), version.path, "append", [])
         return self._load(version.path)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, keep_order: bool = True) -> None:
         """Add rows, numbered after the stored ones if they bring no `row_no`.
 
-        Each partition becomes one file, and a file appears whole or not at all.
+        Each task writes one file per partition folder, and a file appears whole or not at all. Streams should not
+        `keep_order`, because numbers in order leave wide gaps and would run out.
         """
-        if self._needs_numbers(rows):
-            rows = self._numbered(rows, after=self.last_row_no())
-        self._save(rows, self.current_path() or self.path, "append")
+        path, layout = self.current_path(), self.partition_columns()
+        if self.location.is_file():
+            raise UnsupportedLayout(f"{path} is a single file; to append to it, put it in a folder of that name")
+        if not all(map(self._can_fill, layout)):
+            raise UnsupportedLayout(f"{self.path} is partitioned by {', '.join(layout)}, which new rows cannot fill")
+        target = self.plain() if path is not None and self._unnumbered(path) else self
+        if target._needs_numbers(rows):
+            rows = rows.withColumn("row_no", (row_no_after if keep_order else close_row_no_after)(self.last_row_no()))
+        target._save(rows, path or self.path, "append", layout)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Of rows with distinct keys, add those whose key the table lacks, so that a repeated call adds nothing.
+        """Of rows with distinct keys, add those whose key the table lacks, so that a repeated call adds nothing."""
+        self.append(self.absent(rows, keys), keep_order=False)
+
+    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key the table lacks."""
+        stored = self.read_near(rows, keys)
+        return rows if stored is None else without_keys(rows, stored.select(*keys).distinct())
+
+    def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        """All stored rows that share a key with `rows`, and few others; None if either side is known to be empty.
 
-        The last key should grow over time, like a date or an id: files outside the rows' range of it are skipped.
+        The last key should grow over time, like a date or an id: files outside the rows' range of it are skipped,
+        and so are the folders of other station buckets. Other stations' rows are dropped in the scan.
         """
-        if self.exists():
-            in_span = within_span_of(rows, keys[-1])
-            if in_span is None:
-                return
-            rows = without_keys(rows, self.read().where(in_span).select(*keys).distinct())
-        self.append(rows)
+        path = self.current_path()
+        in_span = None if path is None else within_span_of(rows, keys[-1])
+        if in_span is None:
+            return None
+        if "station_name" not in keys:
+            return self._load(path).where(in_span)
+        return self._load(path, stations=rows).where(in_span & may_be_among(rows, "station_name"))
 
     def last_row_no(self) -> int:
         """The highest stored `row_no`; rows added later get higher ones.
@@ -163,24 +209,48 @@ class Table:
     def _needs_numbers(self, rows: DataFrame) -> bool:
         return "row_no" in self.schema.names and "row_no" not in rows.columns
 
-    def _numbered(self, rows: DataFrame, after: int) -> DataFrame:
-        return rows.withColumn("row_no", row_no_after(after)) if self._needs_numbers(rows) else rows
-
-    def _load(self, path: str) -> DataFrame:
-        return nan_to_null(self.spark.read.load(path, self.format, self.schema, **_READ_OPTIONS[self.format]))
-
-    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
+    def _layout(self, path: str) -> list[str]:
+        return partition_columns(Location(self.spark, path))
+
+    def _can_fill(self, column: str) -> bool:
+        return ("station_name" if column == STATION_BUCKET else column) in self.schema.names
+
+    def _unnumbered(self, path: str) -> NumberedFiles | None:
+        """What numbers the rows at `path`, if they are CSV whose header lacks the declared `row_no`."""
+        if self.format == "csv" and "row_no" in self.schema.names and path not in self._plain_files:
+            header = [name.lower() for name in self._scan(path, self._layout(path), None, _CSV_DIALECT).columns]
+            self._plain_files[path] = NumberedFiles() if header and "row_no" not in header else None
+        return self._plain_files.get(path)
+
+    def _scan(self, path: str, layout: Sequence[str], schema: StructType | None, options: dict[str, str]) -> DataFrame:
+        if not layout:
+            return self.spark.read.load(path, self.format, schema, **options)
+        # Naming the partition folders keeps Spark away from any version folders beside them.
+        return self.spark.read.load(f"{path}/{layout[0]}=*", self.format, schema, basePath=path, **options)
+
+    def _load(self, path: str, stations: DataFrame | None = None) -> DataFrame:
+        layout, unnumbered = self._layout(path), self._unnumbered(path)
+        schema = self.plain().schema if unnumbered else self.schema
+        rows = nan_to_null(self._scan(path, layout, schema, self.read_options()))
+        if unnumbered:
+            rows = unnumbered.read(rows)
+        if stations is not None and STATION_BUCKET in layout:
+            buckets = stations.agg(F.collect_set(station_bucket())).first()[0]
+            rows = rows.where(F.col(STATION_BUCKET).isin(buckets))
+        return rows.select(*self.schema.names) if layout else rows
+
+    def _save(self, rows: DataFrame, path: str, mode: str, layout: Sequence[str]) -> None:
         rows = conform(rows, self.schema)
         if self.format == "csv":
             rows = nan_to_null(rows)
-        rows.write.save(path, self.format, mode, **_WRITE_OPTIONS[self.format])
+        laid_out(rows, layout).write.save(path, self.format, mode, layout or None, **_WRITE_OPTIONS[self.format])
 
 
 class KeyedTable:
     """A table with one current row per key, kept as a log in which later rows supersede earlier ones.
 
-    An upsert writes only the rows that change, and repeating it is harmless. `compact` now and then keeps
-    reading cheap.
+    An upsert writes only the rows that change, and repeating it is harmless. Its rows share one `row_no`, which
+    thus counts upserts. `compact` now and then keeps reading cheap.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
@@ -193,7 +263,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, of which there must be one per key."""
-        self.log.append(rows)
+        self.log.append(rows.withColumn("row_no", F.lit(self.log.last_row_no() + 1)))
 
     def compact(self) -> None:
         """Publish a version without the superseded rows, ordered by the last key so that scans can skip files."""
@@ -203,27 +273,13 @@ class KeyedTable:
         return dedupe_last(self.log.read_or_empty(), self.keys)
 
 
-def row_no_after(last_row_no: int) -> Column:
-    """Distinct row numbers above `last_row_no` that rise in the rows' present order, without a shuffle."""
-    return F.monotonically_increasing_id() + F.lit(last_row_no + 1)
-
-
-def within_span_of(rows: DataFrame, column: str) -> Column | None:
-    """A filter for the range that `rows` cover in `column`, which lets a scan skip files; None without rows."""
-    least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    if least is None:
-        return None
-    data_type = rows.schema[column].dataType
-    return F.col(column).between(F.lit(least).cast(data_type), F.lit(greatest).cast(data_type))
-
-
 def read_mapping(mapping: Table) -> DataFrame:
     """The distinct accepted labels of a mapping table, as the column `label`.
 
     In CSV only the header `original` matters, in any case; other columns may have any name.
     """
     if mapping.format == "csv":
-        rows = mapping.spark.read.csv(mapping.current_path() or mapping.path, **_READ_OPTIONS["csv"])
+        rows = mapping.spark.read.csv(mapping.current_path() or mapping.path, **mapping.read_options())
     else:
         rows = mapping.read()
     return rows.select(F.col("original").cast(TEXT).alias("label")).dropna().distinct()

@@ -1,42 +1,68 @@
 """Streams over landing archive responses.
 
-Files must land in `payload_id` order: a stored day is never changed, so the first answer stays. A day comes
-wholly from one payload, so no state has to cross batches.
+A day comes wholly from the lowest payload that holds it, and a stored day is never changed. Files should therefore
+land in `payload_id` order. The streams check that: beside their checkpoint they note which payload gave each day,
+and a lower one that lands too late to count for some day is quarantined with the status `out_of_order`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.operators.catalog import Mappings, eligible_stations
 from rainledger.operators.rollup import attach_station
 from rainledger.plans.archive import Archive
-from rainledger.schemas import DAY_KEY
+from rainledger.schemas import DAY_KEY, DAY_ORIGINS
 from rainledger.sources.archive import MOISTURE, WEATHER
+from rainledger.sources.partitions import STATION_BUCKET
 from rainledger.sources.storage import staged
 from rainledger.sources.tables import Table
 from rainledger.streaming.runner import StreamRun
 
+OUT_OF_ORDER = "out_of_order"
+
 
 def ingest_stream(
     payloads: Table, history: Table, mappings: Mappings, built: Table, quarantine: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append every landed day that `built` lacks, for the stations that are eligible when the stream starts."""
-    stations = staged(eligible_stations(history.read(), mappings))
+    stations, origins = staged(eligible_stations(history.read(), mappings)), _origins(built, run)
 
     def ingest(batch: DataFrame) -> None:
         with Archive(batch, quarantine).days(WEATHER, stations) as days:
-            built.append_new(attach_station(days, stations), DAY_KEY)
+            _store(attach_station(days, stations), WEATHER, built, origins, quarantine)
 
     return run.start(run.read(payloads), ingest)
 
 
 def moisture_cache_stream(payloads: Table, cache: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
     """Append the humidity and dew point of every landed day that the cache lacks."""
+    origins = _origins(cache, run)
 
     def ingest(batch: DataFrame) -> None:
         with Archive(batch, quarantine).days(MOISTURE) as days:
-            cache.append_new(days, DAY_KEY)
+            _store(days, MOISTURE, cache, origins, quarantine)
 
     return run.start(run.read(payloads), ingest)
+
+
+def _origins(output: Table, run: StreamRun) -> Table:
+    """The payload behind each day that the stream has stored. It has station buckets if the output has them."""
+    buckets = [name for name in output.partition_columns() if name == STATION_BUCKET]
+    return Table(output.spark, f"{run.checkpoint.rstrip('/')}/origins", DAY_ORIGINS, buckets)
+
+
+def _store(days: DataFrame, kind: str, output: Table, origins: Table, quarantine: Table) -> None:
+    """Append the days that the output lacks. Their origins go first, so a crash leaves no stored day without one."""
+    earlier = origins.read_near(days, DAY_KEY)
+    if earlier is not None:
+        rivals = days.join(earlier.withColumnRenamed("payload_id", "stored_id"), DAY_KEY)
+        late = rivals.where(F.col("payload_id") < F.col("stored_id")).select("payload_id", "station_name").distinct()
+        # The body is sound and stays among the landed payloads, so it is not copied.
+        reason = {"kind": F.lit(kind), "status": F.lit(OUT_OF_ORDER), "body": F.lit(None)}
+        quarantine.append_new(late.withColumns(reason), ["payload_id"])
+    new = staged(output.absent(days, DAY_KEY))
+    origins.append(new)
+    output.append(new, keep_order=False)

@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.functions.weather import VERDICT_MM
 from rainledger.models.rainfall import RainfallModel
+from rainledger.operators.membership import within_span_of
 from rainledger.operators.rows import spread
 from rainledger.plans.live import set_aside
 from rainledger.schemas import LIVE_ESTIMATES, LIVE_READINGS, LOCAL_TIME, LONG, POLL_KEY, TEXT, doubles, struct_of
 from rainledger.sources.live import FLAT, NESTED, UNUSABLE, assemble_polls, parse_live, unusable_payloads
 from rainledger.sources.storage import cached
-from rainledger.sources.tables import KeyedTable, Table, within_span_of
+from rainledger.sources.tables import KeyedTable, Table
 from rainledger.streaming.runner import StreamRun
 
 _POLLS = struct_of(

@@ -11,14 +11,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rainledger.operators.catalog import Mappings
 from rainledger.schemas import TEXT, struct_of
 from rainledger.session import build_session
-from rainledger.sources.dataset import STANDARD_TABLES
+from rainledger.sources.dataset import STANDARD_TABLES, Dataset
+from rainledger.sources.tables import Table
 
 
 def local_session() -> SparkSession:
@@ -80,6 +82,13 @@ def write_dataset(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def partitioned_copy(data: Dataset, name: str, column: str) -> Table:
+    """A copy of a standard table in partition folders, as any other Spark job would write it."""
+    copy = data.output(name, STANDARD_TABLES[name])
+    data.read(name).write.parquet(copy.path, partitionBy=column)
+    return copy
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in STANDARD_TABLES:
@@ -88,6 +97,19 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sides_of(rows_with_split: str, folder: str):
+    """The sizes of both sides and the error of predicting the training mean, computed by DuckDB."""
+    sql = f"""WITH days AS (FROM {rows_with_split})
+        SELECT (SELECT count(*) FROM days WHERE NOT is_test), count(*),
+            sqrt(avg(pow(rainfall - (SELECT avg(rainfall) FROM days WHERE NOT is_test), 2)))
+        FROM days WHERE is_test"""
+    return pytest.approx(tuples(run_sql(sql, folder))[0])
+
+
+def sides_in(row: Row) -> tuple:
+    return row.n_train, row.n_test, row.baseline_rmse
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a canonical order, which tiny floating differences do not disturb."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

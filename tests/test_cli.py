@@ -7,7 +7,7 @@ from rainledger.cli import build_parser, main
 from rainledger.commands import COMMANDS
 from rainledger.models.rainfall import RainfallModel
 from rainledger.queries import stations_sql, streams_sql
-from rainledger.sources.tables import Table
+from rainledger.sources.tables import SPLIT_CSV_SETTING, Table
 from rainledger.streaming.metrics import metrics_table
 from tests.support import assert_same_rows, run_sql, sample_folder
 
@@ -56,6 +56,48 @@ def test_from_csv_files_to_live_estimates(run):
     assert "Rain Expected" in run(f"predict {live} --model OUT/model --estimates OUT/today --rejects OUT/rejects")
 
 
+def test_plain_csv_is_enriched_and_trained_on_as_it_is(run, tmp_path):
+    run("copy-table --plain --table daily_fetched --source IN/daily_fetched.parquet --target OUT/built.csv")
+    run("copy-table --plain --table moisture_cache --source IN/moisture_cache.parquet --target OUT/cache.csv")
+    landed = "--payloads IN/archive_payloads.parquet --quarantine OUT/quarantine"
+    run(f"enrich --plain {landed} --built OUT/built.csv --cache OUT/cache.csv --enriched OUT/enriched.csv")
+
+    for name, columns in (("built.csv", schemas.DAILY_COLUMNS), ("enriched.csv", schemas.ENRICHED_COLUMNS)):
+        assert {file.read_text().split("\n")[0] for file in (tmp_path / name).glob("*/*.csv")} == {",".join(columns)}
+    one_file = max((tmp_path / "enriched.csv").glob("*/*.csv"), key=lambda file: file.stat().st_size)
+    trained = run(f"train --enriched {one_file} --model OUT/model --n-trees 2 --n-groves 1 --min-tasks 3")
+    assert run(f"evaluate --enriched {one_file} --model OUT/model").split("\n")[0] in trained
+
+
+def test_csv_is_split_only_on_request():
+    line = ["importance", "--model", "m"]
+    assert build_parser().parse_args(line).conf == []
+    assert build_parser().parse_args(["--split-csv", *line]).conf == [(SPLIT_CSV_SETTING, "true")]
+
+
+def test_long_reports_are_stored_or_printed_in_full(spark, run, tmp_path):
+    folder = sample_folder("sf0.1")
+    tables = {"readings": "hourly_readings", "history": "daily_history"}
+    tables |= {f"{label}-mapping": f"{label}_mapping" for label in ("station", "state")}
+    inputs = " ".join(f"--{option} {folder}/{name}.parquet" for option, name in tables.items())
+    expected = run_sql(stations_sql.FEED_STATIONS_LEFT_OUT, folder)
+    stored = str(tmp_path / "enriched_stations" / "v000001")
+
+    assert expected.num_rows > 100
+    assert f"{stored}\t{expected.num_rows}" in run(f"feed-to-enriched {inputs} --enriched OUT/enriched")
+    assert_same_rows(spark.read.parquet(stored), expected)
+    assert len(run(f"query --name feed_stations_left_out --data {folder}").splitlines()) == expected.num_rows + 2
+
+
+def test_a_saved_forecast_model_is_applied_and_a_same_day_model_is_refused(run):
+    given = "--enriched IN/daily_enriched.parquet --model OUT/model"
+    assert "previous_rainfall" in run(f"train-forecast {given} --before 2023-01-01 --n-trees 2")
+    assert "persistence_rmse" in run(f"forecast {given} --since 2023-01-01 --forecasts OUT/forecasts")
+    run(f"train {given} --n-trees 1 --max-depth 1")
+    with pytest.raises(ValueError, match="cannot forecast"):
+        run(f"forecast {given} --since 2023-01-01 --forecasts OUT/forecasts")
+
+
 def test_a_model_with_chosen_settings_is_trained_on_the_hand_kept_table(spark, run, tmp_path):
     run("train --history IN/daily_history.parquet --model OUT/model --method boosting --n-trees 2 --max-depth 1")
     ensemble = RainfallModel.load(spark, str(tmp_path / "model")).ensemble

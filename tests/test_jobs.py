@@ -10,8 +10,20 @@ from pyspark.sql import functions as F
 from rainledger import schemas
 from rainledger.plans import building, feed, upkeep
 from rainledger.plans.archive import Archive, Waves, append_stations, validate_payloads
+from rainledger.queries import building_sql
+from rainledger.queries.building import landed_archive
+from rainledger.sources.dataset import Dataset
 from tests.records import archive_payload, daily_row, days_from, numbered, payload, reading
-from tests.support import as_on_a_cluster, frame, mappings, session_settings, tuples
+from tests.support import (
+    as_on_a_cluster,
+    assert_same_rows,
+    frame,
+    mappings,
+    partitioned_copy,
+    run_sql,
+    session_settings,
+    tuples,
+)
 
 DAYS = days_from(date(2024, 6, 1), 6)
 STATIONS = list("ABCDE")
@@ -139,6 +151,47 @@ def test_a_top_up_only_extends_and_publishes_only_when_a_day_is_new(spark, histo
     assert history.current_path() == published
 
 
+def test_jobs_append_the_same_rows_to_partitioned_tables_and_a_rerun_adds_none(spark, awkward):
+    data = Dataset(spark, awkward)
+    built = partitioned_copy(data, "daily_fetched", "season")
+    cache = partitioned_copy(data, "moisture_cache", "date_of_record")
+
+    def build():
+        return building.build_daily(data.table("daily_history"), data.mappings(), landed_archive(data), built).rows
+
+    def fill_cache():
+        return building.fill_moisture_cache(data.table("daily_fetched"), cache, landed_archive(data)).rows
+
+    for job, sql in ((build, building_sql.BUILD_DAILY), (fill_cache, building_sql.FILL_MOISTURE_CACHE)):
+        assert_same_rows(job(), run_sql(sql, awkward))
+        assert job().isEmpty()
+
+
+def test_a_wrong_mapping_does_not_look_like_nothing_new(spark, history, accepted, archive, table):
+    built = table("built", schemas.DAILY_FETCHED, numbered([daily_row("A", DAYS[0])]))
+    audit = building.build_daily(history, accepted, archive, built).audit().first().asDict()
+    counts = {"n_found": 7, "n_rejected": 1, "n_done": 1, "n_added": 4, "n_pending": 1}
+    assert audit == {"mapped_stations": 6, "mapped_states": 1, **counts}
+
+    idle = upkeep.top_up_daily(history, mappings(spark, "Nobody"), archive, as_of=DAYS[5], lag_days=0)
+    assert tuples(idle.audit()) == [(1, 1, 7, 7, 0, 0, 0)]
+    assert {row[1:] for row in idle.stations().collect()} == {("unknown_name", 0)}
+
+
+def test_gaps_are_filled_once_and_no_record_grows_at_its_ends(history, accepted, archive):
+    original = tuples(history.read())
+    job = upkeep.fill_record_gaps(history, accepted, archive)
+    assert tuples(job.rows.where("is_new").select(*schemas.DAY_KEY)) == [(name, DAYS[1]) for name in STATIONS]
+    assert tuples(job.report()) == [(15, 5, 5, 1, 19, True, 2)]
+    assert tuples(history.read_backup()) == original
+    days = [(row["station_name"], row["date_of_record"]) for rows in stored_files(history) for row in rows]
+    assert days == sorted(days)
+
+    published = history.current_path()
+    assert tuples(upkeep.fill_record_gaps(history, accepted, archive).report()) == [(19, 0, 0, 0, 19, False, 2)]
+    assert (history.current_path(), archive.quarantine.read().count()) == (published, 1)
+
+
 def test_merging_the_same_table_again_adds_nothing(history, table):
     batch = table("built", schemas.DAILY_FETCHED, numbered(daily_row("A", day) for day in DAYS))
     assert upkeep.merge_into(history, batch).report().first().inserted_rows == 4

@@ -8,22 +8,23 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from rainledger import schemas
-from rainledger.models import studies
-from rainledger.models.ensemble import Boosting, Forest, NoTrainingRows
+from rainledger.models import ensemble, studies
+from rainledger.models.ensemble import Boosting, Forest, GroveTooLarge, NoTrainingRows
 from rainledger.models.rainfall import RainfallModel
 from rainledger.operators.features import FULL_FEATURES, LEGACY_FEATURES, Split, model_rows
 from rainledger.plans import modelling, workflows
 from rainledger.plans.live import predict_live
 from rainledger.queries import AS_OF, building_sql, features_sql, live, live_sql, models, streams, upkeep_sql
 from rainledger.queries.building import landed_archive
-from rainledger.queries.shared_sql import ENRICHED, HISTORY, complete, first_per_day, with_split
+from rainledger.queries.shared_sql import ENRICHED, HISTORY, complete, feed_days, first_per_day, with_split
 from rainledger.sources.dataset import Dataset
 from tests.records import current_body, flat_body, forecast_body, numbered, payload
-from tests.support import assert_same_rows, run_sql, sample_folder, tuples
+from tests.support import assert_same_rows, run_sql, sample_folder, sides_in, sides_of, tuples
 
 SMALL = Forest(n_trees=10, n_groves=2, max_depth=6)
 
@@ -48,17 +49,10 @@ def scored(spark, data, report):
     return models.score_daily(spark, data.folder)
 
 
-def sides_of(rows_with_split, folder):
-    """The sizes of both sides and the error of predicting the training mean, computed by DuckDB."""
-    sql = f"""WITH days AS (FROM {rows_with_split})
-        SELECT (SELECT count(*) FROM days WHERE NOT is_test), count(*),
-            sqrt(avg(pow(rainfall - (SELECT avg(rainfall) FROM days WHERE NOT is_test), 2)))
-        FROM days WHERE is_test"""
-    return pytest.approx(tuples(run_sql(sql, folder))[0])
-
-
-def sides_in(row):
-    return row.n_train, row.n_test, row.baseline_rmse
+@pytest.fixture(scope="module")
+def groves(spark, data, report):
+    paths = RainfallModel.load(spark, models.saved_model_path(data)).ensemble.model_paths
+    return [RandomForestRegressionModel.load(path) for path in paths]
 
 
 def predictions(model, rows):
@@ -70,16 +64,34 @@ def test_the_forest_clearly_beats_the_training_mean(data, report):
     assert report.mae <= report.rmse < 0.8 * report.baseline_rmse
 
 
-def test_the_saved_forest_has_the_stated_shape(spark, data, report):
-    ensemble = RainfallModel.load(spark, models.saved_model_path(data)).ensemble
-    assert (ensemble.features, ensemble.n_trees) == (FULL_FEATURES, 150)
-    groves = [RandomForestRegressionModel.load(path) for path in ensemble.model_paths]
+def test_the_saved_forest_has_the_stated_shape(spark, data, groves):
+    forest = RainfallModel.load(spark, models.saved_model_path(data)).ensemble
+    assert (forest.features, forest.n_trees) == (FULL_FEATURES, 150)
     shapes = {(m.getMaxDepth(), m.getMinInstancesPerNode(), m.getFeatureSubsetStrategy()) for m in groves}
     assert shapes == {(16, 20, "4")}
     assert len({grove.getSeed() for grove in groves}) == len(groves)
     assert " in {" not in groves[0].toDebugString, "label codes must split as numbers"
 
 
+def test_every_leaf_holds_at_least_twenty_distinct_training_rows(spark, data, daily, groves):
+    train = model_rows(daily, RainfallModel.load(spark, models.saved_model_path(data)).codes).where("NOT is_test")
+    rows = VectorAssembler(inputCols=list(FULL_FEATURES), outputCol="feature_vector").transform(train)
+    for grove in groves:
+        reached = grove.setLeafCol("leaves").transform(rows).select(F.posexplode(vector_to_array(F.col("leaves"))))
+        n_leaves, smallest = reached.groupBy("pos", "col").count().agg(F.count("*"), F.min("count")).first()
+        assert 2 * n_leaves == grove.totalNumNodes + grove.getNumTrees
+        assert smallest >= 20
+
+
+def test_only_groves_are_limited_and_a_refused_model_leaves_the_old_one_current(spark, daily, tmp_path, monkeypatch):
+    monkeypatch.setattr(ensemble, "MAX_GROVE_NODES", 20)
+    working = RainfallModel.train(daily, str(tmp_path), learner=Forest(n_trees=4, n_groves=4, max_depth=3))
+    assert working.ensemble.n_nodes > 20
+    with pytest.raises(GroveTooLarge):
+        RainfallModel.train(daily, str(tmp_path), learner=Forest(n_trees=4, n_groves=1, max_depth=3))
+    assert predictions(RainfallModel.load(spark, str(tmp_path)), daily) == predictions(working, daily)
+
+
 def test_evaluating_the_saved_model_repeats_the_training_report(spark, data, report):
     evaluated = models.evaluate_amount(spark, data.folder).first()
     assert evaluated[:2] + evaluated[3:] == pytest.approx(report[:2] + report[3:], rel=1e-12)
@@ -117,6 +129,46 @@ def test_live_estimates_cover_exactly_the_snapshots_with_features(spark, data, r
     assert set(tuples(flat)) <= set(tuples(streams.score_stream(spark, data.folder).drop("payload_id")))
 
 
+def test_live_estimates_are_verified_against_the_recorded_rainfall(spark, data, report):
+    verified = live.verify_live_estimates(spark, data.folder)
+    for provider, query in (("flat", live.predict_live_flat), ("nested", live.predict_live_nested)):
+        estimates = query(spark, data.folder).select(*schemas.POLL_KEY, "prediction")
+        assert_same_rows(verified.where(F.col("provider") == provider).select(*estimates.columns), estimates)
+    days = run_sql(f"SELECT station_name, date_of_record, n_precipitation, rainfall FROM {feed_days()}", data.folder)
+    recorded = {row[:2]: row[2:] for row in tuples(days) if row[2] > 0}
+    outcomes = {(True, True): "tp", (True, False): "fp", (False, True): "fn", (False, False): "tn"}
+    rows = verified.collect()
+    for row in rows:
+        assert (row.n_values, row.rainfall) == recorded.get((row.station_name, row.observed_at.date()), (0, None))
+        if row.rainfall is None:
+            assert (row.error_mm, row.outcome) == (None, "unverified")
+        else:
+            assert row.error_mm == row.prediction - row.rainfall
+            assert row.outcome == outcomes[row.prediction > 1, row.rainfall > 1]
+    wet, dry = ([row.prediction for row in rows if row.outcome in names] for names in (("tp", "fn"), ("fp", "tn")))
+    assert np.mean(wet) > np.mean(dry)
+
+
+def test_the_forecast_uses_only_today_and_beats_the_training_mean(spark, data):
+    pairs = f"""(SELECT today.station_name, today.date_of_record + 1 AS forecast_date,
+            today.rainfall AS previous_rainfall, tomorrow.rainfall
+        FROM {complete(first_per_day(ENRICHED))} today LEFT JOIN {first_per_day(ENRICHED)} tomorrow
+        ON tomorrow.station_name = today.station_name AND tomorrow.date_of_record = today.date_of_record + 1)"""
+    forecasts = models.forecast_next_day(spark, data.folder)
+    expected = run_sql(f"FROM {pairs} WHERE forecast_date >= DATE '2023-01-01'", data.folder)
+    assert_same_rows(forecasts.drop("prediction"), expected)
+    targets = run_sql(f"FROM {pairs} WHERE forecast_date < DATE '2023-01-01'", data.folder).to_pandas().rainfall
+    rows = forecasts.toArrow().to_pandas()
+    assert rows.prediction.between(targets.min(), targets.max()).all()
+    assert ((rows.prediction - rows.rainfall) ** 2).mean() < 0.9**2 * ((targets.mean() - rows.rainfall) ** 2).mean()
+
+
+def test_there_is_no_forecast_without_earlier_rainfall(spark, data):
+    forecasts = models.forecast_next_day(spark, data.folder, since=date(1990, 1, 1))
+    assert forecasts.columns == schemas.FORECASTS.names
+    assert tuples(forecasts.select("prediction").distinct()) == [(None,)]
+
+
 def test_providers_agree_with_daily_scoring_and_rejects_get_their_reasons(spark, data, daily, report, table):
     readings = dict(zip(schemas.LIVE_READINGS, (25.0, 20.0, 30.0, 60.0, 15.0, 8.0, 1010.1), strict=True))
     same_weather = {**readings, "date_of_record": date(2025, 2, 15), "season": "Winter"}

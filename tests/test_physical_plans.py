@@ -8,8 +8,10 @@ import pytest
 
 from rainledger.models.ensemble import Forest
 from rainledger.models.rainfall import RainfallModel
-from rainledger.operators import moisture, rollup
+from rainledger.operators import merging, moisture, rollup
+from rainledger.operators.membership import may_be_among
 from rainledger.operators.rows import spread
+from rainledger.plans.archive import Archive
 from rainledger.plans.modelling import quality_report
 from rainledger.queries.directory import all_queries
 from rainledger.sources import archive, live
@@ -65,6 +67,32 @@ def test_rows_are_aggregated_before_their_first_shuffle(plan, name, column):
     assert steps_above_scan(plan(name), column)[1] in ("HashAggregate", "SortAggregate")
 
 
+def test_bodies_are_parsed_where_they_are_read_also_for_a_list_of_stations(spark, awkward, plan):
+    data = Dataset(spark, awkward)
+    landed = Archive(data.read("archive_payloads"), data.quarantine())
+    steps = steps_above_scan(plan_of(landed.parsed_days(archive.WEATHER, data.read("daily_fetched"))), "body")
+    assert steps[1] == "HashAggregate" and "Generate" in steps
+
+
+def test_dropping_repeated_payloads_shuffles_only_those(spark, awkward, plan):
+    payloads = Dataset(spark, awkward).read("archive_payloads")
+    branch_of_singles = plan_of(archive.distinct_payloads(payloads)).split("FileScan")[0]
+    assert "Union" in branch_of_singles and "Exchange" not in branch_of_singles
+
+
+@pytest.mark.parametrize("n_members", [0, 1, 3000])
+def test_the_bitmap_filter_passes_every_member_and_few_others(spark, n_members):
+    passed = spark.range(100_000).where(may_be_among(spark.range(n_members), "id"))
+    assert passed.where(passed.id < n_members).count() == n_members
+    assert passed.count() - n_members < 100_000 / 64
+
+
+def test_a_merge_shuffles_the_table_once(spark, awkward, plan):
+    data = Dataset(spark, awkward)
+    merged = plan_of(merging.merge_daily(data.read("daily_history"), data.read("daily_fetched")))
+    assert re.findall(r"Exchange \w+", merged) == ["Exchange rangepartitioning"]
+
+
 def test_a_narrow_scan_is_spread_over_the_cores_before_parsing(spark, awkward):
     scanned = Dataset(spark, awkward).read("archive_payloads")
     assert scanned.rdd.getNumPartitions() == 1

@@ -1,6 +1,7 @@
 """Streams give the batch result however files are cut into batches, and across crashes and restarts."""
 
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,14 +9,18 @@ from pyspark.errors import StreamingQueryException
 
 from rainledger import schemas
 from rainledger.models.ensemble import Forest
+from rainledger.operators.metrics import monthly_metrics
 from rainledger.plans.feed import rollup_table
-from rainledger.plans.modelling import train_model
+from rainledger.plans.modelling import score_daily, train_model
 from rainledger.queries import AS_OF, streams_sql
 from rainledger.sources.dataset import STANDARD_TABLES, Dataset
 from rainledger.sources.live import FLAT, parse_live
+from rainledger.sources.partitions import STATION_BUCKET, UnsupportedLayout
+from rainledger.sources.tables import Table
 from rainledger.streaming import archive, feed, live, metrics
 from rainledger.streaming.runner import StreamRun
-from tests.support import assert_same_rows, run_sql
+from tests.records import archive_payload, days_from, numbered
+from tests.support import assert_same_rows, frame, partitioned_copy, run_sql, tuples
 
 
 @dataclass(frozen=True)
@@ -62,8 +67,10 @@ def assert_each_once(rejects, key):
     assert len(ids) == len(set(ids))
 
 
-def test_ingest(data, replay):
-    built, quarantine = data.working_copy("daily_fetched"), data.quarantine()
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_ingest(data, replay, partitioned):
+    built = partitioned_copy(data, "daily_fetched", "season") if partitioned else data.working_copy("daily_fetched")
+    quarantine = data.quarantine()
     history, last_old_row_no = data.table("daily_history"), built.last_row_no()
     replay(
         "archive_payloads",
@@ -80,6 +87,37 @@ def test_moisture_cache(data, replay):
     assert_same_rows(cache.read_after(last_old_row_no), run_sql(streams_sql.MOISTURE_CACHE_STREAM, data.folder))
 
 
+def test_a_lower_payload_that_lands_too_late_for_a_day_is_set_aside(spark, table, tmp_path):
+    days = days_from(date(2024, 6, 1), 3)
+    answers = [(days[:2], 10), (days[1:], 20), (days[1:], 30), ([date(2024, 7, 1)], 40)]
+    records = [archive_payload("A", "moisture", held, dew_point_2m=[value] * 2 * len(held)) for held, value in answers]
+    records = numbered(records, "payload_id")
+    landing, quarantine = table("landing", schemas.PAYLOADS), table("quarantine", schemas.QUARANTINE)
+    cache = Table(spark, str(tmp_path / "cache"), schemas.MOISTURE_CACHE, [STATION_BUCKET])
+
+    for interleaved in (records[1::2], records[::2]):
+        landing.append(frame(spark, interleaved, schemas.PAYLOADS))
+        archive.moisture_cache_stream(landing, cache, quarantine, StreamRun(str(tmp_path / "run"))).awaitTermination()
+
+    assert [row.dew_point for row in cache.read().orderBy("date_of_record").collect()] == [10, 20, 20, 40]
+    assert tuples(quarantine.read().select("payload_id", "status")) == [(1, archive.OUT_OF_ORDER)]
+
+
+def test_metrics_follow_an_appended_log_across_restarts_and_refuse_a_replaced_one(spark, data):
+    daily, model_path = data.read("daily_enriched"), data.scratch("model")
+    train_model(daily, model_path, learner=Forest(n_trees=1))
+    scored, monthly = data.output("scored", schemas.SCORED_DAYS), metrics.metrics_table(spark, data.scratch("metrics"))
+    run = StreamRun(data.scratch("checkpoint"))
+
+    for rows in (daily.where("row_no < 300"), daily):
+        score_daily(rows, model_path, "forest", scored, append=True)
+        metrics.metrics_stream(scored, monthly, run).awaitTermination()
+
+    assert_same_rows(monthly.read(), monthly_metrics(score_daily(daily, model_path, "forest", scored).rows))
+    with pytest.raises(UnsupportedLayout, match="versions"):
+        metrics.metrics_stream(scored, monthly, run)
+
+
 def test_halves_wait_for_their_partners_across_restarts(spark, data, replay):
     polls, rejects = live.polls_table(spark, data.scratch("polls")), data.rejects()
     replay("live_payloads", lambda source, run: live.nested_snapshot_stream(source, polls, rejects, run))

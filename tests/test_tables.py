@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from rainledger.plans.transfer import copy_table, import_files
 from rainledger.schemas import DAILY_HISTORY, DOUBLE, HOURLY_READINGS, LONG, MAPPING, MOISTURE_CACHE, TEXT, struct_of
+from rainledger.sources.partitions import STATION_BUCKET, UnsupportedLayout
 from rainledger.sources.storage import shared_folder
-from rainledger.sources.tables import KeyedTable, completed_stations, read_mapping
+from rainledger.sources.tables import SPLIT_CSV_SETTING, KeyedTable, Table, completed_stations, read_mapping
 from tests.records import NAN, daily_row, numbered, reading
-from tests.support import arrow_table, frame, tuples
+from tests.support import arrow_table, frame, session_settings, tuples
 
 NOTES = struct_of(row_no=LONG, station_name=TEXT, rainfall=DOUBLE)
 JOB_FAILURE = (PySparkException, Py4JJavaError)
@@ -165,6 +166,84 @@ def test_imported_files_are_numbered_in_file_order_and_can_be_exported(table, tm
     assert names_in(copy_table(cache, export, append=True).rows) == list("ZYAX" * 2)
 
 
+def test_upserts_are_numbered_one_by_one_however_many_partitions_they_have(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), struct_of(station_name=TEXT, rainfall=DOUBLE), ["station_name"])
+    for _ in range(2):
+        keyed.upsert(notes(spark, *"ABCDEFGH").repartition(8))
+    assert keyed.log.last_row_no() == 2
+
+
+def test_batches_of_a_stream_use_up_few_row_numbers(spark, table):
+    stored = table("notes", NOTES)
+    for names in ("ABCDEFGH", "IJKLMNOP"):
+        stored.append_new(notes(spark, *names).repartition(8), ["station_name"])
+    assert stored.read().select("row_no").distinct().count() == 16
+    assert stored.last_row_no() < 2**30
+
+
+@pytest.mark.parametrize("name", ["notes", "notes.csv"])
+@pytest.mark.parametrize("layout", [["rainfall", "station_name"], [STATION_BUCKET]])
+def test_a_partitioned_table_keeps_its_layout_through_appends_and_publications(spark, table, tmp_path, name, layout):
+    Table(spark, str(tmp_path / name), NOTES, partition_by=layout).append(notes(spark, "A/[1]", None))
+    stored = table(name, NOTES)
+    stored.append(notes(spark, "B", rainfall=2.0))
+    stored.append_new(notes(spark, "A/[1]", "C"), ["station_name"])
+    assert stored.read().columns == NOTES.names
+
+    stored.publish(stored.read().where("rainfall = 1"))
+    stored.append(notes(spark, "D"))
+    assert stored.partition_columns() == layout
+    assert names_in(stored.read()) == ["A/[1]", None, "C", "D"]
+    assert names_in(stored.read_backup()) == ["A/[1]", None, "B", "C"]
+    assert stored.publish(notes(spark)).isEmpty()
+    stored.check_columns()
+
+
+def test_layouts_that_would_lose_rows_are_refused(spark, table, tmp_path):
+    one_row = frame(spark, [{"row_no": 1, "station_name": "A"}], NOTES)
+    one_row.withColumn("year", F.lit(2024)).write.parquet(str(tmp_path / "foreign"), partitionBy="year")
+    mixed = table("mixed", NOTES, [{"row_no": 2}])
+    one_row.write.parquet(mixed.path, "append", "station_name")
+    for stored in (table("foreign", NOTES), mixed, table("mixed/rows.parquet", NOTES)):
+        with pytest.raises(UnsupportedLayout):
+            stored.append(notes(spark, "B"))
+
+
+def test_looking_up_one_station_reads_only_its_bucket_and_passes_on_only_its_rows(spark, tmp_path):
+    everyone = notes(spark, *[f"Gauge {number}" for number in range(20)] * 2).coalesce(1)
+    for name, layout in {"flat": [], "bucketed": [STATION_BUCKET]}.items():
+        stored = Table(spark, str(tmp_path / name), NOTES, layout)
+        stored.append(everyone)
+        near = stored.read_near(notes(spark, "Gauge 7"), ["station_name", "rainfall"])
+        plan = near._jdf.queryExecution().executedPlan().toString()
+        assert names_in(near) == ["Gauge 7"] * 2 and "Exchange" not in plan
+        assert ("PartitionFilters: []" in plan) == (name == "flat")
+
+
+def test_csv_without_row_numbers_is_read_in_file_order_and_stays_plain(spark, table, tmp_path):
+    (tmp_path / "notes.csv").mkdir()
+    for file_name, names in {"y 1.csv": "Z", "z.csv": "YAX"}.items():
+        (tmp_path / "notes.csv" / file_name).write_text("station_name,rainfall\n" + ",1.0\n".join([*names, ""]))
+    stored = table("notes.csv", NOTES)
+    last_old_row_no = stored.last_row_no()
+    stored.append(notes(spark, "B"))
+    assert names_in(stored.read()) == list("ZYAXB")
+    assert tuples(stored.read_after(last_old_row_no)) == [("B", 1.0)]
+    assert {file.read_text().split()[0] for file in Path(stored.path).glob("*.csv")} == {"station_name,rainfall"}
+
+
+def test_a_plain_export_keeps_the_order_and_can_be_read_by_many_tasks(spark, table):
+    names = [f"Gauge {number}" for number in range(3000)]
+    source = table("notes", NOTES, numbered({"station_name": name} for name in names)[::-1])
+    export = table("notes.csv", NOTES)
+    assert copy_table(source, export.plain()).rows.columns == ["station_name", "rainfall"]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert export.plain().read().rdd.getNumPartitions() == 1
+        with session_settings(spark, {SPLIT_CSV_SETTING: "true"}):
+            assert export.plain().read().rdd.getNumPartitions() > 5
+            assert names_in(export.read()) == names
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
