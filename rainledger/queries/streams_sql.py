@@ -26,7 +26,8 @@ SELECT station_name, observed_at, {LIVE_READINGS},
 FROM {CURRENT_HALVES} FULL JOIN {FORECAST_HALVES} USING (station_name, observed_at)"""
 
 DAILY_ROLLUP_STREAM = f"""
-SELECT * EXCLUDE (n_humidity, n_dew_point, n_precipitation) FROM {feed_days("received_at <= local_time + INTERVAL 168 HOUR")}"""
+SELECT * EXCLUDE (n_humidity, n_dew_point, n_precipitation)
+FROM {feed_days("received_at <= local_time + INTERVAL 168 HOUR")}"""
 
 STATION_FRESHNESS_STREAM = f"""
 SELECT station_name, reading_id, local_time, {HOURLY_VARIABLES},

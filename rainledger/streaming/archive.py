@@ -17,7 +17,7 @@ from rainledger.plans.archive import Archive
 from rainledger.schemas import DAY_KEY, DAY_ORIGINS
 from rainledger.sources.archive import MOISTURE, WEATHER
 from rainledger.sources.partitions import STATION_BUCKET
-from rainledger.sources.storage import staged
+from rainledger.sources.storage import cached, staged
 from rainledger.sources.tables import Table
 from rainledger.streaming.runner import StreamRun
 
@@ -63,6 +63,6 @@ def _store(days: DataFrame, kind: str, output: Table, origins: Table, quarantine
         # The body is sound and stays among the landed payloads, so it is not copied.
         reason = {"kind": F.lit(kind), "status": F.lit(OUT_OF_ORDER), "body": F.lit(None)}
         quarantine.append_new(late.withColumns(reason), ["payload_id"])
-    new = staged(output.absent(days, DAY_KEY))
-    origins.append(new)
-    output.append(new, keep_order=False)
+    with cached(output.absent(days, DAY_KEY)) as new:
+        origins.append(new)
+        output.append(new, keep_order=False)
