@@ -30,6 +30,8 @@ _WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _SEEDS = "ARRAY<STRUCT<seed: LONG, at: INT>>"
 _EXCERPT = f"seeds {_SEEDS}, lead INT, words ARRAY<LONG>, starts ARRAY<INT>, ends ARRAY<INT>"
+# A longer suspect stretch becomes several overlapping excerpts, which bounds rows and the work on repetitive text.
+_EXCERPT_WORDS = 1024
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     """Every passage that `docs` (`doc_id`, `text`) share with `benchmark` (`item_id`, `text`); none is missed.
 
     A row has `doc_id`, `item_id`, the passage's `start` and exclusive `end` in code points of the document,
-    and its numbers of `matched_words` and `substituted_words`. Copies of an item go by their least id.
+    and its numbers of `matched_words` and `substituted_words`. Copies of an item go by their least id, and a
+    passage of over a thousand words comes in several overlapping rows.
 
     Null and empty texts overlap nothing, and long ones are searched whole. Ids are only carried along, so they
     may be null or repeated. Other columns are ignored. If either table is empty, so is the result.
@@ -203,6 +206,8 @@ def _around(
     seeds: np.ndarray, places: np.ndarray, words: Words, characters: Characters, doc_ids: pa.Array, window: int
 ) -> pa.RecordBatch:
     apart = (np.diff(places) > 2 * window) | (np.diff(words.text_numbers[places]) > 0)
+    stretch_starts = np.maximum.accumulate(np.where(np.append(True, apart), places, 0))
+    apart |= np.diff((places - stretch_starts) // _EXCERPT_WORDS) > 0
     clusters = np.flatnonzero(np.concatenate([[True], apart, [True]]))
     first_seed, last_seed = places[clusters[:-1]], places[clusters[1:] - 1]
     text = words.text_numbers[first_seed]

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -60,6 +60,13 @@ def test_a_passage_is_not_pieced_together_from_neighbouring_documents(spark):
     assert find_overlaps(halves, benchmark(spark, [(0, PASSAGE)])).isEmpty()
 
 
+def test_a_very_long_passage_is_covered_by_overlapping_rows(spark):
+    text = prose(1, 3000)
+    found = find_overlaps(documents(spark, [(1, text)]), benchmark(spark, [(0, text)])).orderBy("start").collect()
+    assert (len(found), found[0].start, found[-1].end) == (3, 0, len(text) - 1)
+    assert all(later.start < earlier.end for earlier, later in pairwise(found))
+
+
 def test_odd_rows(spark):
     long_text = f"{prose(1, 300_000)} {PASSAGE}"
     clean = [(1, None), (2, ""), (3, "harmless"), (3, "harmless"), (None, "harmless"), (5, "harmless")]
