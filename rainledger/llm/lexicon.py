@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections import Counter
@@ -38,8 +39,9 @@ _LOOK_ALIKES = {
     "y": "у",
     "z": "ζ",
 }
-# Signs that stand for a letter when they precede one.
-_SIGNS = {"@": "a", "$": "s", "!": "i"}
+# Signs that stand for letters: one or two of them before a letter, or, except for "!", at the end of a word.
+_SIGNS = str.maketrans({"@": "a", "$": "s", "!": "i"})
+_SIGNS_IN_WORDS = re.compile(r"[@$!](?<![@$!].)(?:[@$!]?(?=\w)|(?<=\w[@$])[@$]?(?![@$]))")
 _SPACE, _INVISIBLE, _END = ord(" "), 0, ord("\n")
 
 
@@ -48,14 +50,10 @@ def fold(texts: Sequence[str]) -> list[str]:
 
     Compatibility forms become plain letters, invisible characters vanish, and accents stay.
     """
-    characters = Characters([unicodedata.normalize("NFKC", text) + " " for text in texts])
+    characters = Characters([_with_plain_letters(text) + " " for text in texts])
     codes = _fold_table().take(characters.codes)
     codes[characters.offsets[1:] - 1] = _END
     codes = codes[codes != _INVISIBLE]
-    signs = np.flatnonzero((codes > _SPACE) & (codes < ord("a")))
-    for sign, letter in _SIGNS.items():
-        places = signs[codes[signs] == ord(sign)]
-        codes[places] = np.where(codes[places + 1] >= ord("a"), ord(letter), _SPACE)
     codes = codes[(codes != _SPACE) | np.append(False, codes[:-1] > _SPACE)]
     return [f" {text}" for text in codes.tobytes().decode("utf-32-le").split("\n")[:-1]]
 
@@ -84,10 +82,14 @@ class Matcher:
         return Counter(number for number, _, _ in self.matches(folded))
 
 
+def _with_plain_letters(text: str) -> str:
+    return _SIGNS_IN_WORDS.sub(lambda signs: signs[0].translate(_SIGNS), unicodedata.normalize("NFKC", text))
+
+
 @cache
 def _fold_table() -> np.ndarray:
     table = np.full(sys.maxunicode + 1, _SPACE, "<u4")
-    kept = code_points_of(r"[\p{L}\p{M}\p{N}@$!]")
+    kept = code_points_of(r"[\p{L}\p{M}\p{N}]")
     table[kept] = kept
     for letter, look_alikes in _LOOK_ALIKES.items():
         table[list(map(ord, look_alikes))] = ord(letter)

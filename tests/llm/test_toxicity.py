@@ -29,6 +29,10 @@ def test_disguises_are_undone(disguised):
     assert fold([disguised]) == fold(["dolts"])
 
 
+def test_signs_count_as_letters_only_as_part_of_a_word():
+    assert fold(["a$$, ba$$ed w!t $ money$$$ now!! @ home"]) == [" ass bassed wit money now home "]
+
+
 def test_folding_keeps_texts_and_words_apart():
     assert fold(["", "b@d,\n\n$cum é!", "\n", "x"]) == [" ", " bad scum é ", " ", " x "]
 
