@@ -52,7 +52,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return packing_manifest(read(spark, folder, "documents"))
+    return packed_pieces(read(spark, folder, "documents")).drop("ids")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,11 +88,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(scored, held_out, MIN_QUALITY)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The pieces of `pack`, with a checksum in place of their ids. The folder defaults to `$TOKENIZER_DIR`."""
+def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The pieces of `pack`, each with a checksum of its ids. The folder defaults to `$TOKENIZER_DIR`."""
     tokenizer_path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack(docs, tokenizer_path, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
