@@ -3,10 +3,14 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `sf_dir` is the dataset
 folder with `documents`, `labels` and `benchmark`. All stages but the last return the columns that they were given,
 whatever those are called, and give no rows for no documents.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py FOLDER OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from rainledger.llm.decontamination import drop_contaminated
 from rainledger.llm.pii import redact
 from rainledger.llm.quality import QualityModel
 from rainledger.llm.simhash import drop_near_duplicates
+from rainledger.session import build_session
 from rainledger.sources.storage import staged
 
 
@@ -46,8 +51,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences and list the pieces. A null or empty text is its end marker alone."""
-    return queries.packing_manifest(docs)
+    """Pack every row into sequences and return the pieces with their ids. A null text is its end marker alone."""
+    return queries.packed_pieces(docs)
 
 
 STAGES = [
@@ -65,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.folder).write.parquet(options.output)
