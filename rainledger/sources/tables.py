@@ -2,7 +2,8 @@
 
 A table is a file, or a folder of files or of partition folders. Appending adds files. Replacing never touches
 existing files: it publishes a numbered version folder inside the table's folder, and readers take the newest
-one. Each table expects one writer at a time.
+one. A lone file cannot grow, so what is appended to it lies in a folder beside it, and is read together with it.
+Each table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from rainledger.sources.storage import Location
 # Set this to true where no CSV value holds a line break. A large file is then read by many tasks instead of one.
 SPLIT_CSV_SETTING = "spark.rainledger.csv.split"
 
+_APPENDED_SUFFIX = ".appended"
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -150,14 +152,13 @@ class Table:
         `keep_order`, because numbers in order leave wide gaps and would run out.
         """
         path, layout = self.current_path(), self.partition_columns()
-        if self.location.is_file():
-            raise UnsupportedLayout(f"{path} is a single file; to append to it, put it in a folder of that name")
         if not all(map(self._can_fill, layout)):
             raise UnsupportedLayout(f"{self.path} is partitioned by {', '.join(layout)}, which new rows cannot fill")
         target = self.plain() if path is not None and self._unnumbered(path) else self
         if target._needs_numbers(rows):
             rows = rows.withColumn("row_no", (row_no_after if keep_order else close_row_no_after)(self.last_row_no()))
-        target._save(rows, path or self.path, "append", layout)
+        folder = self.path + _APPENDED_SUFFIX if self.location.is_file() else path or self.path
+        target._save(rows, folder, "append", layout)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Of rows with distinct keys, add those whose key the table lacks, so that a repeated call adds nothing."""
@@ -224,7 +225,9 @@ class Table:
 
     def _scan(self, path: str, layout: Sequence[str], schema: StructType | None, options: dict[str, str]) -> DataFrame:
         if not layout:
-            return self.spark.read.load(path, self.format, schema, **options)
+            appended = Location(self.spark, path + _APPENDED_SUFFIX)
+            paths = [path, appended.path] if appended.exists() else path
+            return self.spark.read.load(paths, self.format, schema, **options)
         # Naming the partition folders keeps Spark away from any version folders beside them.
         return self.spark.read.load(f"{path}/{layout[0]}=*", self.format, schema, basePath=path, **options)
 

@@ -204,7 +204,7 @@ def test_layouts_that_would_lose_rows_are_refused(spark, table, tmp_path):
     one_row.withColumn("year", F.lit(2024)).write.parquet(str(tmp_path / "foreign"), partitionBy="year")
     mixed = table("mixed", NOTES, [{"row_no": 2}])
     one_row.write.parquet(mixed.path, "append", "station_name")
-    for stored in (table("foreign", NOTES), mixed, table("mixed/rows.parquet", NOTES)):
+    for stored in (table("foreign", NOTES), mixed):
         with pytest.raises(UnsupportedLayout):
             stored.append(notes(spark, "B"))
 
@@ -232,6 +232,17 @@ def test_csv_without_row_numbers_is_read_in_file_order_and_stays_plain(spark, ta
     assert {file.read_text().split()[0] for file in Path(stored.path).glob("*.csv")} == {"station_name,rainfall"}
 
 
+def test_rows_appended_to_a_lone_file_are_read_with_it_and_leave_it_untouched(spark, table, tmp_path):
+    text = "station_name,rainfall\nZ,1.0\n"
+    (tmp_path / "notes.csv").write_text(text)
+    table("folder", NOTES, [{"row_no": 1, "station_name": "Z"}])
+    for name in ("notes.csv", "folder/rows.parquet"):
+        for _ in range(2):
+            table(name, NOTES).append_new(notes(spark, "A", "Z"), ["station_name"])
+        assert names_in(table(name, NOTES).read()) == ["Z", "A"]
+    assert (tmp_path / "notes.csv").read_text() == text
+
+
 def test_a_plain_export_keeps_the_order_and_can_be_read_by_many_tasks(spark, table):
     names = [f"Gauge {number}" for number in range(3000)]
     source = table("notes", NOTES, numbered({"station_name": name} for name in names)[::-1])
