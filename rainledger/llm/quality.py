@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm.arrays import GOLDEN_RATIO, flat, lists_of, logistic
-from rainledger.llm.samples import hash_sample, labelled_texts
+from rainledger.llm.samples import labelled_texts, least_hashes
 from rainledger.llm.texts import Characters, Words, code_points_of, per_text
 
 STATISTICS = (
@@ -115,7 +115,7 @@ class QualityModel:
 
         texts = labelled_texts(docs, labels, max_labels).where(F.col("text").rlike(r"(?U)\S"))
         described = texts.select(per_text(texts, describe, "ARRAY<DOUBLE>").alias("statistics"), "label")
-        sample = hash_sample(described, max_labels).toArrow()
+        sample = least_hashes(described, max_labels).toArrow()
         is_good = sample["label"].to_numpy() == 1
         if is_good.all() or not is_good.any():
             return cls(None)

@@ -9,7 +9,17 @@ from rainledger.llm.texts import whole_text
 
 
 def hash_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """The rows with the least hashes, in that order. Partitioning and retries do not change the choice."""
+    """The rows with the least hashes, in that order. Partitioning and retries do not change the choice.
+
+    Each partition would offer `max_rows` of its own to the task that chooses, so the rows are counted first, and
+    only the range of hashes that holds about twice the sample is kept.
+    """
+    share = min((2 * max_rows + 100) / max(rows.count(), 1), 1.0)
+    return least_hashes(rows.where(F.xxhash64(*rows.columns) <= share * 2.0**64 - 2.0**63), max_rows)
+
+
+def least_hashes(rows: DataFrame, max_rows: int) -> DataFrame:
+    """`hash_sample` in a single pass, for rows that are hardly more than `max_rows` already."""
     return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(max_rows)
 
 

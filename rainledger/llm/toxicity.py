@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rainledger.llm.arrays import logistic
 from rainledger.llm.lexicon import Matcher, fold
-from rainledger.llm.samples import hash_sample, labelled_texts
+from rainledger.llm.samples import labelled_texts, least_hashes
 from rainledger.llm.texts import per_text, slices
 from rainledger.sources.storage import staged
 
@@ -155,7 +155,7 @@ def _fit_weights(folded: DataFrame, matcher: Matcher, n_terms: int, max_rows: in
         return pa.array([[(-1, 1.0), *_densities(matcher, text)] for text in texts], entry_type)
 
     entries = per_text(folded, describe, "ARRAY<STRUCT<term INT, density DOUBLE>>").alias("entries")
-    sample = hash_sample(folded.select(F.xxhash64("text").alias("text_hash"), "label", entries), max_rows).toArrow()
+    sample = least_hashes(folded.select(F.xxhash64("text").alias("text_hash"), "label", entries), max_rows).toArrow()
     term, density = (part.to_numpy() for part in pc.list_flatten(sample["entries"]).flatten())
     rows = pc.list_parent_indices(sample["entries"]).to_numpy()
     return _signed_regression(rows, term + 1, density, sample["label"].to_numpy(), n_terms + 1).tolist()

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rainledger.llm.samples import labelled_texts
+from rainledger.llm.samples import hash_sample, labelled_texts, least_hashes
 from rainledger.llm.texts import Characters, Words, per_text, slices
 from tests.llm.corpus import documents, labels
 from tests.support import tuples
@@ -38,6 +38,11 @@ def test_null_is_read_as_empty_and_broken_bytes_are_replaced(spark):
     assert tuples(docs.select(per_text(docs, pa.array, "STRING"))) == [("",), ("a\ufffdb",)]
 
 
+def test_narrowing_the_range_of_hashes_first_changes_no_sample(spark):
+    for n_rows in (0, 30, 50_000):
+        assert hash_sample(spark.range(n_rows), 200).collect() == least_hashes(spark.range(n_rows), 200).collect()
+
+
 def test_a_labelled_sample_is_bounded_repeatable_and_clean(spark):
     docs = documents(spark, [*[(number, f"text {number % 40}") for number in range(50)], (None, "unnamed")])
     given_labels = labels(spark, [*[(number, 1) for number in range(500)], (1, None), (2, 7), (None, 0), (3, 1)])
