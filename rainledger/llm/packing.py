@@ -28,6 +28,7 @@ _MAX_SHARDS = 1 << 22
 # What a row weighs besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
 _SEQUENCES_PER_SHARD = 1 << 32
+_NO_CUT = -1
 
 
 @dataclass(frozen=True)
@@ -106,15 +107,15 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], max_tokens
 
 def _possible_cuts(stream: TokenStream, max_tokens: int, costs: CutCosts) -> tuple[list[int], list[int]]:
     """Where a sequence may end, and the penalties. A document's end id belongs to its last sentence."""
-    free = np.append(0, stream.text_ends)
-    boundaries = np.union1d(free, np.setdiff1d(stream.sentence_ends, stream.text_ends - 1))
-    too_long = np.flatnonzero(np.diff(boundaries) > max_tokens)
-    forced = [np.arange(boundaries[at], boundaries[at + 1], min(costs.stride, max_tokens)) for at in too_long]
-    positions = np.unique(np.concatenate([boundaries, *forced]))
-    penalties = np.full(len(positions), costs.inside_sentence)
-    penalties[np.searchsorted(positions, boundaries)] = costs.between_sentences
-    penalties[np.searchsorted(positions, free)] = 0
-    return positions.tolist(), penalties.tolist()
+    penalties = np.full(len(stream.ids) + 1, _NO_CUT, np.int32)
+    penalties[stream.sentence_ends] = costs.between_sentences
+    penalties[stream.text_ends - 1] = _NO_CUT
+    penalties[np.append(0, stream.text_ends)] = 0
+    boundaries, stride = np.flatnonzero(penalties != _NO_CUT), min(costs.stride, max_tokens)
+    for at in np.flatnonzero(np.diff(boundaries) > max_tokens):
+        penalties[boundaries[at] + stride : boundaries[at + 1] : stride] = costs.inside_sentence
+    positions = np.flatnonzero(penalties != _NO_CUT)
+    return positions.tolist(), penalties[positions].tolist()
 
 
 def _pieces(doc_ids: pa.ChunkedArray, stream: TokenStream, cuts: np.ndarray, first_sequence_id: int) -> pa.Table:

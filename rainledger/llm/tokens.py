@@ -62,6 +62,7 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings = _BoundedCache(self._spelling, 256)
         self._words = _BoundedCache(self._word, _CACHED_WORDS)
         self._stems = _BoundedCache(self._stem, _CACHED_STEMS)
 
@@ -89,25 +90,36 @@ class _Encoder:
         return self._stems[letters.lower()] + self._words[punctuation.encode()]
 
     def _stem(self, letters: str) -> bytes:
-        if letters.isascii():
-            return _packed([token.id for token in self._model.tokenize(letters)])
-        return self.unmarked(letters)
+        """Lower-case letters need no normalising or splitting, so they go straight to the model."""
+        spelled = letters if letters.isascii() else "".join(map(self._spellings.__getitem__, letters))
+        return _packed([token.id for token in self._model.tokenize(spelled)])
+
+    def _spelling(self, letter: str) -> str:
+        """The letter in the model's alphabet, which may be one of bytes."""
+        splitter = self._tokenizer.pre_tokenizer
+        return letter if splitter is None else splitter.pre_tokenize_str(letter)[0][0]
 
 
 class _BoundedCache(dict):
-    """Computes what it lacks. It starts afresh when it is full, and does not keep long keys."""
+    """Computes what it lacks, and keeps it unless the key is long or there is no room.
+
+    Frequent keys come early, so a full cache goes on serving them. It starts afresh only after many refusals.
+    """
 
-    _LONGEST_KEY = 40
+    _LONGEST_KEY, _REFUSALS_PER_PLACE = 40, 10
 
     def __init__(self, compute: Callable, capacity: int) -> None:
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._n_refused = compute, capacity, 0
 
-    def __missing__(self, key: str | bytes) -> bytes:
+    def __missing__(self, key: str | bytes) -> str | bytes:
         value = self._compute(key)
-        if len(self) >= self._capacity:
-            self.clear()
-        if len(key) <= self._LONGEST_KEY:
+        if len(self) < self._capacity and len(key) <= self._LONGEST_KEY:
             self[key] = value
+        elif self._n_refused < self._REFUSALS_PER_PLACE * self._capacity:
+            self._n_refused += 1
+        else:
+            self.clear()
+            self._n_refused = 0
         return value
 
 
