@@ -22,7 +22,7 @@ from rainledger.llm.bktree import build_trees, search_trees
 from rainledger.llm.identity import keyed_rows, row_key
 from rainledger.llm.texts import per_text
 from rainledger.operators.components import connected_components
-from rainledger.operators.rows import dedupe_first, lookup, without_keys
+from rainledger.operators.rows import lookup
 from rainledger.session import ship_library
 from rainledger.sources.storage import staged
 
@@ -72,11 +72,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one unchanged row of each component: the one with the least id, or else one without an id.
 
     Ties between rows with the same id are settled by hashes of their values, so every run keeps the same row.
+    One aggregate both drops repeated rows and meets them with their verdicts, so texts are shuffled once.
     """
     groups = near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), shingle_words, max_distance)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
-    rows = keyed_rows(docs).withColumn("rank", F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    return without_keys(dedupe_first(rows, ["key"], ["rank"]), surplus).select("row.*")
+    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key"))
+    first = F.min_by("row", F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    by_key = keyed_rows(docs).unionByName(surplus, allowMissingColumns=True).groupBy("key")
+    return by_key.agg(first.alias("row"), F.every(F.isnotnull("row")).alias("stays")).where("stays").select("row.*")
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int, key_blocks: int = 1, shard_size: int = 4096) -> DataFrame:
