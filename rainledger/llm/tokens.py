@@ -21,7 +21,7 @@ _SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]]*(?!\S)|[。！？]|\n""")
 # Latin-1 letters, then plain punctuation: the shape of nearly every word in the languages that they write.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 _PROBE = " The Élan\tof  it's\nSTRAßE, (42)?! Done...\r\nend#*; "
-_CACHED_WORDS, _CACHED_STEMS = 400_000, 700_000
+_CACHED_WORDS, _CACHED_STEMS = 250_000, 450_000
 
 
 class TokenStream(NamedTuple):
