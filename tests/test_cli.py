@@ -69,6 +69,22 @@ def test_plain_csv_is_enriched_and_trained_on_as_it_is(run, tmp_path):
     assert run(f"evaluate --enriched {one_file} --model OUT/model").split("\n")[0] in trained
 
 
+def test_a_partitioned_table_is_topped_up_and_its_gaps_are_filled(run, tmp_path):
+    run("copy-table --table daily_history --source IN/daily_history.parquet --target OUT/days --partition-by elevation")
+    inputs = "--history OUT/days --station-mapping IN/station_mapping.parquet --state-mapping IN/state_mapping.parquet"
+    topped_up = run(f"top-up {inputs} --payloads IN/archive_payloads.parquet --quarantine OUT/bad --as-of 2025-02-15")
+    assert all(name in topped_up for name in ("added_rows", "mapped_states", "n_pending", "days_stations"))
+    assert "absent_days" in run(f"fill-gaps {inputs} --payloads IN/gap_payloads.parquet --quarantine OUT/bad_gaps")
+    assert list((tmp_path / "days" / "v000002").glob("elevation=*"))
+
+
+def test_live_estimates_are_verified(run):
+    run("train --enriched IN/daily_enriched.parquet --model OUT/model --n-trees 1 --max-depth 2")
+    live = "--payloads IN/live_payloads.parquet --locations IN/live_locations.parquet --model OUT/model"
+    outputs = "--verified OUT/verified --rejects OUT/rejects"
+    assert "n_estimates" in run(f"verify-live {live} --readings IN/hourly_readings.parquet {outputs}")
+
+
 def test_csv_is_split_only_on_request():
     line = ["importance", "--model", "m"]
     assert build_parser().parse_args(line).conf == []
