@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +67,13 @@ def pack(
     rows = docs.select(F.col("doc_id").cast("long"), whole_text())
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+        order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+        shard = shard.take(np.repeat(order.to_numpy(), shard["copies"].take(order).to_numpy()))
         stream = token_stream(shard["text"].to_pylist(), tokenizer_json, end_id)
         cuts = cheapest_cuts(*_possible_cuts(stream, max_tokens, costs), max_tokens)
         return _pieces(shard["doc_id"], stream, np.array(cuts), shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD)
 
-    return rows.withColumn("shard", _shard_of(rows, shard_bytes)).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return _dealt_to_shards(rows, _shard_bounds(rows, shard_bytes)).groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, max_tokens: int = 2048) -> DataFrame:
@@ -137,19 +139,38 @@ def _pieces(doc_ids: pa.ChunkedArray, stream: TokenStream, cuts: np.ndarray, fir
     )
 
 
-def _shard_of(rows: DataFrame, shard_bytes: int) -> Column:
-    """Each row's shard. An id whose rows fill several shards is dealt over them by the hash of the text."""
-    order = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    sizes = rows.groupBy(order.alias("id")).agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size"))
+def _ordering_id() -> Column:
+    return F.coalesce("doc_id", F.lit(-(1 << 63)))
+
+
+def _shard_bounds(rows: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The rising ids that close a shard. An id whose rows fill several shards occurs once for each."""
+    sizes = rows.groupBy(_ordering_id().alias("id")).agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size"))
     totals = running_totals(sizes.withColumn("corpus", F.lit(0)), "corpus", "id", ["size"])
     step = F.greatest(F.lit(shard_bytes), F.ceil(F.col("size_total") / _MAX_SHARDS))
     n_closed = F.floor(F.col("size_so_far") / step) - F.floor((F.col("size_so_far") - F.col("size")) / step)
     closing_ids = totals.select(F.explode(F.array_repeat("id", n_closed.cast("int"))))
-    bounds = np.sort(closing_ids.toArrow().column(0).to_numpy())
+    return np.sort(closing_ids.toArrow().column(0).to_numpy())
 
-    @F.arrow_udf("long")
-    def shard(ids: pa.Array, salts: pa.Array) -> pa.Array:
-        first, last = (np.searchsorted(bounds, ids.to_numpy(), side=side) for side in ("left", "right"))
-        return pa.array(first + salts.to_numpy() % (last - first + 1))
 
-    return shard(order, F.xxhash64("text"))
+def _dealt_to_shards(rows: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """The rows with their `shard`, and the number of `copies` that each stands for there.
+
+    An id that fills several shards is dealt over them by the hash of the text. Its repeated rows are counted
+    before the shuffle, and each count is shared out evenly, so that not even they can crowd one shard.
+    """
+
+    @F.arrow_udf("first LONG, count LONG")
+    def shards_of(ids: pa.Array) -> pa.Array:
+        first, last = (np.searchsorted(bounds, ids.to_numpy(), side=side) for side in ("left", "right"))
+        return pa.StructArray.from_arrays([first, last - first + 1], ["first", "count"])
+
+    placed, n_shards = rows.withColumn("shards", shards_of(_ordering_id())), F.col("shards.count")
+    shares = placed.withColumns({"share_no": F.lit(0), "copies": F.lit(1)})
+    if (bounds[1:] == bounds[:-1]).any():
+        counted = placed.where(n_shards > 2).groupBy(*placed.columns).agg(F.count("*").alias("copies"))
+        split = counted.withColumn("share_no", F.explode(F.sequence(F.lit(0), F.least("copies", n_shards) - 1)))
+        share = F.ceil((F.col("copies") - F.col("share_no")) / n_shards)
+        shares = shares.where(n_shards <= 2).unionByName(split.withColumn("copies", share))
+    shard = F.col("shards.first") + (F.pmod(F.xxhash64("text"), n_shards) + F.col("share_no")) % n_shards
+    return shares.select("doc_id", "text", "copies", shard.alias("shard"))
