@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.operators.rows import lookup
 from rainledger.sources.storage import checkpointed
 
 
@@ -37,7 +38,7 @@ def number_within(rows: DataFrame, group: str, order_by: Sequence[str]) -> DataF
     numbered = number_rows(rows, [group, *order_by])
     groups = numbered.groupBy(group).agg(F.min("position").alias("group_start"), F.count("*").alias("group_size"))
     position = F.col("position") - F.col("group_start")
-    return numbered.join(groups, group).withColumn("position", position).drop("group_start")
+    return lookup(numbered, groups, [group]).withColumn("position", position).drop("group_start")
 
 
 def running_totals(rows: DataFrame, group: str, order_by: str, counts: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from rainledger.models.ensemble import Forest
 from rainledger.models.rainfall import RainfallModel
 from rainledger.operators import merging, moisture, rollup
 from rainledger.operators.membership import may_be_among
+from rainledger.operators.ranking import number_within
 from rainledger.operators.rows import spread
 from rainledger.plans.archive import Archive
 from rainledger.plans.modelling import quality_report
@@ -24,6 +25,11 @@ LAZY_QUERIES = """archive_revisions daily_weather daily_moisture station_catalog
     dataset_summary unmapped_labels daily_quality_checks source_reconciliation seasonal_rainfall wet_dry_spells
     rainfall_autocorrelation lag_rolling_features amount_metrics threshold_sweep error_by_state_season compare_models
     worst_stations naive_baselines provider_agreement train_serve_skew""".split()
+SKEW_SCALED_DOWN = {
+    "spark.sql.files.maxPartitionBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+}
 
 
 def plan_of(rows) -> str:
@@ -113,17 +119,20 @@ def test_a_join_splits_a_station_day_that_holds_most_rows(spark, tmp_path, name)
     folder = write_dataset(tmp_path, {"moisture_cache": numbered(rows[-101:])})
     for table in ("daily_history", "daily_fetched", "daily_enriched"):
         pq.write_table(arrow_table(numbered(rows), STANDARD_TABLES[table]), f"{folder}/{table}.parquet", 500)
-    scaled_down = {
-        "spark.sql.files.maxPartitionBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
-    }
-    with as_on_a_cluster(spark), session_settings(spark, scaled_down):
+    with as_on_a_cluster(spark), session_settings(spark, SKEW_SCALED_DOWN):
         result = all_queries()[name](spark, folder)
         result.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
+def test_numbering_splits_a_group_that_holds_most_rows(spark):
+    rows = spark.range(6000).selectExpr("id", "least(id, 100) AS group")
+    with as_on_a_cluster(spark), session_settings(spark, SKEW_SCALED_DOWN):
+        result = number_within(rows, "group", ["id"])
+        assert all(row.position == row.id - row.group for row in result.collect())
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
 def test_scans_read_only_what_is_needed(plan):
     assert "temperature_2m" not in plan("daily_moisture")
     assert "rainfall" not in plan("station_catalog")
