@@ -46,9 +46,10 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     length are kept whole. Other columns are ignored, and an empty log gives no rows.
     """
     messages = _messages(log)
-    outline = staged(_parsed(messages).select(*_MESSAGE_KEY, "role", "call_id", "depends_on").distinct())
+    outline = staged(_parsed(messages).select(*_MESSAGE_KEY, "role", "call_id", "depends_on"))
     links = staged(_links(outline))
-    ordered = number_within(_slots(outline, links, _placements(outline, links)), "conversation", ["slot"])
+    placed_links = links.join(_placements(links), _CALL_KEY, "left")
+    ordered = number_within(_slots(outline, placed_links), "conversation", ["slot"])
     texts = messages.groupBy(*_MESSAGE_KEY).agg(F.min(F.struct("turn", "role", "text")).alias("message"))
     parsed = _parsed(texts.select(*_MESSAGE_KEY, "message.*").join(ordered, _MESSAGE_KEY))
     return parsed.withColumn("arguments", once(F.when(_is(CALL), _arguments(F.col("body"))))).select(
@@ -57,7 +58,7 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         "turn",
         "role",
         "call_id",
-        F.concat("problems", _argument_problems(tools)).alias("problems"),
+        F.concat(F.coalesce("problems", _unlinked_problems()), _argument_problems(tools)).alias("problems"),
         _canonical_json().alias("json"),
     )
 
@@ -98,19 +99,16 @@ def _is(role: str) -> Column:
 
 
 def _links(outline: DataFrame) -> DataFrame:
-    """Per identifier, where its first call (`called`) and its first result (`answered`) were logged."""
-    calls, results = (
-        outline.where(_is(role)).groupBy(*_CALL_KEY).agg(F.min("logged").alias(name))
-        for role, name in ((CALL, "called"), (RESULT, "answered"))
-    )
+    """Per identifier: where its first call was logged (`called`), what that `depends_on`, and where `answered`."""
+    first = F.min(F.struct(F.col("logged").alias("called"), "depends_on")).alias("first")
+    calls = outline.where(_is(CALL)).groupBy(*_CALL_KEY).agg(first).select(*_CALL_KEY, "first.*")
+    results = outline.where(_is(RESULT)).groupBy(*_CALL_KEY).agg(F.min("logged").alias("answered"))
     return calls.join(results.hint("shuffle_hash"), _CALL_KEY, "full")
 
 
-def _placements(outline: DataFrame, links: DataFrame) -> DataFrame:
+def _placements(links: DataFrame) -> DataFrame:
     """For the calls that have to move or have faulty dependencies: their `move`, `has_unknown` and `is_cyclic`."""
-    first = F.min(F.struct("logged", "depends_on")).alias("first")
-    first_calls = outline.where(_is(CALL)).groupBy(*_CALL_KEY).agg(first)
-    needs = first_calls.select(*_CALL_KEY, "first.logged", F.explode("first.depends_on").alias("needed"))
+    needs = links.select(*_CALL_KEY, F.col("called").alias("logged"), F.explode("depends_on").alias("needed"))
     needed = links.select("conversation", F.col("call_id").alias("needed"), F.col("called").alias("needed_at"))
     needs = staged(needs.join(needed, ["conversation", "needed"], "left"))
     unknown = needs.where(F.isnull("needed_at")).select(*_CALL_KEY, F.lit(True).alias("has_unknown"))
@@ -142,31 +140,38 @@ def _moves(needs: DataFrame) -> DataFrame:
         offers = needs.join(moved, ["conversation", "needed"])
 
 
-def _slots(outline: DataFrame, links: DataFrame, placements: DataFrame) -> DataFrame:
-    """Per message: a `slot` that sorts it into its final place, and the `problems` of its links."""
-    calls = staged(links.join(placements, _CALL_KEY, "left"))
-    linkable = outline.where(F.isnotnull("call_id")).join(calls, _CALL_KEY)
-    messages = linkable.unionByName(outline.where(F.isnull("call_id")), allowMissingColumns=True)
-    is_first_call = F.col("logged").eqNullSafe(F.col("called"))
-    is_first_result = F.col("logged").eqNullSafe(F.col("answered"))
-    is_linked = (is_first_call | is_first_result) & F.isnotnull("called")
-    own_place = F.when(is_linked, F.col("called")).otherwise(F.col("logged"))
-    slot = {
-        "anchor": F.coalesce(F.when(is_linked, F.col("move.anchor")), own_place),
-        "depth": F.coalesce(F.when(is_linked, F.col("move.depth")), F.lit(0)),
-        "own_place": own_place,
-        "is_result": is_first_result,
-    }
-    problems = {
-        "malformed": F.col("role").isin(CALL, RESULT) & F.isnull("call_id"),
-        "duplicate_id": F.isnotnull("call_id") & ~is_first_call & ~is_first_result,
-        "unanswered": is_first_call & F.isnull("answered"),
-        "orphan_result": is_first_result & F.isnull("called"),
-        "unknown_dependency": is_first_call & F.col("has_unknown"),
-        "cyclic_dependency": is_first_call & F.col("is_cyclic"),
-    }
-    found = F.array_compact(F.array(*[F.when(condition, name) for name, condition in problems.items()]))
-    return messages.select(*_MESSAGE_KEY, F.struct(*named(slot)).alias("slot"), found.alias("problems"))
+def _slots(outline: DataFrame, placed_links: DataFrame) -> DataFrame:
+    """Per message: a `slot` that sorts it into its final place, and its link's `problems`; null without a link.
+
+    A link knows where its two messages were logged, so identifiers need not be shuffled to find them again.
+    """
+
+    def end_of_link(logged: str, is_result: bool, **problems: Column) -> Column:
+        slot = _slot(F.coalesce("called", "answered"), is_result, F.col("move.anchor"), F.col("move.depth"))
+        return F.struct(*named({"logged": F.col(logged), "slot": slot, "problems": _those_that_hold(**problems)}))
+
+    faults = {"unknown_dependency": F.col("has_unknown"), "cyclic_dependency": F.col("is_cyclic")}
+    call = end_of_link("called", False, unanswered=F.isnull("answered"), **faults)
+    result = end_of_link("answered", True, orphan_result=F.isnull("called"))
+    linked = placed_links.select("conversation", F.inline(F.array(call, result))).where(F.isnotnull("logged"))
+    messages = outline.select(*_MESSAGE_KEY).unionByName(linked, allowMissingColumns=True).groupBy(*_MESSAGE_KEY)
+    in_place = _slot(F.col("logged"), False, F.lit(None), F.lit(None))
+    return messages.agg(F.coalesce(F.max("slot"), in_place).alias("slot"), F.max("problems").alias("problems"))
+
+
+def _slot(own_place: Column, is_result: bool, anchor: Column, depth: Column) -> Column:
+    """The sort key of a message; `anchor` and `depth` are null unless its call has moved."""
+    moved = {"anchor": F.coalesce(anchor, own_place), "depth": F.coalesce(depth, F.lit(0))}
+    return F.struct(*named(moved | {"own_place": own_place, "is_result": F.lit(is_result)}))
+
+
+def _unlinked_problems() -> Column:
+    is_malformed = F.col("role").isin(CALL, RESULT) & F.isnull("call_id")
+    return _those_that_hold(malformed=is_malformed, duplicate_id=F.isnotnull("call_id"))
+
+
+def _those_that_hold(**conditions: Column) -> Column:
+    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
 
 
 def _arguments(body: Column) -> Column:
