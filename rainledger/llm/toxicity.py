@@ -8,7 +8,7 @@ Terms, exceptions and weights are written by hand or learned from labels. Scorin
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +24,14 @@ from rainledger.llm.texts import per_text, slices
 from rainledger.sources.storage import staged
 
 _STEM_LENGTHS = range(3, 8)
-# A term must occur in this many toxic texts, and its share of them must be this many times its share of clean ones.
+# Lengths are taken as if every text had this many more words, so that a few words cannot look extreme.
+_PRIOR_WORDS = 50
+# A term must occur in this many toxic texts, and its mean rate in them must be this many times that in clean ones.
 _MIN_TOXIC_TEXTS, _MIN_LIFT = 2, 10
+# Rates are whole numbers per million words. Every term is granted half an occurrence in a hundred clean words.
+_PER_WORDS, _PRIOR_CLEAN_RATE = 1_000_000, 5_000
+# A stem adds little but chance hits if one longer term accounts for this share of its rate in toxic texts.
+_MOST_OF_STEM = 0.75
 # A phrase is an exception if this many clean texts have it, and no toxic one.
 _MIN_CLEAN_TEXTS = 3
 _RIDGE, _FIT_STEPS = 0.3, 400
@@ -57,7 +63,7 @@ class ToxicityLexicon:
     ) -> ToxicityLexicon:
         """Learn from a sample of at most `max_labels` of `labels`: `doc_id`, and `label` 1 for toxic or 0 for clean.
 
-        The terms are the words and stems that stand out most in toxic texts. A term with the word before or after
+        The terms are the words and stems whose rate stands out in toxic texts. A term with the word before or after
         it joins the `exceptions` if only clean texts have that phrase. Logistic regression gives the weights, and
         treats both classes as equally likely. Other labels and labels without a document teach nothing, and
         copies of a text count once. Without both classes the lexicon is empty and finds nothing toxic.
@@ -96,54 +102,71 @@ def _densities(matcher: Matcher, folded: str) -> list[tuple[int, float]]:
 
     The root of the length is used, so that neither chance hits add up in a long text, nor an outburst drowns in it.
     """
-    scale = 10 / (folded.count(" ") - 1 + 50) ** 0.5
+    scale = 10 / _length(folded) ** 0.5
     return [(term, count * scale) for term, count in sorted(matcher.counts(folded).items())]
 
 
-def _text_counts(folded: DataFrame, terms_of: Callable[[str], set[str]]) -> DataFrame:
-    """Per `term`, how many `toxic` and how many `clean` texts have it."""
+def _length(folded: str) -> int:
+    return folded.count(" ") - 1 + _PRIOR_WORDS
+
+
+def _term_counts(folded: DataFrame, terms_of: Callable[[str], Iterable[str]]) -> DataFrame:
+    """Per `term`: how many `toxic` and `clean` texts have it, and their summed `toxic_rate` and `clean_rate`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
-                counts = Counter()
+                n_texts, rates = Counter(), Counter()
                 for _, texts in slices(batch.filter(pc.equal(batch["label"], label))["text"]):
                     for text in texts:
-                        counts.update(terms_of(text))
-                terms, n_texts = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), np.int64)
-                yield pa.record_batch({"term": terms, "toxic": n_texts * label, "clean": n_texts * (1 - label)})
-
-    partial = folded.mapInArrow(count, "term STRING, toxic LONG, clean LONG")
-    return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-
-
-def _words_and_stems(folded: str) -> set[str]:
-    words = {f" {word} " for word in folded.split()}
-    return words.union(*[[word[: length + 1] for word in words] for length in _STEM_LENGTHS])
+                        found, length = Counter(terms_of(text)), _length(text)
+                        n_texts.update(found.keys())
+                        rates.update({term: times * _PER_WORDS // length + 1 for term, times in found.items()})
+                if n_texts:
+                    sums = {"texts": list(n_texts.values()), "rate": [rates[term] for term in n_texts]}
+                    yield pa.record_batch({"term": list(n_texts), "label": pa.repeat(label, len(n_texts)), **sums})
+
+    is_toxic, is_clean = F.col("label"), 1 - F.col("label")
+    partial = folded.mapInArrow(count, "term STRING, label LONG, texts LONG, rate LONG")
+    return partial.groupBy("term").agg(
+        F.sum(is_toxic * F.col("texts")).alias("toxic"),
+        F.sum(is_clean * F.col("texts")).alias("clean"),
+        F.sum(is_toxic * F.col("rate")).alias("toxic_rate"),
+        F.sum(is_clean * F.col("rate")).alias("clean_rate"),
+    )
+
+
+def _words_and_stems(folded: str) -> Iterator[str]:
+    words = [f" {word} " for word in folded.split()]
+    yield from words
+    for length in _STEM_LENGTHS:
+        yield from [word[: length + 1] for word in words if len(word) > length + 1]
 
 
 def _telling_terms(folded: DataFrame, n_texts: Mapping[int, int], max_terms: int) -> list[str]:
-    """The terms with the most evidence. A stem stays only if it finds more toxic texts than each longer term."""
-    lift = (F.col("toxic") / n_texts[1]) / ((F.col("clean") + 0.5) / n_texts[0])
+    """The terms with the most evidence. A stem is left out if one longer term does most of its work.
+
+    Rates are compared rather than numbers of texts, because a long clean text holds almost any stem once.
+    """
+    lift = (F.col("toxic_rate") / n_texts[1]) / ((F.col("clean_rate") + _PRIOR_CLEAN_RATE) / n_texts[0])
     telling = (F.col("toxic") >= _MIN_TOXIC_TEXTS) & (lift >= _MIN_LIFT)
-    ranked = _text_counts(folded, _words_and_stems).where(telling).orderBy(-F.col("toxic") * F.log(lift), "term")
-    n_toxic = dict(ranked.select("term", "toxic").limit(max_terms).collect())
-    idle = {term[:end] for term in n_toxic for end in range(len(term)) if n_toxic.get(term[:end]) == n_toxic[term]}
-    return [term for term in n_toxic if term not in idle]
+    ranked = _term_counts(folded, _words_and_stems).where(telling).orderBy(-F.col("toxic") * F.log(lift), "term")
+    rates = dict(ranked.select("term", "toxic_rate").limit(max_terms).collect())
+    extensions = [(term[:end], term) for term in rates for end in range(len(term)) if term[:end] in rates]
+    idle = {stem for stem, term in extensions if rates[term] >= _MOST_OF_STEM * rates[stem]}
+    return [term for term in rates if term not in idle]
 
 
 def _harmless_phrases(folded: DataFrame, matcher: Matcher, max_phrases: int) -> list[str]:
-    def phrases_around_terms(text: str) -> set[str]:
-        phrases = set()
+    def phrases_around_terms(text: str) -> Iterator[str]:
         for _, start, end in matcher.matches(text):
             word_end = text.index(" ", end - 1) + 1
             if start > 0:
-                phrases.add(text[text.rindex(" ", 0, start) : word_end])
+                yield text[text.rindex(" ", 0, start) : word_end]
             if word_end < len(text):
-                phrases.add(text[start : text.index(" ", word_end) + 1])
-        return phrases
+                yield text[start : text.index(" ", word_end) + 1]
 
-    harmless = _text_counts(folded, phrases_around_terms).where(f"toxic = 0 AND clean >= {_MIN_CLEAN_TEXTS}")
+    harmless = _term_counts(folded, phrases_around_terms).where(f"toxic = 0 AND clean >= {_MIN_CLEAN_TEXTS}")
     return [row.term for row in harmless.orderBy(F.desc("clean"), "term").limit(max_phrases).collect()]
 
 

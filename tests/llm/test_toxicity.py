@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from rainledger.llm.lexicon import Matcher, fold
 from rainledger.llm.queries import toxicity_scores
 from rainledger.llm.toxicity import ToxicityLexicon
-from tests.llm.corpus import by_id, documents, labels, plan_of, prose, sample_table, with_clashing
+from tests.llm.corpus import by_id, documents, labels, plan_of, prose, sample_table, with_clashing, words
 from tests.support import sample_folder
 
 WRITTEN = ToxicityLexicon.of({"dolt*": 4.0, "ass": 4.0, "shut up": 2.0}, exceptions=["wild ass"], bias=-3.0)
@@ -66,6 +66,25 @@ def test_terms_stems_and_exceptions_are_learned(spark):
     assert [score > 0.5 for score in scores(spark, lexicon, *unseen)] == [True, True, False, False]
 
 
+def test_a_stem_is_learned_although_long_clean_texts_hold_it_by_chance(spark):
+    def insults(seed, count):
+        return "".join(f" quaz{ending}" for ending in words(seed, count))
+
+    toxic = [prose(n, 40) + insults(n, 4) for n in range(20)]
+    clean = [prose(n, 2000) + insults(n, 1) if n % 4 == 0 else prose(n, 40) for n in range(100, 300)]
+    given_labels = labels(spark, [(n, int(n < 20)) for n in range(220)])
+    lexicon = ToxicityLexicon.fit(documents(spark, enumerate(toxic + clean)), given_labels)
+    unseen = [prose(1000, 40) + " quazx quazy quazw", prose(1001, 2000) + " quazx"]
+    assert [score > 0.5 for score in scores(spark, lexicon, *unseen)] == [True, False]
+
+
+def test_the_start_of_one_toxic_word_does_not_become_a_term(spark):
+    texts = [prose(n, 40) + " zorgon" * 2 * (0 < n < 20) + " zorro" * (n == 0) for n in range(200)]
+    given_labels = labels(spark, [(n, int(n < 20)) for n in range(200)])
+    lexicon = ToxicityLexicon.fit(documents(spark, enumerate(texts)), given_labels)
+    assert [term for term in lexicon.weights if term.startswith(" zor")] == [" zorgon "]
+
+
 def test_odd_rows(spark):
     texts = [None, "", "dolt", "dolt", prose(1, 250_000) + " dolt" * 100]
     docs = with_clashing(documents(spark, zip([1, 2, 3, 3, None], texts, strict=True)), "score terms label")
