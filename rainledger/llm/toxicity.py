@@ -116,15 +116,15 @@ def _term_counts(folded: DataFrame, terms_of: Callable[[str], Iterable[str]]) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
-                n_texts, rates = Counter(), Counter()
                 for _, texts in slices(batch.filter(pc.equal(batch["label"], label))["text"]):
+                    n_texts, rates = Counter(), Counter()
                     for text in texts:
                         found, length = Counter(terms_of(text)), _length(text)
                         n_texts.update(found.keys())
                         rates.update({term: times * _PER_WORDS // length + 1 for term, times in found.items()})
-                if n_texts:
-                    sums = {"texts": list(n_texts.values()), "rate": [rates[term] for term in n_texts]}
-                    yield pa.record_batch({"term": list(n_texts), "label": pa.repeat(label, len(n_texts)), **sums})
+                    if n_texts:
+                        sums = {"texts": list(n_texts.values()), "rate": [rates[term] for term in n_texts]}
+                        yield pa.record_batch({"term": list(n_texts), "label": pa.repeat(label, len(n_texts)), **sums})
 
     is_toxic, is_clean = F.col("label"), 1 - F.col("label")
     partial = folded.mapInArrow(count, "term STRING, label LONG, texts LONG, rate LONG")
