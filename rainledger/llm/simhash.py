@@ -9,7 +9,7 @@ executors: a broadcast variable would take every fingerprint through one machine
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from itertools import combinations, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from rainledger.sources.storage import staged
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
+# Searching a bucket with more unrelated fingerprints than this costs more than shuffling them under further keys.
+_UNRELATED_PER_BUCKET = 128
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -46,22 +48,20 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1).tobytes(), "big", signed=True)
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, key_blocks: int = 1, shard_size: int = 4096
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `fingerprint`, `component_id` and `component_size`.
 
     Fingerprints link at `max_distance` or fewer differing bits, and `component_id` is the least id that links
     lead to. Null and empty texts have the fingerprint 0 and link like any other; long texts are hashed whole.
     Ids are only carried along: a null one names no component, and repeated rows each count. Other columns are
-    ignored, and no documents give no rows. For the last two arguments see `fingerprint_links`.
+    ignored, and no documents give no rows.
     """
 
     def fingerprints(texts: list[str]) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
 
     prints = staged(docs.select("doc_id", per_text(docs, fingerprints, "LONG").alias("fingerprint")))
-    roots = connected_components(fingerprint_links(prints, max_distance, key_blocks, shard_size))
+    roots = connected_components(fingerprint_links(prints, max_distance, key_blocks_for(prints.count(), max_distance)))
     rooted = prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     components = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
@@ -85,8 +85,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int, key_blocks: int = 1,
     """Pairs of values of the column `fingerprint` that connect exactly what links within `max_distance` connect.
 
     A bucket's key is `key_blocks` of `max_distance + key_blocks` blocks of bits. More of them make more but smaller
-    buckets, which pays from about a billion documents on. A tree holds about `shard_size` fingerprints at most.
-    Neither setting changes what is connected.
+    buckets; see `key_blocks_for`. A tree holds about `shard_size` fingerprints at most. Neither setting changes what
+    is connected.
     """
     ship_library(prints.sparkSession)
 
@@ -106,6 +106,12 @@ def fingerprint_links(prints: DataFrame, max_distance: int, key_blocks: int = 1,
     return visits.select("members", "edges", "probes").mapInArrow(search, "one LONG, other LONG")
 
 
+def key_blocks_for(n_fingerprints: int, max_distance: int) -> int:
+    """The fewest blocks per key that keep buckets small, so that the search does not grow with the corpus squared."""
+    n_buckets = n_fingerprints / _UNRELATED_PER_BUCKET
+    return next(blocks for blocks in count(1) if 2 ** (64 * blocks // (max_distance + blocks)) >= n_buckets)
+
+
 def _key_masks(max_distance: int, key_blocks: int) -> list[int]:
     """Signed masks, one of which hides all the differences of any two fingerprints within the distance."""
     n_blocks = max_distance + key_blocks

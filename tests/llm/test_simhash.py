@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 
 from rainledger.llm.bktree import build_trees, search_trees
 from rainledger.llm.queries import simhash_components
-from rainledger.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
+from rainledger.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    fingerprint_links,
+    key_blocks_for,
+    near_duplicate_groups,
+)
 from tests.llm.corpus import by_id, documents, prose, rows, sample_table, with_clashing
 from tests.support import as_on_a_cluster, sample_folder, tuples
 
@@ -75,7 +81,7 @@ def test_children_hang_under_their_distance_to_the_parent():
     assert np.array_equal(np.bitwise_count(values[1:] ^ values[parents]), distances)
 
 
-@pytest.mark.parametrize(("radius", "key_blocks", "shard_size"), [(2, 1, 4096), (2, 1, 8), (3, 2, 16)])
+@pytest.mark.parametrize(("radius", "key_blocks", "shard_size"), [(2, 1, 4096), (2, 1, 8), (2, 2, 8), (3, 2, 16)])
 def test_links_connect_what_all_pairs_connect_however_buckets_are_sharded(spark, radius, key_blocks, shard_size):
     values = wandering_fingerprints(7, 500).view(np.int64).tolist()
     prints = rows(spark, "fingerprint LONG", zip(values * 2))
@@ -84,6 +90,11 @@ def test_links_connect_what_all_pairs_connect_however_buckets_are_sharded(spark,
     assert components(values, links) == components(values, all_links(values, radius))
 
 
+def test_bucket_keys_lengthen_as_the_corpus_grows():
+    assert [key_blocks_for(n_documents, 2) for n_documents in (0, 10**8, 10**9, 10**11, 10**12)] == [1, 1, 2, 2, 3]
+    assert key_blocks_for(10**12, 0) == 1
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 200_000)
     records = [(1, None), (2, ""), (3, " \n"), (4, "twice"), (4, "twice"), (None, "TWICE"), (None, "unnamed")]
