@@ -17,14 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.costly import once, with_value
+from rainledger.llm.dependencies import topological_moves
 from rainledger.llm.json_values import has_type, member, parse_value, violations
 from rainledger.operators.ranking import number_within
-from rainledger.operators.rows import named
+from rainledger.operators.rows import lookup, named
 from rainledger.sources.storage import staged
 
 CALL, RESULT = "tool_call", "tool_result"
 
 _CALL_KEY = ["conversation", "call_id"]
+_CALL_PLACE = ["conversation", "called"]
 _MESSAGE_KEY = ["conversation", "logged"]
 
 
@@ -48,7 +50,7 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     messages = _messages(log)
     outline = staged(_parsed(messages).select(*_MESSAGE_KEY, "role", "call_id", "depends_on"))
     links = staged(_links(outline))
-    placed_links = links.join(_placements(links), _CALL_KEY, "left")
+    placed_links = lookup(links, _placements(links), _CALL_PLACE, "left")
     ordered = number_within(_slots(outline, placed_links), "conversation", ["slot"])
     texts = messages.groupBy(*_MESSAGE_KEY).agg(F.min(F.struct("turn", "role", "text")).alias("message"))
     parsed = _parsed(texts.select(*_MESSAGE_KEY, "message.*").join(ordered, _MESSAGE_KEY))
@@ -108,36 +110,12 @@ def _links(outline: DataFrame) -> DataFrame:
 
 def _placements(links: DataFrame) -> DataFrame:
     """For the calls that have to move or have faulty dependencies: their `move`, `has_unknown` and `is_cyclic`."""
-    needs = links.select(*_CALL_KEY, F.col("called").alias("logged"), F.explode("depends_on").alias("needed"))
-    needed = links.select("conversation", F.col("call_id").alias("needed"), F.col("called").alias("needed_at"))
-    needs = staged(needs.join(needed, ["conversation", "needed"], "left"))
-    unknown = needs.where(F.isnull("needed_at")).select(*_CALL_KEY, F.lit(True).alias("has_unknown"))
-    facts = _moves(needs).unionByName(unknown, allowMissingColumns=True).groupBy(*_CALL_KEY)
-    return facts.agg(*[F.max(name).alias(name) for name in ("move", "has_unknown", "is_cyclic")])
-
-
-def _moves(needs: DataFrame) -> DataFrame:
-    """Order the calls topologically, disturbing the log as little as possible; each call's greatest `move` counts.
-
-    A call moves behind the last-logged call that it depends on through any chain (`anchor`), by the length of the
-    longest such chain (`depth`). Each pass carries the last pass's moves one dependency further, so a log that is
-    in order takes one pass. A chain that returns to a call already on its `path` is a cycle, and ends there.
-    """
-    unmoved = F.struct(F.col("needed_at").alias("anchor"), F.lit(0).alias("depth"), F.array("needed").alias("path"))
-    closes_cycle = F.array_contains("move.path", F.col("call_id"))
-    further = {"depth": F.col("move.depth") + 1, "path": F.array_append("move.path", F.col("call_id"))}
-    outcome = {
-        "move": F.max(F.when(~closes_cycle, F.struct("move.anchor", *named(further)))),
-        "is_cyclic": F.max(closes_cycle),
-    }
-    offers, moves = needs.withColumn("move", unmoved), None
-    while True:
-        latest = staged(offers.where(F.col("move.anchor") >= F.col("logged")).groupBy(*_CALL_KEY).agg(*named(outcome)))
-        moves = latest if moves is None else moves.unionByName(latest)
-        moved = latest.where(F.isnotnull("move")).select("conversation", F.col("call_id").alias("needed"), "move")
-        if moved.isEmpty():
-            return moves
-        offers = needs.join(moved, ["conversation", "needed"])
+    needs = links.select(*_CALL_PLACE, F.explode("depends_on").alias("call_id"))
+    needed = links.select(*_CALL_KEY, F.col("called").alias("needed"))
+    needs = staged(needs.join(needed, _CALL_KEY, "left").drop("call_id"))
+    unknown = needs.where(F.isnull("needed")).select(*_CALL_PLACE, F.lit(True).alias("has_unknown"))
+    facts = topological_moves(needs.where(F.isnotnull("needed"))).unionByName(unknown, allowMissingColumns=True)
+    return facts.groupBy(*_CALL_PLACE).agg(*[F.max(name).alias(name) for name in ("move", "has_unknown", "is_cyclic")])
 
 
 def _slots(outline: DataFrame, placed_links: DataFrame) -> DataFrame:

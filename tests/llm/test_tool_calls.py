@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rainledger.llm import dependencies
 from rainledger.llm.json_values import parse_value, violations
 from rainledger.llm.tool_calls import link_tool_calls, transcripts
 from tests.llm.corpus import plan_of, rows, with_clashing
@@ -150,6 +151,45 @@ def test_shuffled_random_dependencies_end_up_in_topological_order(spark):
         assert all(position[conv_id, other, "tool_result"] < position[conv_id, name, "tool_call"] for other in needed)
 
 
+def moves_of(spark, needs):
+    """Per conversation and call: the anchor and depth that it sorts by, and whether it is cyclic."""
+    found = dependencies.topological_moves(rows(spark, "conversation LONG, called LONG, needed LONG", needs))
+    places = {(conversation, at): ((at, 0), False) for conversation, *both in needs for at in both}
+    return places | {row[:2]: (tuple(row.move or (row.called, 0)), row.is_cyclic) for row in found.collect()}
+
+
+def test_long_chains_take_few_passes(spark, monkeypatch):
+    last, stored, stage = 1000, [], dependencies.staged
+    monkeypatch.setattr(dependencies, "staged", lambda table: stored.append(table) or stage(table))
+    backwards = [(1, at, at + 1) for at in range(last)]
+    behind_a_late_call = [(2, 0, last), *[(2, at, at - 1) for at in range(1, last)]]
+    ring = [(3, at, (at + 1) % (last + 1)) for at in range(last + 1)]
+
+    found = moves_of(spark, backwards + behind_a_late_call + ring)
+
+    for at in range(last + 1):
+        assert found[1, at] == ((last, last - at), False)
+        assert found[2, at] == ((last, (at + 1) % (last + 1)), False)
+        assert found[3, at] == ((last, last - at), at == last)
+    assert len(stored) < 20
+
+
+def test_only_calls_that_lie_on_a_cycle_may_precede_what_they_depend_on(spark):
+    dice = random.Random(2)
+    needs = [(conversation, dice.randrange(8), dice.randrange(8)) for conversation in range(40) for _ in range(9)]
+
+    def reached(conversation, start):
+        found = set()
+        for _ in range(8):
+            found |= {needed for own, called, needed in needs if own == conversation and called in found | {start}}
+        return found
+
+    found = moves_of(spark, needs)
+    for conversation, called, needed in needs:
+        place, is_cyclic = found[conversation, called]
+        assert called in reached(conversation, called) if is_cyclic else place > found[conversation, needed][0]
+
+
 def test_each_broken_rule_of_a_schema_is_reported(spark):
     cases = {
         '{"city": "Pune", "days": 7.0, "unit": 1.50, "spots": [{"a.b": true}]}': [],
