@@ -7,6 +7,9 @@ curves are merged and ranked by the exact cosine.
 The window is not guessed. The true neighbours of a bounded sample of queries are found by brute force, and it is
 made just wide enough to hold the wanted share of them: narrow for clustered vectors, wide for vectors without
 structure. Work is dealt by positions rather than by keys, so crowded keys cannot overload a task.
+
+A vector travels to its windows as a code of one byte per component, which proves most candidates too far away. The
+originals are fetched only for the rest, and for cells whose codes are too alike to tell. Codes change no result.
 """
 
 from __future__ import annotations
@@ -23,12 +26,17 @@ from pyspark.sql import functions as F
 
 from rainledger.llm.hilbert import Curve
 from rainledger.llm.samples import hash_sample
+from rainledger.llm.vector_codes import Decoded, encode
 from rainledger.operators.ranking import running_totals
 from rainledger.session import ship_library
 from rainledger.sources.storage import staged
 
 _PAIRS = "query_id LONG, vec_id LONG, score DOUBLE"
 _PAIR_COLUMNS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_MEETING = ["curve", "cell", "block"]
+_CONTENDERS = "query_id LONG, vec_id LONG, at_least DOUBLE, at_most DOUBLE, curve LONG, cell LONG, block LONG"
+_BOUND_COLUMNS = pa.schema({"query_id": "int64", "vec_id": "int64", "at_least": "double", "at_most": "double"})
+_CONTENDER_COLUMNS = pa.schema([*_BOUND_COLUMNS, *[(name, pa.int64()) for name in _MEETING]])
 _QUERIES_AT_ONCE = 128
 # A matrix product may round equal cosines differently, so whatever comes this close to the best is computed again.
 _ROUNDING = 1e-12
@@ -40,6 +48,7 @@ class CurveSearch:
 
     At most `fit_rows` sampled vectors centre the curves, and at most `probe_queries` sampled queries measure the
     window that reaches `target_recall`. A task compares at most `cell_rows` queries with as many vectors at a time.
+    If their codes leave more than `max_contenders` per query, it compares the originals instead.
     """
 
     n_curves: int = 8
@@ -48,6 +57,7 @@ class CurveSearch:
     fit_rows: int = 4096
     probe_queries: int = 200
     cell_rows: int = 2048
+    max_contenders: int = 64
 
 
 def nearest_neighbours(
@@ -68,14 +78,26 @@ def nearest_neighbours(
     indexed = staged(_first_copies(_one_per_id(vectors, commonest.length), k + 1))
     queries = staged(_one_per_id(queries, commonest.length))
     points = indexed.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
-    positions = staged(_positions(points, _units(hash_sample(indexed, search.fit_rows).toArrow()), search.n_curves))
+    sample = _units(hash_sample(indexed, search.fit_rows).toArrow())
+    positions = staged(_positions(points, sample, search.n_curves))
     window = max(_measured_window(indexed, queries, positions, k, search), search.min_window, k + 1)
+    cells = _cells(positions, window, search.cell_rows)
+
+    def screen_cell(cell: pa.Table) -> pa.Table:
+        found = _contenders(*_sides(cell), k, window, search.max_contenders)
+        return pa.concat_tables([_CONTENDER_COLUMNS.empty_table(), *found], promote_options="default")
 
     def search_cell(cell: pa.Table) -> pa.Table:
-        return _nearest(cell.filter(pc.field("is_query")), cell.filter(~pc.field("is_query")), k, window)
+        return _nearest(*_sides(cell), k, window)
 
-    cells = _cells(positions, window, search.cell_rows).join(points, ["vec_id", "is_query"])
-    return _best(cells.groupBy("curve", "cell", "block").applyInArrow(search_cell, _PAIRS).distinct(), k)
+    coded = cells.join(_codes(points, sample.mean(axis=0)), ["vec_id", "is_query"])
+    contenders = staged(coded.groupBy(*_MEETING).applyInArrow(screen_cell, _CONTENDERS))
+    pairs = _scored(_shortlist(contenders.where(F.isnotnull("query_id")), k), indexed, queries)
+    undecided = contenders.where(F.isnull("query_id")).select(*_MEETING)
+    if not undecided.isEmpty():
+        originals = cells.join(undecided, _MEETING, "left_semi").join(points, ["vec_id", "is_query"])
+        pairs = pairs.unionByName(originals.groupBy(*_MEETING).applyInArrow(search_cell, _PAIRS)).distinct()
+    return _best(pairs, k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -91,8 +113,10 @@ def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
 
 def _first_copies(vectors: DataFrame, n_copies: int) -> DataFrame:
     """Later copies of a vector lose every tie to the first ones, so these stand for them all in the index."""
-    copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= n_copies).drop("copy_no")
+    digest = F.struct(*[F.xxhash64(F.lit(salt), "embedding") for salt in range(2)]).alias("digest")
+    copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    firsts = vectors.select("vec_id", digest).withColumn("copy_no", copy_no).where(F.col("copy_no") <= n_copies)
+    return vectors.join(firsts, "vec_id", "left_semi")
 
 
 def _positions(points: DataFrame, sample: np.ndarray, n_curves: int) -> DataFrame:
@@ -151,6 +175,56 @@ def _cells(positions: DataFrame, window: int, cell_rows: int) -> DataFrame:
     return visited.unionByName(queries).drop("query_no")
 
 
+def _codes(points: DataFrame, centre: np.ndarray) -> DataFrame:
+    """The `code` of each point's unit vector. Between unit vectors, the least distance is the largest cosine."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["vec_id", "is_query"]).append_column("code", encode(_units(batch) - centre))
+
+    return points.mapInArrow(code, "vec_id LONG, is_query BOOLEAN, code BINARY")
+
+
+def _sides(cell: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"]))
+
+
+def _contenders(queries: pa.Table, vectors: pa.Table, k: int, window: int, max_per_query: int) -> list[pa.Table]:
+    """The pairs that codes cannot rule out, with bounds on their distance; if they are too many, the meeting's key."""
+    if not len(vectors):
+        return []
+    decoded, found = Decoded(vectors["code"]), []
+    for some in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        allowed = _allowed(some, vectors, window)
+        at_least, at_most = Decoded(some["code"]).distance_bounds(decoded)
+        left = np.nonzero(allowed & (at_least <= _kth_least(np.where(allowed, at_most, np.inf), k)))
+        if len(left[0]) > max_per_query * len(some):
+            return [queries.select(_MEETING).slice(0, 1)]
+        ids = [some["vec_id"].take(left[0]), vectors["vec_id"].take(left[1])]
+        found.append(pa.table([*ids, at_least[left], at_most[left]], schema=_BOUND_COLUMNS))
+    return found
+
+
+def _shortlist(contenders: DataFrame, k: int) -> DataFrame:
+    """Merge the windows of all curves: the distinct pairs whose query has no `k` vectors that are surely nearer."""
+    bounds = [F.max("at_least").alias("at_least"), F.min("at_most").alias("at_most")]
+    merged = contenders.repartition("query_id").groupBy("query_id", "vec_id").agg(*bounds)
+    so_far = Window.partitionBy("query_id").orderBy("at_most", "vec_id").rowsBetween(Window.unboundedPreceding, 0)
+    reach = F.coalesce(F.nth_value("at_most", k).over(so_far), "at_most")
+    return merged.withColumn("reach", reach).where("at_least <= reach").select("query_id", "vec_id")
+
+
+def _scored(pairs: DataFrame, indexed: DataFrame, queries: DataFrame) -> DataFrame:
+    """The pairs with the cosine of their original vectors."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = _cosines(_units(batch), _units(batch, "query"))
+            yield batch.select(["query_id", "vec_id"]).append_column("score", pa.array(scores))
+
+    return pairs.join(indexed, "vec_id").join(queries.toDF("query_id", "query"), "query_id").mapInArrow(score, _PAIRS)
+
+
 def _nearest(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int, window: int | None = None) -> pa.Table:
     """Each query's `k` nearest among the vectors, or among those within `window` positions of it."""
     if not len(queries) or not len(vectors):
@@ -159,22 +233,38 @@ def _nearest(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int, wind
     found = []
     for some in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
         query_units, query_ids = _units(some), some["vec_id"].to_numpy()
-        allowed = query_ids[:, None] != ids
-        if window is not None:
-            allowed &= np.abs(some["position"].to_numpy()[:, None] - vectors["position"].to_numpy()) <= window
-        rough = np.where(allowed, query_units @ units.T, -np.inf)
-        kth_best = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
-        contenders = allowed & (rough >= kth_best - _ROUNDING)
+        allowed = _allowed(some, vectors, window)
+        rough = np.where(allowed, -query_units @ units.T, np.inf)
+        contenders = allowed & (rough <= _kth_least(rough, k) + _ROUNDING)
         for query_id, query, close in zip(query_ids, query_units, contenders, strict=True):
-            scores = np.clip((units[close] * query).sum(axis=1), -1.0, 1.0)
+            scores = _cosines(units[close], query)
             best = np.lexsort((ids[close], -scores))[:k]
             found.append((np.full(len(best), query_id), ids[close][best], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found, strict=True))), schema=_PAIR_COLUMNS)
 
 
-def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _allowed(queries: pa.RecordBatch, vectors: pa.Table | pa.RecordBatch, window: int | None) -> np.ndarray:
+    """Per query and vector, whether they have different ids and lie within the window of each other."""
+    allowed = queries["vec_id"].to_numpy()[:, None] != vectors["vec_id"].to_numpy()
+    if window is not None:
+        origins, positions = queries["position"].to_numpy()[:, None], vectors["position"].to_numpy()
+        allowed &= (origins - window <= positions) & (positions <= origins + window)
+    return allowed
+
+
+def _kth_least(values: np.ndarray, k: int) -> np.ndarray:
+    """A column with each row's `k`-th least value, or its greatest if it has fewer."""
+    place = min(k, values.shape[1]) - 1
+    return np.partition(values, place, axis=1)[:, place, None]
+
+
+def _cosines(units: np.ndarray, other_units: np.ndarray) -> np.ndarray:
+    return np.clip((units * other_units).sum(axis=1), -1.0, 1.0)
+
+
+def _units(rows: pa.Table | pa.RecordBatch, column: str = "embedding") -> np.ndarray:
     """The embeddings in double precision, scaled to length 1. Dividing by the largest part first avoids overflow."""
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+    vectors = pc.list_flatten(rows[column]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 

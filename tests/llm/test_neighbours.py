@@ -8,6 +8,7 @@ from rainledger.llm import neighbours
 from rainledger.llm.hilbert import hilbert_keys
 from rainledger.llm.neighbours import CurveSearch, nearest_neighbours
 from rainledger.llm.queries import nearest_embeddings
+from rainledger.llm.vector_codes import Decoded, encode
 from tests.llm.corpus import by_id, rows, sample_table, with_clashing
 from tests.support import as_on_a_cluster, sample_folder
 
@@ -61,6 +62,34 @@ def test_clustered_vectors_need_only_a_narrow_window_whatever_the_cells(spark, m
         assert search(100) == found
 
 
+@pytest.mark.parametrize("dimension", [1, 3, 768])
+def test_codes_bound_every_distance_closely(dimension):
+    random = np.random.default_rng(dimension)
+    points = random.standard_normal((60, dimension)) / math.sqrt(dimension)
+    points = np.concatenate([points, points[:5] + 1e-9, points[:5] * 1e-12, np.zeros((1, dimension))])
+    distances = np.linalg.norm(points[:, None] - points, axis=2)
+    decoded = Decoded(encode(points))
+    at_least, at_most = decoded.distance_bounds(decoded)
+    assert (at_least < distances).all() and (distances < at_most).all()
+    assert (at_most - at_least).max() < 0.05
+
+
+def test_codes_change_no_result_even_among_copies_that_they_cannot_tell_apart(spark):
+    random = np.random.default_rng(2)
+    points = random.standard_normal((1500, 16))
+    points[:500] = points[0] + random.normal(0, 1e-4, (500, 16))
+    embeddings = dict(enumerate(points.tolist()))
+    table = vectors(spark, embeddings.items())
+
+    def search(**settings):
+        found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 5, CurveSearch(cell_rows=256, **settings))
+        return sorted(found.collect())
+
+    found = search()
+    assert found == search(max_contenders=0)
+    assert checked_recall(found, embeddings, range(0, 1500, 10)) >= 0.9
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     records = [*enumerate(unusable), (None, [1.0, 0.0]), *[(number, [2.0, 0.0]) for number in range(100, 400)]]
