@@ -61,7 +61,7 @@ OPTION_HELP = {name: text for name, (_, text) in TABLE_OPTIONS.items()} | {
     "model": "the folder of the saved model",
     "n_trees": "instead of the method's usual number of trees",
     "max_depth": "instead of the method's usual depth limit",
-    "n_groves": "how many parts of a forest are fitted at the same time",
+    "n_groves": "in how many parts a forest is fitted and saved",
     "min_tasks": "deal the training rows to at least this many tasks",
     "rows_per_task": "and give each task at most this many of them",
     "before": "learn only from rainfall that was recorded before this day",
