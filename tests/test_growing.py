@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from rainledger.models.ensemble import Forest, fit_ensemble
+from rainledger.models.ensemble import Boosting, Forest, fit_ensemble
 from rainledger.sources.storage import Location
 from tests.support import tuples
 
@@ -105,3 +105,18 @@ def test_an_infinite_feature_is_refused(rows, folder):
     spoiled = rows.withColumn("smooth", F.when(F.col("row_no") == 5, float("inf")).otherwise(F.col("smooth")))
     with pytest.raises((PySparkException, Py4JJavaError), match="NaN or infinite"):
         fit_ensemble(spoiled, FEATURES, Forest(n_trees=1), folder)
+
+
+def test_boosted_trees_are_those_of_spark_ml(rows, folder):
+    boosting = Boosting(n_trees=4)
+    assert_fitted_as_by_spark_ml(fit_ensemble(rows, FEATURES, boosting, folder), rows, boosting, boosting.min_tasks)
+
+
+def test_a_round_of_boosting_takes_a_task_per_core_however_many_blocks_there_are(spark, rows, folder):
+    n_blocks = 2 * spark.sparkContext.defaultParallelism + 1
+    n_wide_stages = []
+    for n_trees in (1, 3):
+        with stages_run(spark) as stages:
+            fit_ensemble(rows, FEATURES, Boosting(n_trees, max_depth=2, min_tasks=n_blocks), folder / str(n_trees))
+        n_wide_stages.append(sum(stage.numTasks == n_blocks for stage in stages))
+    assert n_wide_stages[0] == n_wide_stages[1]
