@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from rainledger.models import growing
 from rainledger.models.ensemble import Boosting, Forest, fit_ensemble
 from rainledger.sources.storage import Location
 from tests.support import tuples
@@ -120,3 +121,18 @@ def test_a_round_of_boosting_takes_a_task_per_core_however_many_blocks_there_are
             fit_ensemble(rows, FEATURES, Boosting(n_trees, max_depth=2, min_tasks=n_blocks), folder / str(n_trees))
         n_wide_stages.append(sum(stage.numTasks == n_blocks for stage in stages))
     assert n_wide_stages[0] == n_wide_stages[1]
+
+
+def test_boosting_sums_at_most_half_of_the_rows_below_a_root(rows, folder, monkeypatch):
+    level_sums, n_summed = growing._level_sums, []
+
+    def counting(blocks, level, rules):
+        sums = level_sums(blocks, level, rules)
+        n_summed.append(sums[0][:, 0].imag.sum())
+        return sums
+
+    monkeypatch.setattr(growing, "_level_sums", counting)
+    fit_ensemble(rows, FEATURES, Boosting(n_trees=1), folder)
+    root, *below = n_summed
+    assert (root, len(below)) == (N_ROWS, 4)
+    assert max(below) <= N_ROWS / 2
