@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from rainledger.models.ensemble import DEFAULT_FOREST, Ensemble, Learner, fit_ensemble
 from rainledger.models.rainfall import codes_table, newest_version
-from rainledger.operators.features import FULL_FEATURES, fit_encoders, with_features
+from rainledger.operators.features import FULL_FEATURES, fit_encoders, select_features, with_features
 from rainledger.operators.rows import dedupe_first, drop_incomplete
 from rainledger.operators.series import daily_rainfall
 from rainledger.schemas import DAY_KEY
-from rainledger.sources.storage import Location
+from rainledger.sources.storage import Location, cached
 
 FORECAST_FEATURES = (*FULL_FEATURES, "previous_rainfall")
 
@@ -44,7 +44,9 @@ class ForecastModel:
             codes_table(version).append(fit_encoders(daily))
             codes = codes_table(version).read()
             known = day_pairs(daily).where(F.isnotnull("rainfall") & (F.col("forecast_date") < F.lit(before)))
-            ensemble = fit_ensemble(with_features(known, codes), FORECAST_FEATURES, learner, version)
+            # The fit counts its rows before it reads them, and pairing the days takes several shuffles.
+            with cached(select_features(with_features(known, codes), FORECAST_FEATURES)) as train:
+                ensemble = fit_ensemble(train, FORECAST_FEATURES, learner, version)
         return cls(ensemble, codes)
 
     @classmethod
