@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import contextmanager
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -136,3 +137,15 @@ def test_boosting_sums_at_most_half_of_the_rows_below_a_root(rows, folder, monke
     root, *below = n_summed
     assert (root, len(below)) == (N_ROWS, 4)
     assert max(below) <= N_ROWS / 2
+
+
+def test_all_groves_share_the_passes_that_grow_their_trunks(rows, folder, monkeypatch):
+    forest = Forest(n_trees=3, n_groves=3, max_depth=2, rows_per_task=3000)
+    monkeypatch.setattr(growing, "_level_sums", passes := Mock(wraps=growing._level_sums))
+    together = fit_ensemble(rows, FEATURES, forest, folder / "together")
+    assert passes.call_count == 2
+
+    monkeypatch.setattr(growing, "_NODES_PER_PASS", 1)
+    apart = fit_ensemble(rows, FEATURES, forest, folder / "apart")
+    assert passes.call_count == 2 + 3 * 2
+    assert tuples(apart.predict(rows)) == tuples(together.predict(rows))
