@@ -10,6 +10,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from rainledger.models import growing
@@ -149,3 +151,13 @@ def test_all_groves_share_the_passes_that_grow_their_trunks(rows, folder, monkey
     apart = fit_ensemble(rows, FEATURES, forest, folder / "apart")
     assert passes.call_count == 2 + 3 * 2
     assert tuples(apart.predict(rows)) == tuples(together.predict(rows))
+
+
+def test_sizes_and_importances_are_known_without_reading_the_saved_groves(rows, folder, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.delattr(DataFrameReader, "parquet")
+        forest = fit_ensemble(rows, FEATURES, Forest(n_trees=3, n_groves=2, max_depth=8), folder)
+    for member, path in zip(forest.members, forest.model_paths, strict=True):
+        grove = RandomForestRegressionModel.load(path)
+        assert (member.n_nodes, len(member.tree_weights)) == (grove.totalNumNodes, sum(grove.treeWeights))
+        assert member.importances == pytest.approx(grove.featureImportances.toArray())
