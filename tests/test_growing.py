@@ -1,5 +1,6 @@
 """Growing trees: the splits are those of Spark ML's estimators, and the work stays spread out and bounded."""
 
+import pickle
 import uuid
 from contextlib import contextmanager
 from unittest.mock import Mock
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from rainledger.models import growing
+from rainledger.models.binning import Block
 from rainledger.models.ensemble import Boosting, Forest, fit_ensemble
+from rainledger.models.splits import NODE, TreeRules
 from rainledger.sources.storage import Location
 from tests.support import tuples
 
@@ -161,3 +164,27 @@ def test_sizes_and_importances_are_known_without_reading_the_saved_groves(rows,
         grove = RandomForestRegressionModel.load(path)
         assert (member.n_nodes, len(member.tree_weights)) == (grove.totalNumNodes, sum(grove.treeWeights))
         assert member.importances == pytest.approx(grove.featureImportances.toArray())
+
+
+def test_a_row_travels_to_a_task_once_for_all_its_trees():
+    # These rows are made up for the test.
+    random = np.random.default_rng(7)
+    block = Block(0, random.integers(0, 32, (15, N_ROWS), np.uint8), random.random(N_ROWS))
+    root = np.zeros(1, NODE)
+    root["sum"] = 0.632j * N_ROWS
+
+    def bytes_sent(n_trees):
+        blocks = Mock()
+        growing.grow_branches(blocks, [growing.Trunk(root, [0])] * n_trees, TreeRules(15, 3, 32, 16, 20, 0.632, 42), 1)
+        [deal] = blocks.flatMap.call_args.args
+        return len(pickle.dumps(list(deal(block))))
+
+    assert bytes_sent(20) < 2 * bytes_sent(1)
+
+
+def test_a_forest_is_the_same_however_its_buds_are_bundled(rows, folder, monkeypatch):
+    forest = Forest(n_trees=4, n_groves=1, rows_per_task=3000)
+    together = fit_ensemble(rows, FEATURES, forest, folder / "together")
+    monkeypatch.setattr(growing, "_ROWS_PER_BUNDLE", 100)
+    apart = fit_ensemble(rows, FEATURES, forest, folder / "apart")
+    assert tuples(apart.predict(rows)) == tuples(together.predict(rows))
