@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from rainledger.models import scoring
+from tests.support import session_settings
 
 FEATURES = ["first", "second", "third"]
 DEPTH = 10
@@ -56,3 +57,20 @@ def test_a_tree_with_thousands_of_thresholds_finds_every_leaf(feature):
     values, total = np.arange(1.0, 2**depth + 1), np.zeros(2**depth)
     scoring.packed_grove([1.0], ids, tested, middle, left, right).add_to(total, [values] * (feature + 1), depth)
     assert total.tolist() == (values - 0.5).tolist()
+
+
+def test_small_batches_share_a_walk_through_the_trees():
+    values = np.arange(45_000.0)
+    joined = list(scoring._joined((pa.array(part), pa.array(-part)) for part in np.split(values, 45)))
+    assert [columns.shape for columns in joined] == [(2, 20_000), (2, 20_000), (2, 5000)]
+    assert np.hstack(joined).tolist() == [values.tolist(), (-values).tolist()]
+
+
+def test_joined_batches_of_a_single_feature_keep_their_rows(spark, rows, tmp_path):
+    single = VectorAssembler(inputCols=["first"], outputCol="single").transform(rows)
+    model, path = RandomForestRegressor(featuresCol="single", numTrees=1, seed=1).fit(single), str(tmp_path / "trees")
+    model.save(path)
+    scorer = scoring.TreeScorer(spark, {path: [1.0]}, model.getMaxDepth())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        expected, found = zip(*model.transform(single).select("prediction", scorer(["first"])).collect(), strict=True)
+    assert found == expected
