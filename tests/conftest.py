@@ -2,15 +2,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from rainledger.models.ensemble import Forest
+from rainledger.models.rainfall import RainfallModel
+from rainledger.schemas import DAILY_ENRICHED
 from rainledger.sources.tables import Table
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, local_session, write_dataset
+from tests.records import daily_row, days_from, numbered
+from tests.support import arrow_table, frame, local_session, write_dataset
 
 
 def pytest_configure() -> None:
@@ -29,6 +34,15 @@ def awkward(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def steady_model(spark, tmp_path_factory) -> str:
+    """The path of a saved model that always estimates 2 mm."""
+    days = numbered(daily_row("A", day, rainfall=2.0) for day in days_from(date(2024, 1, 1), 20))
+    path = str(tmp_path_factory.mktemp("steady_model"))
+    RainfallModel.train(frame(spark, days, DAILY_ENRICHED), path, learner=Forest(n_trees=1))
+    return path
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> Callable[..., Table]:
     """Makes a table in this test's own folder. Without records it does not exist yet."""
