@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from rainledger.functions.costly import once, with_value
 from rainledger.functions.documents import first_entry, parse_document
@@ -33,7 +34,7 @@ _DAY_LIST = ArrayType(TEXT)
 @dataclass(frozen=True)
 class _Document:
     provider: str
-    schema: StructType
+    parse: Callable[[Column], Column]
     readings: Callable[[Column], dict[str, Column]]
 
 
@@ -63,8 +64,12 @@ def _current_readings(body: Column) -> dict[str, Column]:
     }
 
 
-def _forecast_readings(body: Column) -> dict[str, Column]:
-    today = parse_document(first_entry(F.col("body"), body["forecastDays"], "$.forecastDays"), _FORECAST_DAY)
+def _forecast_for_today(body: Column) -> Column:
+    days = parse_document(body, struct_of(forecastDays=_DAY_LIST))["forecastDays"]
+    return with_value(first_entry(body, days, "$.forecastDays"), lambda today: parse_document(today, _FORECAST_DAY))
+
+
+def _forecast_readings(today: Column) -> dict[str, Column]:
     return {"min_temp": today["minTemperature"]["degrees"], "max_temp": today["maxTemperature"]["degrees"]}
 
 
@@ -82,9 +87,9 @@ _CURRENT_BODY = struct_of(
     wind=struct_of(speed=struct_of(value=DOUBLE)),
 )
 _DOCUMENTS = {
-    "flat": _Document(FLAT, _FLAT_BODY, _flat_readings),
-    "current": _Document(NESTED, _CURRENT_BODY, _current_readings),
-    "forecast": _Document(NESTED, struct_of(forecastDays=_DAY_LIST), _forecast_readings),
+    "flat": _Document(FLAT, partial(parse_document, schema=_FLAT_BODY), _flat_readings),
+    "current": _Document(NESTED, partial(parse_document, schema=_CURRENT_BODY), _current_readings),
+    "forecast": _Document(NESTED, _forecast_for_today, _forecast_readings),
 }
 
 
@@ -128,7 +133,7 @@ def _usable_readings(document: _Document) -> Column:
 
         return with_value(found, if_complete)
 
-    return with_value(parse_document(F.col("body"), document.schema), all_or_nothing)
+    return with_value(document.parse(F.col("body")), all_or_nothing)
 
 
 def assemble_polls(parts: DataFrame) -> DataFrame:

@@ -155,3 +155,8 @@ def test_a_filter_on_the_prediction_does_not_score_rows_twice(spark, awkward, tm
     daily = Dataset(spark, awkward).read("daily_enriched")
     model = RainfallModel.train(daily, str(tmp_path), learner=Forest(n_trees=1, max_depth=1))
     assert plan_of(quality_report(model, daily)).count("ArrowEvalPython") == 1
+
+
+def test_a_forecast_is_parsed_once_for_both_extremes(spark, awkward):
+    parsed = plan_of(live.parse_live(Dataset(spark, awkward).read("live_payloads"), [live.NESTED]))
+    assert (parsed.count("get_json_object("), parsed.count("from_json(")) == (1, 3)
