@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.dates import hour_number, local_date
 from rainledger.functions.exact import exact_difference, exact_mean
 from rainledger.functions.weather import RAIN_DAY_MM, is_rain
+from rainledger.operators.membership import may_be_among
 from rainledger.operators.rows import dedupe_first, lookup, row_per_entry
 from rainledger.schemas import DAY_KEY, LIVE_READINGS, POLL_KEY, WEATHER_MEASURES
 from rainledger.sources.live import FLAT
@@ -89,6 +90,16 @@ def source_reconciliation(history: DataFrame, built: DataFrame) -> DataFrame:
     return summarise_differences(pairs, "state", WEATHER_MEASURES)
 
 
+def readings_near(readings: DataFrame, estimates: DataFrame) -> DataFrame:
+    """All readings of the places and days that have an estimate, and those of few other days, without a shuffle."""
+
+    def keyed(rows: DataFrame, moment: str) -> DataFrame:
+        return rows.withColumn("station_day", F.xxhash64("station_name", local_date(moment)))
+
+    is_wanted = may_be_among(keyed(estimates, "observed_at"), "station_day")
+    return keyed(readings, "local_time").where(is_wanted).drop("station_day")
+
+
 def verify_estimates(estimates: DataFrame, days: DataFrame, threshold: float = RAIN_DAY_MM) -> DataFrame:
     """Set each live estimate against the rainfall that `daily_readings` has for its place and day.
 
